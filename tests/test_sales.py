@@ -4,7 +4,10 @@ from tablier import jobs
 from tablier.plans import oracles
 from tests.oracle import compare
 
-SALES_JOBS = ["margin_daily"]
+SALES_JOBS = [
+    "margin_daily", "agg_channel_split", "discount_types_daily", "load_hourly", "crm_orders",
+    "crm_key_collisions", "order_totals", "sales_quality_counts", "missing_sales_days", "weekday_hour_profile",
+]
 
 
 @pytest.mark.parametrize("name", SALES_JOBS)
