@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablier.plans import sales
+from tablier.plans import backfill, delivery, sales
+from tablier.session import scratch_dir
 from tablier.sources.tables import read_table, table_path
 
 # Run clock of the jobs: the morning after the last business day of 2025.
@@ -73,3 +74,53 @@ def missing_sales_days(spark: SparkSession, base: str) -> DataFrame:
 def weekday_hour_profile(spark: SparkSession, base: str) -> DataFrame:
     """Average orders per weekday and hour for each restaurant in 2025."""
     return sales.weekday_hour_profile(_t(spark, base, "pos_lines"))
+
+
+# ---------------------------------------------------------------- delivery
+def _deliveries(spark: SparkSession, base: str) -> DataFrame:
+    return delivery.delivery_timeline(_t(spark, base, "pos_lines"))
+
+
+def delivery_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Courier delivery records of 2025, one per delivery key."""
+    return _deliveries(spark, base)
+
+
+def delivery_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """The table a 7-day-chunk backfill of 2025 leaves."""
+    return delivery.delivery_backfill(_t(spark, base, "pos_lines"), dt.date(2025, 1, 1), dt.date(2025, 12, 31), 7)
+
+
+def delivery_backfill_restart(spark: SparkSession, base: str) -> DataFrame:
+    """A chunked backfill of 2025 stopped after 27 chunks, then started again."""
+    lines = _t(spark, base, "pos_lines")
+    table_dir = scratch_dir(spark, "delivery-backfill")
+    start, end = dt.date(2025, 1, 1), dt.date(2025, 12, 31)
+    delivery.run_chunked_backfill(spark, lines, table_dir, start, end, 7, max_chunks=27)
+    delivery.run_chunked_backfill(spark, lines, table_dir, start, end, 7)
+    return delivery.read_backfill(spark, table_dir)
+
+
+def chunked_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """The 7-day chunks of 2025 with the number of distinct lines in each."""
+    return backfill.chunk_sizes(spark, _t(spark, base, "pos_lines"), dt.date(2025, 1, 1), dt.date(2025, 12, 31), 7)
+
+
+def delivery_lateness_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Deliveries, late deliveries and mean lateness per restaurant and day."""
+    return delivery.delivery_lateness_daily(_deliveries(spark, base))
+
+
+def courier_daily_load(spark: SparkSession, base: str) -> DataFrame:
+    """Deliveries and road minutes per courier, restaurant and day."""
+    return delivery.courier_daily_load(_deliveries(spark, base))
+
+
+def delivery_stage_durations(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes in each stage of every courier delivery."""
+    return delivery.delivery_stage_durations(_deliveries(spark, base))
+
+
+def delivery_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and p90 of delivery minutes per restaurant and month."""
+    return delivery.delivery_time_quantiles(_deliveries(spark, base))
