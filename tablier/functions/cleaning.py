@@ -50,7 +50,7 @@ def local_date(c) -> Column:
         .otherwise(F.concat(F.lit("20"), year))
     )
     text = F.concat_ws(".", day, month, year4)
-    return F.when(ok, F.try_to_date(text, F.lit("d.M.yyyy")))
+    return F.when(ok, F.try_to_date(text, "d.M.yyyy"))
 
 
 def decimal_text(c) -> Column:
@@ -85,7 +85,7 @@ def hour_label(c) -> Column:
 
 def business_day(c) -> Column:
     """The first ten characters read as ``yyyy-MM-dd``; NULL when not a date."""
-    return F.try_to_date(F.substring(_col(c), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_col(c), 1, 10), "yyyy-MM-dd")
 
 
 def discount_label(c) -> Column:

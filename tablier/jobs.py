@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablier.plans import backfill, delivery, sales
+from tablier.plans import backfill, delivery, payroll, sales
 from tablier.session import scratch_dir
 from tablier.sources.tables import read_table, table_path
 
@@ -124,3 +124,35 @@ def delivery_stage_durations(spark: SparkSession, base: str) -> DataFrame:
 def delivery_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and p90 of delivery minutes per restaurant and month."""
     return delivery.delivery_time_quantiles(_deliveries(spark, base))
+
+
+# ---------------------------------------------------------------- payroll
+def sheet_grid_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Payroll sheet rows by cell position."""
+    return payroll.sheet_grid(_t(spark, base, "payroll_sheet"))
+
+
+def clean_local_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Payroll day cells read as dates."""
+    return payroll.sheet_dates(_t(spark, base, "payroll_sheet"))
+
+
+def clean_local_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Payroll amount cells read as numbers."""
+    return payroll.sheet_amounts(_t(spark, base, "payroll_sheet"))
+
+
+def payroll_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily payroll and ad spend per restaurant from the whole sheet."""
+    return payroll.payroll_daily(_t(spark, base, "payroll_sheet"))
+
+
+def payroll_rejected_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Payroll sheet rows the daily load does not use, with the reason."""
+    return payroll.payroll_rejected_rows(_t(spark, base, "payroll_sheet"))
+
+
+def margin_with_payroll(spark: SparkSession, base: str) -> DataFrame:
+    """Daily sales totals of 2025 beside payroll and ad spend."""
+    totals = sales.margin_report(_t(spark, base, "pos_lines"))
+    return payroll.margin_with_payroll(totals, payroll.payroll_daily(_t(spark, base, "payroll_sheet")))
