@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablier.plans import backfill, delivery, payroll, sales
+from tablier.operators import reconcile
+from tablier.plans import backfill, delivery, payroll, sales, stock
 from tablier.session import scratch_dir
 from tablier.sources.tables import read_table, table_path
 
@@ -156,3 +157,81 @@ def margin_with_payroll(spark: SparkSession, base: str) -> DataFrame:
     """Daily sales totals of 2025 beside payroll and ad spend."""
     totals = sales.margin_report(_t(spark, base, "pos_lines"))
     return payroll.margin_with_payroll(totals, payroll.payroll_daily(_t(spark, base, "payroll_sheet")))
+
+
+# ---------------------------------------------------------------- stock
+def agg_document_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Stock postings of 2025 rolled up by document or day."""
+    return stock.rollup(_t(spark, base, "stock_moves"))
+
+
+def stock_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Stock postings of 2025 merged into the stored stock table."""
+    return stock.stock_transactions(_t(spark, base, "stock_moves"), _t(spark, base, "stock_tx_store"), run_ts=RUN_TS)
+
+
+def stock_lookback_reload(spark: SparkSession, base: str) -> DataFrame:
+    """The last seven days before the run date reloaded into the stock table."""
+    return stock.stock_lookback_reload(_t(spark, base, "stock_moves"), _t(spark, base, "stock_tx_store"), AS_OF, 7, run_ts=RUN_TS)
+
+
+def topk_period_sample(spark: SparkSession, base: str) -> DataFrame:
+    """First ten stored stock rows of the last week of 2025."""
+    return stock.stock_sample(_t(spark, base, "stock_tx_store"))
+
+
+def batch_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    """FIFO batch balances for every day of 2025."""
+    return stock.lifecycle(_t(spark, base, "stock_moves"))
+
+
+def batch_lifecycle_range_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Stored batch balances with July 2025 recomputed."""
+    return stock.lifecycle_range_refresh(
+        _t(spark, base, "lot_balances"), _t(spark, base, "stock_moves"), dt.date(2025, 7, 1), dt.date(2025, 8, 1)
+    )
+
+
+def anchor_discrepancies(spark: SparkSession, base: str) -> DataFrame:
+    """Planned against counted quantities for every counted batch."""
+    return reconcile.discrepancies(_t(spark, base, "lot_balances"), _t(spark, base, "stock_counts"), _t(spark, base, "prep_items"))
+
+
+def stock_nightly_run(spark: SparkSession, base: str) -> DataFrame:
+    """The nightly stock job; returns the rebuilt discrepancy rows."""
+    out = stock.run_nightly(
+        spark, _t(spark, base, "stock_moves"), _t(spark, base, "stock_tx_store"), _t(spark, base, "stock_counts"),
+        _t(spark, base, "prep_items"), scratch_dir(spark, "stock-nightly"), run_ts=RUN_TS,
+    )
+    return out["batch_anchor_diff"].drop("created_at", "updated_at")
+
+
+def discrepancy_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Discrepancy counts and totals per restaurant and count day."""
+    return stock.discrepancy_summary(anchor_discrepancies(spark, base))
+
+
+def document_span_check(spark: SparkSession, base: str) -> DataFrame:
+    """Stock documents whose postings span several days."""
+    return stock.document_span_check(_t(spark, base, "stock_moves"))
+
+
+def negative_stock_days(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a product's running stock is below zero."""
+    return stock.negative_stock_days(_t(spark, base, "stock_moves"))
+
+
+def repeated_counts_check(spark: SparkSession, base: str) -> DataFrame:
+    """Stock counts entered more than once for one batch."""
+    return stock.repeated_counts_check(_t(spark, base, "stock_counts"))
+
+
+def code_mismatch_check(spark: SparkSession, base: str) -> DataFrame:
+    """Counts that meet a planned product only after dropping leading zeros."""
+    return stock.code_mismatch_check(_t(spark, base, "stock_counts"), _t(spark, base, "lot_balances"))
+
+
+def clean_product_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Every product code of the stock tables with its canonical form."""
+    names = ["stock_moves", "stock_tx_store", "lot_balances", "stock_counts", "prep_items"]
+    return stock.product_keys(*[_t(spark, base, n) for n in names])
