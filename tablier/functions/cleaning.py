@@ -110,3 +110,32 @@ def minutes_between(later, earlier) -> Column:
     Works on zone-less timestamps, so the session time zone never shifts it.
     """
     return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(60_000_000.0)
+
+
+def measure_amount(c, *, count: bool = False, blank=0, strict: bool = True) -> Column:
+    """Read a report measure: NULL or empty gives ``blank``; numbers round to 4 places.
+
+    A count is truncated toward zero first (``3.9`` gives 3). With ``strict``,
+    any other text fails the job; otherwise it gives NULL.
+    """
+    raw = _col(c)
+    s = strip_ws(raw)
+    is_blank = raw.isNull() | (s == "")
+    num = decimal_text(s)
+    if count:
+        num = F.when(num >= 0, F.floor(num)).otherwise(F.ceil(num))
+    value = round4(num)
+    if strict:
+        value = F.when(num.isNull(), F.raise_error(F.concat(F.lit("not a number: "), raw))).otherwise(value)
+    default = F.lit(blank).cast(MONEY) if blank is not None else F.lit(None).cast(MONEY)
+    return F.when(is_blank, default).otherwise(value)
+
+
+def timestamp_text(c) -> Column:
+    """Zone-less timestamp from ``yyyy-mm-ddThh:mm:ss`` text with an optional fraction."""
+    return _col(c).try_cast("timestamp_ntz")
+
+
+def integer_text(c) -> Column:
+    """Whole number from text such as ``1522`` or ``1522.0``; NULL otherwise."""
+    return F.coalesce(_col(c).try_cast("bigint"), decimal_text(_col(c)).try_cast("bigint"))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tablier.operators import reconcile
-from tablier.plans import backfill, delivery, payroll, sales, stock
+from tablier.plans import backfill, delivery, payroll, responses, sales, stock
 from tablier.session import scratch_dir
 from tablier.sources.tables import read_table, table_path
 
@@ -235,3 +235,64 @@ def clean_product_keys(spark: SparkSession, base: str) -> DataFrame:
     """Every product code of the stock tables with its canonical form."""
     names = ["stock_moves", "stock_tx_store", "lot_balances", "stock_counts", "prep_items"]
     return stock.product_keys(*[_t(spark, base, n) for n in names])
+
+
+# ---------------------------------------------------------------- report responses
+def report_payload_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Every record field of every usable landed response."""
+    return responses.payload_scan(_t(spark, base, "olap_responses"))
+
+
+def response_refetch_list(spark: SparkSession, base: str) -> DataFrame:
+    """Report requests whose latest response is unusable."""
+    return responses.refetch_list(_t(spark, base, "olap_responses"))
+
+
+def clean_business_day(spark: SparkSession, base: str) -> DataFrame:
+    """Day texts of report records with their business day."""
+    return responses.business_days(_t(spark, base, "olap_responses"))
+
+
+def clean_measures(spark: SparkSession, base: str) -> DataFrame:
+    """Measure fields of report records read as numbers."""
+    return responses.measures(_t(spark, base, "olap_responses"))
+
+
+def clean_hour_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Opening-hour labels of sales lines and hourly reports with their hour."""
+    return responses.hour_labels(_t(spark, base, "pos_lines"), _t(spark, base, "olap_responses"))
+
+
+def clean_blank_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct discount labels with their cleaned form."""
+    return sales.discount_labels(_t(spark, base, "pos_lines"))
+
+
+def responses_to_margin(spark: SparkSession, base: str) -> DataFrame:
+    """Margin responses merged into the stored margin table."""
+    return responses.margin_from_responses(_t(spark, base, "olap_responses"), _t(spark, base, "margin_store"), run_ts=RUN_TS)
+
+
+def responses_to_discount_types(spark: SparkSession, base: str) -> DataFrame:
+    """Discount-type responses loaded by key, last record winning."""
+    return responses.discount_types_from_responses(_t(spark, base, "olap_responses"))
+
+
+def responses_to_load_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly responses loaded by key, last record winning."""
+    return responses.load_hourly_from_responses(_t(spark, base, "olap_responses"))
+
+
+def responses_to_crm_orders(spark: SparkSession, base: str) -> DataFrame:
+    """CRM responses loaded under the four-column key."""
+    return responses.crm_orders_from_responses(_t(spark, base, "olap_responses"))
+
+
+def responses_to_delivery_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Delivery responses loaded by key; the first load fixes three columns."""
+    return responses.delivery_timeline_from_responses(_t(spark, base, "olap_responses"))
+
+
+def responses_to_stock_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Stock responses rolled up per response and merged into the stock table."""
+    return responses.stock_from_responses(_t(spark, base, "olap_responses"), _t(spark, base, "stock_tx_store"), run_ts=RUN_TS)

@@ -262,3 +262,9 @@ def weekday_hour_profile(lines: DataFrame, start=YEAR_START, end=YEAR_END) -> Da
 
 def _d(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+
+
+def discount_labels(lines: DataFrame) -> DataFrame:
+    """Distinct raw discount labels (NULL as one) with their cleaned form."""
+    raw = lines.select(F.col("order_discount_type").alias("raw_label")).distinct()
+    return raw.select("raw_label", discount_label("raw_label").alias("label"))
