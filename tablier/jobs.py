@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tablier.operators import reconcile
-from tablier.plans import backfill, delivery, payroll, responses, sales, stock
+from tablier.plans import backfill, customers, delivery, payroll, responses, sales, stock
 from tablier.session import scratch_dir
 from tablier.sources.tables import read_table, table_path
 
@@ -296,3 +296,29 @@ def responses_to_delivery_timeline(spark: SparkSession, base: str) -> DataFrame:
 def responses_to_stock_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Stock responses rolled up per response and merged into the stock table."""
     return responses.stock_from_responses(_t(spark, base, "olap_responses"), _t(spark, base, "stock_tx_store"), run_ts=RUN_TS)
+
+
+# ---------------------------------------------------------------- customers
+def crm_customer_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row per customer phone: orders, revenue, first and last day, restaurants."""
+    return customers.customer_summary(_t(spark, base, "pos_lines"))
+
+
+def new_customers_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Customers and first-time customers per restaurant and month."""
+    return customers.new_customers_monthly(_t(spark, base, "pos_lines"))
+
+
+def approx_distinct_customers_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct customer phones per restaurant and day of 2025."""
+    return customers.approx_distinct_customers_daily(_t(spark, base, "pos_lines"))
+
+
+def order_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and p90 of order value per restaurant."""
+    return customers.order_value_quantiles(sales.order_totals(_t(spark, base, "pos_lines")))
+
+
+def customer_identity_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Phones and e-mails grouped by shared delivery orders, transitively."""
+    return customers.identity_groups(spark, _t(spark, base, "pos_lines"))
