@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tablier.operators import reconcile
-from tablier.plans import backfill, customers, delivery, payroll, responses, sales, stock
+from tablier.plans import backfill, customers, delivery, forecast, lateness, payroll, responses, sales, stock
 from tablier.session import scratch_dir
 from tablier.sources.tables import read_table, table_path
 
@@ -322,3 +322,14 @@ def order_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def customer_identity_groups(spark: SparkSession, base: str) -> DataFrame:
     """Phones and e-mails grouped by shared delivery orders, transitively."""
     return customers.identity_groups(spark, _t(spark, base, "pos_lines"))
+
+
+# ---------------------------------------------------------------- forecasts and models
+def hourly_orders_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per restaurant, day and hour forecast for December 2025."""
+    return forecast.hourly_orders_forecast(_t(spark, base, "pos_lines"))
+
+
+def late_delivery_model(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each delivery from November 2025 on arrives late."""
+    return lateness.late_delivery_model(_deliveries(spark, base))
