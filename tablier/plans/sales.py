@@ -58,13 +58,15 @@ def counted_lines(
     return include(df, "department", departments)
 
 
-def margin_report(lines: DataFrame, start=YEAR_START, end=YEAR_END, departments=None) -> DataFrame:
+def margin_report(lines: DataFrame, start=YEAR_START, end=YEAR_END, departments=None, *, line_key: str | None = "line_id") -> DataFrame:
     """Daily revenue, discount and cost per restaurant: total, courier, pickup.
 
     All order types count in the total; a channel with no line is NULL.
+    Copies of a line (same ``line_key``) count once; ``line_key=None`` keeps
+    every row.
     """
     counted = counted_lines(lines, start, end, departments=departments).withColumnRenamed("open_date", "oper_day")
-    return channel_split(counted, MARGIN_KEY).select(*MARGIN_COLUMNS)
+    return channel_split(counted, MARGIN_KEY, line_key=line_key).select(*MARGIN_COLUMNS)
 
 
 def merge_margin(store: DataFrame, report: DataFrame, run_ts=None, *, base_default=None) -> DataFrame:
