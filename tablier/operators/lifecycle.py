@@ -51,62 +51,71 @@ def batch_balances(
 
     ``postings`` needs department, product_num, product_name, oper_day and
     turnover (and ``move_key`` when copies must count once). Postings up to
-    ``snap_end`` all count, including those before ``snap_start``.
+    ``snap_end`` all count, including those before ``snap_start``; the
+    product name is the least over all postings.
     """
-    names = postings.groupBy(*KEY).agg(F.min("product_name").alias("product_name"))
-    daily = daily_net(postings, move_key=move_key, last_day=snap_end)
-    w = Window.partitionBy(*KEY).orderBy("oper_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    p = postings
+    if move_key:
+        p = p.groupBy(*KEY, "oper_day", move_key).agg(
+            F.any_value("turnover").alias("turnover"), F.any_value("product_name").alias("product_name")
+        )
+    daily = p.groupBy(*KEY, "oper_day").agg(
+        F.sum(F.coalesce(F.col("turnover"), F.lit(0))).alias("net"), F.min("product_name").alias("__name")
+    )
+    # The daily grain is small, but the live days generated from it are many
+    # times larger. A fixed partition count (which adaptive execution does not
+    # coalesce) keeps that growth spread over the cluster; every window below
+    # reuses this one partitioning.
+    parts = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    daily = daily.repartition(parts, *KEY)
+    running = Window.partitionBy(*KEY).orderBy("oper_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*KEY)
     cum = daily.select(
         *KEY, "oper_day", "net",
-        F.sum(F.when(F.col("net") > 0, F.col("net")).otherwise(F.lit(0))).over(w).alias("receipts"),
-        F.sum(F.when(F.col("net") < 0, -F.col("net")).otherwise(F.lit(0))).over(w).alias("issues"),
-    )
-    batches = cum.where(F.col("net") > 0).select(
-        *KEY, F.col("oper_day").alias("production_day"), F.col("net").alias("qty"), F.col("receipts").alias("value"),
-        F.lit(0).alias("kind"), F.lit(None).cast("date").alias("issue_day"),
-    )
-    issue_days = cum.where(F.col("net") < 0).select(
-        *KEY, F.lit(None).cast("date").alias("production_day"), F.lit(None).cast(daily.schema["net"].dataType).alias("qty"),
-        F.col("issues").alias("value"), F.lit(1).alias("kind"), F.col("oper_day").alias("issue_day"),
-    )
-    # Sorted by quantity descending, the issue days before a batch are those
-    # whose cumulative issues reach its receipts; the earliest is its last day.
-    wd = Window.partitionBy(*KEY).orderBy(F.col("value").desc(), F.col("kind").desc()).rowsBetween(
+        F.min("__name").over(whole).alias("product_name"),
+        F.sum(F.when(F.col("net") > 0, F.col("net")).otherwise(F.lit(0))).over(running).alias("receipts"),
+        F.sum(F.when(F.col("net") < 0, -F.col("net")).otherwise(F.lit(0))).over(running).alias("issues"),
+    ).where(F.col("oper_day") <= F.lit(snap_end))
+    # A positive day is a batch (its value: receipts so far), a negative day
+    # an issue (its value: issues so far). Sorted by value descending, the
+    # issue days before a batch are exactly those whose cumulative issues
+    # reach its receipts, and the earliest of them is the day it runs out.
+    kind = F.when(F.col("net") > 0, 0).otherwise(1)
+    value = F.when(F.col("net") > 0, F.col("receipts")).otherwise(F.col("issues"))
+    by_value = Window.partitionBy(*KEY).orderBy(value.desc(), kind.desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    lives = (
-        batches.unionByName(issue_days)
-        .select("*", F.min("issue_day").over(wd).alias("dies_on"))
-        .where(F.col("kind") == 0)
-    )
-    first = F.greatest(F.col("production_day"), F.lit(snap_start))
+    lives = cum.where(F.col("net") != 0).select(
+        *KEY, "product_name", "oper_day", "net", "receipts", kind.alias("kind"),
+        F.min(F.when(kind == 1, F.col("oper_day"))).over(by_value).alias("dies_on"),
+    ).where(F.col("kind") == 0)
+    first = F.greatest(F.col("oper_day"), F.lit(snap_start))
     last = F.least(F.coalesce(F.date_sub("dies_on", 1), F.lit(snap_end)), F.lit(snap_end))
     alive = lives.where(first <= last).select(
-        *KEY, "production_day", "qty", F.col("value").alias("receipts"),
+        *KEY, "product_name", F.col("oper_day").alias("production_day"), F.col("net").alias("qty"), "receipts",
         F.explode(F.sequence(first, last)).alias("snapshot_day"),
     )
     # Issues to date on each live day: the cumulative issues of the last
     # posting day on or before it, found by a running window over both.
+    issues_type = cum.schema["issues"].dataType
     marks = cum.select(
-        *KEY, F.col("oper_day").alias("snapshot_day"), F.col("issues"), F.lit(0).alias("kind"),
-        F.lit(None).cast("date").alias("production_day"), F.lit(None).cast(daily.schema["net"].dataType).alias("qty"),
-        F.lit(None).cast(cum.schema["receipts"].dataType).alias("receipts"),
+        *KEY, F.lit(None).cast("string").alias("product_name"), F.col("oper_day").alias("snapshot_day"), "issues",
+        F.lit(0).alias("kind"), F.lit(None).cast("date").alias("production_day"),
+        F.lit(None).cast(cum.schema["net"].dataType).alias("qty"), F.lit(None).cast(cum.schema["receipts"].dataType).alias("receipts"),
     )
     probes = alive.select(
-        *KEY, "snapshot_day", F.lit(None).cast(cum.schema["issues"].dataType).alias("issues"), F.lit(1).alias("kind"),
+        *KEY, "product_name", "snapshot_day", F.lit(None).cast(issues_type).alias("issues"), F.lit(1).alias("kind"),
         "production_day", "qty", "receipts",
     )
-    wa = Window.partitionBy(*KEY).orderBy("snapshot_day", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_day = Window.partitionBy(*KEY).orderBy("snapshot_day", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = (
         marks.unionByName(probes)
-        .select("*", F.last("issues", ignorenulls=True).over(wa).alias("issued"))
+        .select("*", F.last("issues", ignorenulls=True).over(by_day).alias("issued"))
         .where(F.col("kind") == 1)
     )
     qty = F.greatest(F.lit(0), F.least(F.col("qty"), F.col("receipts") - F.coalesce(F.col("issued"), F.lit(0))))
-    out = located.select(*KEY, "snapshot_day", "production_day", qty.cast(QTY).alias("qty_closing")).where(
-        F.col("qty_closing") > 0
-    )
-    return out.join(names, KEY, "left").select(*BALANCE_COLUMNS)
+    out = located.select(*KEY, "product_name", "snapshot_day", "production_day", qty.cast(QTY).alias("qty_closing"))
+    return out.where(F.col("qty_closing") > 0).select(*BALANCE_COLUMNS)
 
 
 def replace_range(stored: DataFrame, fresh: DataFrame, day: str, start: dt.date, end: dt.date) -> DataFrame:

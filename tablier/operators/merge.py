@@ -109,7 +109,7 @@ def merge_by_key(
     kept = t.join(s, _key_condition(t, s, keys), "left").select(*project(t, s))
     # Source keys already stored; at most as many rows as the source.
     tk = target.select(*keys)
-    sk = source.select(*keys)
+    sk = s.select(*keys)
     matched = tk.join(F.broadcast(sk), _key_condition(tk, sk, keys), "left_semi").distinct()
     new = s.join(F.broadcast(matched), _key_condition(s, matched, keys), "left_anti")
     inserted = new.select(*project(None, new))
