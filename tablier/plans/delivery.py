@@ -19,7 +19,7 @@ from tablier.operators.merge import merge_by_key
 from tablier.schemas import (
     DELIVERY_COLUMNS, DELIVERY_FIELDS, DELIVERY_FIRST_ONLY, DELIVERY_KEY, PICKUP_COURIER,
 )
-from tablier.sources.chunks import chunk_number, chunk_plan, normalize_chunk_days
+from tablier.sources.chunks import chunk_number, chunk_plan
 
 YEAR_START = dt.date(2025, 1, 1)
 YEAR_LAST = dt.date(2025, 12, 31)
@@ -91,44 +91,63 @@ def run_chunked_backfill(
 ) -> list[int]:
     """Load ``[start, end]`` chunk by chunk into ``table_dir``; each chunk commits alone.
 
-    Every chunk is one Spark job writing its resolved records to
-    ``chunk_no=<k>``; after it succeeds a row is appended to the commit log.
-    A rerun skips logged chunks, and rewrites (overwrites) any chunk whose
-    write did not reach the log, so a stop never leaves half a chunk in the
-    table. ``max_chunks`` bounds how many chunks this run loads. Returns the
-    chunks committed by this run.
+    One pass over the lines resolves every chunk still to load into a staging
+    folder, partitioned by chunk. Each chunk is then committed by its own
+    Spark job writing ``chunk_no=<k>``; the output committer publishes the
+    files and the ``_SUCCESS`` marker only when that job succeeds, so a stop
+    never leaves half a chunk in the table. A rerun skips committed chunks
+    and rewrites any other. ``max_chunks`` bounds how many chunks this run
+    commits. Returns the chunks committed by this run.
     """
-    log_dir = f"{table_dir.rstrip('/')}/_commit_log"
-    done = set(committed_chunks(spark, log_dir))
+    base = table_dir.rstrip("/")
+    done = set(committed_chunks(spark, base))
+    todo = [c for c in chunk_plan(start, end, chunk_days) if c[0] not in done]
+    if max_chunks is not None:
+        todo = todo[:max_chunks]
+    if not todo:
+        return []
+    first, last = todo[0][1], todo[-1][2]
+    records = delivery_records(lines, first, last, departments).withColumn("chunk_no", chunk_number("open_date", start, chunk_days))
+    records = records.where(F.col("chunk_no").isin([k for k, _, _ in todo]))
+    staged = last_per_key(records, ["chunk_no", *DELIVERY_KEY], list(DELIVERY_FIELDS))
+    staging = f"{base}/_staging/run-{todo[0][0]}-{todo[-1][0]}"
+    staged.write.mode("overwrite").partitionBy("chunk_no").parquet(staging)
     loaded = []
-    for k, first, last in chunk_plan(start, end, chunk_days):
-        if k in done:
-            continue
-        if max_chunks is not None and len(loaded) >= max_chunks:
-            break
-        chunk = resolve_deliveries(delivery_records(lines, first, last, departments), first_only=())
-        chunk.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/chunk_no={k}")
-        spark.createDataFrame([(k, first, last)], "chunk_no int, chunk_start date, chunk_end date").coalesce(1).write.mode(
-            "append"
-        ).parquet(log_dir)
+    for k, _, _ in todo:
+        try:
+            chunk = spark.read.parquet(f"{staging}/chunk_no={k}")
+        except Exception as exc:  # a chunk without records stages no folder
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            chunk = spark.createDataFrame([], staged.drop("chunk_no").schema)
+        chunk.select(*DELIVERY_COLUMNS).write.mode("overwrite").parquet(f"{base}/chunk_no={k}")
         loaded.append(k)
     return loaded
 
 
-def committed_chunks(spark: SparkSession, log_dir: str) -> list[int]:
-    """Chunks recorded in a backfill's commit log (none when the log is absent)."""
-    try:
-        rows = spark.read.parquet(log_dir).select("chunk_no").distinct().collect()
-    except Exception as exc:  # an absent log means nothing is committed yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return []
-        raise
-    return sorted(r.chunk_no for r in rows)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_chunks(spark: SparkSession, table_dir: str) -> list[int]:
+    """Chunks whose write finished: ``chunk_no=<k>`` folders holding ``_SUCCESS``."""
+    fs, root = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("chunk_no="):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
 
 
 def read_backfill(spark: SparkSession, table_dir: str) -> DataFrame:
     """The backfilled table: committed chunks resolved per key, later chunks winning."""
-    ks = committed_chunks(spark, f"{table_dir.rstrip('/')}/_commit_log")
+    ks = committed_chunks(spark, table_dir)
     paths = [f"{table_dir.rstrip('/')}/chunk_no={k}" for k in ks]
     if not paths:
         raise ValueError("no chunk has been committed")

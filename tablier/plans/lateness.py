@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -71,13 +72,13 @@ def _pipeline() -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + NUMBERS, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, tol=1e-5, regParam=0.001)
     return Pipeline(stages=[*idx, enc, vec, lr])
 
 
 def late_delivery_model(deliveries: DataFrame, split: dt.date = dt.date(2025, 11, 1)) -> DataFrame:
     """Fit on deliveries opened before ``split``; score every one opened from it on."""
-    ex = examples(deliveries)
+    ex = examples(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
     train = ex.where(F.col("open_date") < F.lit(split))
     score = ex.where(F.col("open_date") >= F.lit(split))
     model = _pipeline().fit(train)
