@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def _key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def _key_condition(left: str, right: str, keys: Sequence[str]) -> Column:
+    """NULL-safe equality of ``keys`` between two aliased sides."""
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
@@ -68,26 +69,27 @@ def merge_by_key(
     scols = set(source.columns)
     stamp = _ts(run_ts)
 
-    t = target.withColumn("__t", F.lit(True))
-    s = source.withColumn("__s", F.lit(True))
+    # Both sides are aliased, so a source derived from the stored table (a
+    # rerun, a chained merge) never makes the join's columns ambiguous.
+    t = target.withColumn("__t", F.lit(True)).alias("__T")
 
     def project(tt, ss):
         out = []
         for c in tcols:
-            tc = tt[c] if tt is not None else F.lit(None)
-            present_t = tt["__t"].isNotNull() if tt is not None else F.lit(False)
-            present_s = ss["__s"].isNotNull() if ss is not None else F.lit(False)
+            tc = F.col(f"{tt}.{c}") if tt is not None else F.lit(None)
+            present_t = F.col(f"{tt}.__t").isNotNull() if tt is not None else F.lit(False)
+            present_s = F.col(f"{ss}.__s").isNotNull() if ss is not None else F.lit(False)
             default = F.lit(defaults.get(c)).cast(target.schema[c].dataType)
             if c in keys:
-                expr = F.when(present_s, ss[c]).otherwise(tc) if ss is not None else tc
+                expr = F.when(present_s, F.col(f"{ss}.{c}")).otherwise(tc) if ss is not None else tc
             elif c == stamp_column:
                 expr = F.when(present_s, stamp).otherwise(tc)
             elif ss is not None and c in scols:
-                sc = ss[c]
+                sc = F.col(f"{ss}.{c}")
                 if c in keep_existing:
                     expr = F.when(present_t, tc).otherwise(sc)
                 elif c in guarded:
-                    expr = F.when(present_s & ss[guarded[c]], sc).when(present_t, tc).otherwise(default)
+                    expr = F.when(present_s & F.col(f"{ss}.{guarded[c]}"), sc).when(present_t, tc).otherwise(default)
                 else:
                     expr = F.when(present_s, sc).otherwise(tc)
             else:
@@ -95,24 +97,25 @@ def merge_by_key(
             out.append(expr.cast(target.schema[c].dataType).alias(c))
         return out
 
+    s = source.withColumn("__s", F.lit(True))
     if strategy == "auto":
         s, small = bounded_broadcast(s, broadcast_max_rows)
         strategy = "broadcast" if small else "shuffle"
+    s = s.alias("__S")
     if strategy == "shuffle":
-        joined = t.join(s, _key_condition(t, s, keys), "full_outer")
-        return joined.select(*project(t, s))
+        joined = t.join(s, _key_condition("__T", "__S", keys), "full_outer")
+        return joined.select(*project("__T", "__S"))
     if strategy != "broadcast":
         raise ValueError(f"unknown strategy {strategy!r}")
-    s = F.broadcast(s)
     # Stored rows, each with its source row if there is one: a scan of the
     # stored table probing the broadcast source.
-    kept = t.join(s, _key_condition(t, s, keys), "left").select(*project(t, s))
+    kept = t.join(F.broadcast(s), _key_condition("__T", "__S", keys), "left").select(*project("__T", "__S"))
     # Source keys already stored; at most as many rows as the source.
-    tk = target.select(*keys)
-    sk = s.select(*keys)
-    matched = tk.join(F.broadcast(sk), _key_condition(tk, sk, keys), "left_semi").distinct()
-    new = s.join(F.broadcast(matched), _key_condition(s, matched, keys), "left_anti")
-    inserted = new.select(*project(None, new))
+    tk = target.select(*keys).alias("__TK")
+    sk = s.select(*keys).alias("__SK")
+    matched = tk.join(F.broadcast(sk), _key_condition("__TK", "__SK", keys), "left_semi").distinct().alias("__M")
+    new = s.join(F.broadcast(matched), _key_condition("__S", "__M", keys), "left_anti").alias("__N")
+    inserted = new.select(*project(None, "__N"))
     return kept.unionByName(inserted)
 
 
