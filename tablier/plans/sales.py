@@ -270,3 +270,12 @@ def discount_labels(lines: DataFrame) -> DataFrame:
     """Distinct raw discount labels (NULL as one) with their cleaned form."""
     raw = lines.select(F.col("order_discount_type").alias("raw_label")).distinct()
     return raw.select("raw_label", discount_label("raw_label").alias("label"))
+
+
+def load_into(store: DataFrame, report: DataFrame, keys: Sequence[str], run_ts=None, stamp_column: str = "updated_at") -> DataFrame:
+    """Upsert a report into its stored table by ``keys``, stamping written rows.
+
+    Used for the discount-type, hourly, CRM and payroll tables: matched keys
+    take every report column, even NULL; other stored rows stay as they are.
+    """
+    return merge_by_key(store, report, keys, stamp_column=stamp_column if stamp_column in store.columns else None, run_ts=run_ts)

@@ -193,3 +193,12 @@ def test_courier_exclusion(spark):
     df = spark.createDataFrame([("A",), ("Самовывоз",), (None,), ("",)], "c string")
     assert sorted(r.c for r in exclude(df, "c", [None, "Самовывоз"]).collect()) == ["", "A"]
     assert sorted((r.c if r.c is not None else "-") for r in exclude(df, "c", ["Самовывоз"]).collect()) == ["", "-", "A"]
+
+
+def test_load_into_overwrites_with_null_and_stamps(spark):
+    from tablier.plans.sales import load_into
+
+    store = spark.createDataFrame([("A", d[0], 5, None)], "department string, oper_day date, orders_count int, updated_at timestamp_ntz")
+    report = spark.createDataFrame([("A", d[0], None), ("B", d[0], 2)], "department string, oper_day date, orders_count int")
+    out = {r.department: (r.orders_count, r.updated_at) for r in load_into(store, report, ["department", "oper_day"], RUN).collect()}
+    assert out == {"A": (None, RUN), "B": (2, RUN)}
