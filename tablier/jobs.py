@@ -333,3 +333,8 @@ def hourly_orders_forecast(spark: SparkSession, base: str) -> DataFrame:
 def late_delivery_model(spark: SparkSession, base: str) -> DataFrame:
     """Probability that each delivery from November 2025 on arrives late."""
     return lateness.late_delivery_model(_deliveries(spark, base))
+
+
+def stock_store_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Stored stock rows of 2025 that a full reload of the year would change."""
+    return stock.stock_store_drift(_t(spark, base, "stock_moves"), _t(spark, base, "stock_tx_store"))

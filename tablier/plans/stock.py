@@ -217,3 +217,36 @@ def run_nightly(
         "batch_anchor_diff": spark.read.parquet(f"{base}/batch_anchor_diff"),
         "sample": stock_sample(stock, start if start else YEAR_START, end),
     }
+
+
+def stock_store_drift(postings: DataFrame, store: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Stored stock rows that a full reload of ``[start, end)`` would change.
+
+    Compares the stored table with a fresh rollup of the period by merge key
+    (document key, or day key without a document). ``status`` is
+    ``missing`` (no stored row), ``stale`` (day or turnover differ) or
+    ``orphan`` (a stored row of the period that no posting supports). Short
+    lookbacks leave stale rows when a document spans the lookback start.
+    """
+    route = F.when(F.col("document").isNull(), F.col("oper_day"))
+    fresh = rollup(postings, start, end).withColumn("__day_key", route).alias("f")
+    stored = in_period(store, "oper_day", start, end).withColumn("__day_key", route).alias("s")
+    cond = None
+    for k in ROUTE_KEY:
+        c = F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}"))
+        cond = c if cond is None else cond & c
+    j = fresh.join(stored, cond, "full_outer")
+    has_f = F.col("f.department").isNotNull() | F.col("f.product_num").isNotNull()
+    has_s = F.col("s.department").isNotNull() | F.col("s.product_num").isNotNull()
+    status = (
+        F.when(~has_s, "missing")
+        .when(~has_f, "orphan")
+        .when(~F.col("f.oper_day").eqNullSafe(F.col("s.oper_day")) | ~F.col("f.turnover").eqNullSafe(F.col("s.turnover")), "stale")
+    )
+    out = j.select(
+        *[F.when(has_f, F.col(f"f.{k}")).otherwise(F.col(f"s.{k}")).alias(k) for k in ("department", "product_num", "document", "transaction_type")],
+        F.col("s.oper_day").alias("stored_day"), F.col("f.oper_day").alias("fresh_day"),
+        F.col("s.turnover").cast(MONEY).alias("stored_turnover"), F.col("f.turnover").cast(MONEY).alias("fresh_turnover"),
+        status.alias("status"),
+    )
+    return out.where(F.col("status").isNotNull())

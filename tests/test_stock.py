@@ -7,7 +7,7 @@ from tests.oracle import compare
 STOCK_JOBS = [
     "agg_document_rollup", "stock_transactions", "stock_lookback_reload", "topk_period_sample", "batch_lifecycle",
     "batch_lifecycle_range_refresh", "anchor_discrepancies", "stock_nightly_run", "discrepancy_summary",
-    "document_span_check", "negative_stock_days", "repeated_counts_check", "code_mismatch_check", "clean_product_keys",
+    "document_span_check", "negative_stock_days", "repeated_counts_check", "code_mismatch_check", "clean_product_keys", "stock_store_drift",
 ]
 
 
