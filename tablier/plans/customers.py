@@ -114,7 +114,9 @@ def identity_groups(spark: SparkSession, lines: DataFrame, max_names: int = 20,
 
     Each order links its identifiers to the order's least identifier (a star,
     never all pairs). Components come from iterative minimum-label
-    propagation over those links; every round is checkpointed to the shared
+    propagation over those links with pointer jumping, so the number of
+    rounds grows with the logarithm of the longest chain of links; every
+    round is checkpointed to the shared
     checkpoint folder, which keeps the plan short and survives lost executors.
     ``group_id`` is the least identifier of the component.
     """
@@ -131,9 +133,17 @@ def identity_groups(spark: SparkSession, lines: DataFrame, max_names: int = 20,
     labels = vertices.select(F.col("identifier").alias("v"), F.col("identifier").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offered = edges.join(labels, edges.b == labels.v).groupBy(edges.a.alias("v")).agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("__moved"),
+        stepped = labels.join(offered, "v", "left").select(
+            "v", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+        )
+        # Pointer jumping: take the label of one's label too, which halves
+        # the remaining depth each round instead of shrinking it by one.
+        hop = stepped.select(F.col("v").alias("__via"), F.col("label").alias("__hop"))
+        updated = stepped.join(hop, stepped.label == hop.__via, "left").select(
+            "v", F.least(F.col("label"), F.coalesce(F.col("__hop"), F.col("label"))).alias("label")
+        )
+        updated = updated.join(labels.select("v", F.col("label").alias("__old")), "v").select(
+            "v", "label", (F.col("label") < F.col("__old")).alias("__moved")
         ).checkpoint()
         moved = updated.where(F.col("__moved")).limit(1).count()
         labels = updated.select("v", "label")

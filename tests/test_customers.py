@@ -105,3 +105,20 @@ def test_identity_groups_equal_union_find(spark, sf001):
     want = {i: (kinds[i], min(c), len(c)) for c in comp.values() for i in c}
     got = {r.identifier: (r.kind, r.group_id, r.group_size) for r in jobs.customer_identity_groups(spark, sf001).collect()}
     assert got == want
+
+
+def test_identity_groups_follow_long_chains(spark):
+    from tablier.plans.customers import identity_groups
+
+    # Made-up phones: order i carries phone i and phone i + 1, a chain of 41 phones;
+    # one unrelated order has an e-mail only.
+    rows = [(i, f"+7 900 {i:03d}", f"+7 900 {i + 1:03d}", None, f"name {i}") for i in range(40)]
+    rows.append((99, None, None, " X@Mail.test ", "other"))
+    cols = "order_id long, delivery_phone string, delivery_customer_phone string, delivery_email string, delivery_customer_name string"
+    lines = spark.createDataFrame(rows, cols).selectExpr(
+        "*", "'FALSE' AS storned", "'NOT_DELETED' AS deleted_with_writeoff", "'NOT_DELETED' AS order_deleted"
+    )
+    got = {r.identifier: (r.kind, r.group_id, r.group_size) for r in identity_groups(spark, lines).collect()}
+    assert len(got) == 42
+    assert got["x@mail.test"] == ("email", "x@mail.test", 1)
+    assert all(v == ("phone", "7900000", 41) for k, v in got.items() if k != "x@mail.test")
