@@ -13,8 +13,11 @@ further work on the rows is native Spark.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,10 @@ REASON_NO_DATA = "no_data"
 
 _META = ["response_id", "report_kind", "fetched_at"]
 
+# The parsers below run inside Python workers. Shipping this module by value
+# means executors need nothing installed beyond PySpark itself.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reject_constant(name):
     raise ValueError(f"not a JSON number: {name}")
