@@ -8,6 +8,7 @@ have a courier other than the pickup label.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,12 +93,13 @@ def run_chunked_backfill(
     """Load ``[start, end]`` chunk by chunk into ``table_dir``; each chunk commits alone.
 
     One pass over the lines resolves every chunk still to load into a staging
-    folder, partitioned by chunk. Each chunk is then committed by its own
-    Spark job writing ``chunk_no=<k>``; the output committer publishes the
-    files and the ``_SUCCESS`` marker only when that job succeeds, so a stop
-    never leaves half a chunk in the table. A rerun skips committed chunks
-    and rewrites any other. ``max_chunks`` bounds how many chunks this run
-    commits. Returns the chunks committed by this run.
+    folder of this run, partitioned by chunk. Each chunk is then committed by
+    its own Spark job writing a new folder ``chunk_no=<k>/run=<id>``; the
+    output committer publishes the files and the ``_SUCCESS`` marker only
+    when that job succeeds, so a stop never leaves half a chunk in the table.
+    A rerun skips committed chunks and writes the others afresh; nothing
+    already written is deleted or overwritten. ``max_chunks`` bounds how many
+    chunks this run commits. Returns the chunks committed by this run.
     """
     base = table_dir.rstrip("/")
     done = set(committed_chunks(spark, base))
@@ -110,8 +112,9 @@ def run_chunked_backfill(
     records = delivery_records(lines, first, last, departments).withColumn("chunk_no", chunk_number("open_date", start, chunk_days))
     records = records.where(F.col("chunk_no").isin([k for k, _, _ in todo]))
     staged = last_per_key(records, ["chunk_no", *DELIVERY_KEY], list(DELIVERY_FIELDS))
-    staging = f"{base}/_staging/run-{todo[0][0]}-{todo[-1][0]}"
-    staged.write.mode("overwrite").partitionBy("chunk_no").parquet(staging)
+    run = uuid.uuid4().hex[:12]
+    staging = f"{base}/_staging/run={run}"
+    staged.write.mode("errorifexists").partitionBy("chunk_no").parquet(staging)
     loaded = []
     for k, _, _ in todo:
         try:
@@ -120,7 +123,7 @@ def run_chunked_backfill(
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
             chunk = spark.createDataFrame([], staged.drop("chunk_no").schema)
-        chunk.select(*DELIVERY_COLUMNS).write.mode("overwrite").parquet(f"{base}/chunk_no={k}")
+        chunk.select(*DELIVERY_COLUMNS).write.mode("errorifexists").parquet(f"{base}/chunk_no={k}/run={run}")
         loaded.append(k)
     return loaded
 
@@ -131,27 +134,36 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_chunks(spark: SparkSession, table_dir: str) -> list[int]:
-    """Chunks whose write finished: ``chunk_no=<k>`` folders holding ``_SUCCESS``."""
+def _committed_runs(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """For each committed chunk, the folder of one run whose write finished."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
-        return []
-    out = []
+        return {}
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    out = {}
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("chunk_no="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+        if not (st.isDirectory() and name.startswith("chunk_no=")):
+            continue
+        k = int(name.split("=", 1)[1])
+        for run in sorted(fs.listStatus(st.getPath()), key=lambda r: r.getPath().getName()):
+            if run.isDirectory() and fs.exists(Path(run.getPath(), "_SUCCESS")):
+                out[k] = f"{table_dir.rstrip('/')}/{name}/{run.getPath().getName()}"
+                break
+    return out
+
+
+def committed_chunks(spark: SparkSession, table_dir: str) -> list[int]:
+    """Chunks with a finished write (a ``run=<id>`` folder holding ``_SUCCESS``)."""
+    return sorted(_committed_runs(spark, table_dir))
 
 
 def read_backfill(spark: SparkSession, table_dir: str) -> DataFrame:
     """The backfilled table: committed chunks resolved per key, later chunks winning."""
-    ks = committed_chunks(spark, table_dir)
-    paths = [f"{table_dir.rstrip('/')}/chunk_no={k}" for k in ks]
-    if not paths:
+    runs = _committed_runs(spark, table_dir)
+    if not runs:
         raise ValueError("no chunk has been committed")
-    parts = spark.read.option("basePath", table_dir).parquet(*paths)
+    parts = spark.read.option("basePath", table_dir).parquet(*[runs[k] for k in sorted(runs)]).drop("run")
     return last_per_key(parts, DELIVERY_KEY, ["chunk_no", *DELIVERY_FIELDS]).select(*DELIVERY_COLUMNS)
 
 

@@ -194,23 +194,26 @@ def run_nightly(
 ) -> dict[str, DataFrame]:
     """The nightly stock job: merge movements, refresh balances, rebuild discrepancies.
 
-    Each stage is written under ``out_dir`` and the next one reads what was
-    written, which also cuts the lineage between stages. Stages 2 and 3 run
-    even when stage 1 loads no rows. Returns the three written tables and the
-    load-check sample.
+    Each stage is written to a new folder of this run under ``out_dir``
+    (``run=<id>/<table>``; nothing there is overwritten) and the next stage
+    reads what was written, which also cuts the lineage between stages.
+    Stages 2 and 3 run even when stage 1 loads no rows. Returns the three
+    written tables and the load-check sample.
     """
-    base = out_dir.rstrip("/")
+    import uuid
+
+    base = f"{out_dir.rstrip('/')}/run={uuid.uuid4().hex[:12]}"
     stock = stock_transactions(postings, store, start, end, run_ts=run_ts)
-    stock.write.mode("overwrite").parquet(f"{base}/stock_tx")
+    stock.write.mode("errorifexists").parquet(f"{base}/stock_tx")
     stock = spark.read.parquet(f"{base}/stock_tx")
     balances = lifecycle(stock, snap_start, snap_end, move_key=None)
-    balances.write.mode("overwrite").parquet(f"{base}/batch_daily_lifecycle")
+    balances.write.mode("errorifexists").parquet(f"{base}/batch_daily_lifecycle")
     balances = spark.read.parquet(f"{base}/batch_daily_lifecycle")
     diff = discrepancies(balances, counts, items)
     stamped = diff.withColumn("created_at", F.lit(run_ts).cast("timestamp_ntz") if run_ts else F.localtimestamp()).withColumn(
         "updated_at", F.col("created_at")
     )
-    stamped.write.mode("overwrite").parquet(f"{base}/batch_anchor_diff")
+    stamped.write.mode("errorifexists").parquet(f"{base}/batch_anchor_diff")
     return {
         "stock_tx": stock,
         "batch_daily_lifecycle": balances,

@@ -31,28 +31,30 @@ def publish(
     target: str,
     keys: Sequence[str],
     *,
-    staging: str | None = None,
+    staging_prefix: str | None = None,
     properties: dict | None = None,
     batch_rows: int = BATCH_ROWS,
     writers: int = 8,
 ) -> None:
-    """Write ``df`` to ``staging`` over JDBC, then merge it into ``target`` in one transaction.
+    """Write ``df`` to a new staging table over JDBC, then merge it into ``target`` in one transaction.
 
-    ``writers`` bounds the number of parallel connections the executors open.
-    The merge runs through a single connection from the driver; only the SQL
-    text crosses it, never the rows.
+    The staging table is created by this load (``<prefix>_<id>``) and dropped
+    by it after the merge. ``writers`` bounds the number of parallel
+    connections the executors open. The merge runs through a single
+    connection from the driver; only the SQL text crosses it, never the rows.
     """
+    import uuid
+
     props = dict(properties or {})
-    staging = staging or f"{target}__staging"
+    staging = f"{staging_prefix or target + '__stage'}_{uuid.uuid4().hex[:12]}"
     (
         df.coalesce(writers)
         .write.format("jdbc")
         .option("url", url)
         .option("dbtable", staging)
         .option("batchsize", batch_rows)
-        .option("truncate", "true")
         .options(**props)
-        .mode("overwrite")
+        .mode("errorifexists")
         .save()
     )
     jvm = spark.sparkContext._jvm
@@ -64,6 +66,7 @@ def publish(
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         stmt.executeUpdate(merge_statement(target, staging, df.columns, keys))
+        stmt.executeUpdate(f"DROP TABLE {staging}")
         conn.commit()
     except Exception:
         conn.rollback()

@@ -40,3 +40,26 @@ def test_delivery_quantiles_within_rank_error(spark, sf001):
             below = sum(1 for x in vals if x < v) / n
             at_most = sum(1 for x in vals if x <= v) / n
             assert below <= qq + 0.01 and at_most >= qq - 0.01
+
+
+def test_backfill_ignores_a_half_written_chunk(spark, sf0001, tmp_path):
+    import datetime as dt
+    import os
+
+    from tablier.plans import delivery
+
+    lines = spark.read.parquet(os.path.join(sf0001, "pos_lines.parquet"))
+    table = str(tmp_path / "deliveries")
+    start, end = dt.date(2025, 1, 1), dt.date(2025, 3, 31)
+    assert delivery.run_chunked_backfill(spark, lines, table, start, end, 7, max_chunks=2) == [0, 1]
+    # A chunk whose job stopped before committing: files present, no _SUCCESS marker.
+    broken = tmp_path / "deliveries" / "chunk_no=2" / "run=stopped"
+    spark.range(3).write.parquet(str(broken))
+    os.remove(broken / "_SUCCESS")
+    assert delivery.committed_chunks(spark, table) == [0, 1]
+    rest = delivery.run_chunked_backfill(spark, lines, table, start, end, 7)
+    assert rest == list(range(2, 13))
+    got = delivery.read_backfill(spark, table)
+    want = delivery.delivery_backfill(lines, start, end, 7)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
