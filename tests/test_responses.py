@@ -2,11 +2,21 @@
 
 from decimal import Decimal
 
+import os
+
+import pytest
+
 from tablier import jobs
 from tests import replay as R
+from tests.conftest import data_root
 from tests.oracle import normalize
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def sf001(request):
+    return os.path.join(data_root(), request.param)
+
+
 def rows(df):
     return normalize([tuple(r) for r in df.collect()])
 
