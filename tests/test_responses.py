@@ -153,3 +153,35 @@ def test_stock_replay(spark, sf001):
         store.update(groups)
     df = jobs.responses_to_stock_transactions(spark, sf001)
     assert rows(df) == normalize([tuple(r[c] for c in df.columns) for r in store.values()])
+
+
+def test_crm_replay(spark, sf001):
+    def money(v):
+        if v is None or v.strip() == "":
+            return None
+        s = v.strip()
+        return R.amount(s) if R.NUM.match(s) else None
+
+    def whole(v):
+        if v is None:
+            return None
+        try:
+            return int(Decimal(v))
+        except ArithmeticError:
+            return None
+
+    fields = [
+        ("close_time", "CloseTime", R.stamp), ("department", "Department", str), ("order_num", "OrderNum", whole),
+        ("pay_types_combo", "PayTypes.Combo", str), ("banquet", "Banquet", str),
+        ("delivery_close_time", "Delivery.CloseTime", R.stamp), ("delivery_customer_name", "Delivery.CustomerName", str),
+        ("delivery_phone", "Delivery.Phone", str), ("delivery_customer_phone", "Delivery.CustomerPhone", str),
+        ("delivery_email", "Delivery.Email", str), ("delivery_service_type", "Delivery.ServiceType", str),
+        ("table_num", "TableNum", whole), ("order_discount_type", "OrderDiscount.Type", str),
+        ("origin_name", "OriginName", str), ("dish_sum_int", "DishSumInt", money),
+        ("discount_sum", "DiscountSum", money), ("product_cost", "ProductCostBase.ProductCost", money),
+    ]
+    table = {}
+    for _, _, rec in R.applied(sf001, {"crm_sales"}):
+        row = tuple((conv(rec[f]) if rec.get(f) is not None else None) for _, f, conv in fields)
+        table[(row[0], row[1], row[2], row[3])] = row
+    assert rows(jobs.responses_to_crm_orders(spark, sf001)) == normalize(list(table.values()))
