@@ -56,9 +56,7 @@ def batch_balances(
     """
     p = postings
     if move_key:
-        p = p.groupBy(*KEY, "oper_day", move_key).agg(
-            F.any_value("turnover").alias("turnover"), F.any_value("product_name").alias("product_name")
-        )
+        p = p.groupBy(*KEY, "oper_day", move_key, "product_name").agg(F.any_value("turnover").alias("turnover"))
     daily = p.groupBy(*KEY, "oper_day").agg(
         F.sum(F.coalesce(F.col("turnover"), F.lit(0))).alias("net"), F.min("product_name").alias("__name")
     )

@@ -126,9 +126,11 @@ def document_rollup(postings: DataFrame, *, move_key: str | None = "move_id", or
     if move_key:
         # First level removes copies; it shuffles on the posting id, which is
         # uniform, so a hot product or day never concentrates in one task.
+        # Copies are identical, so the text columns can join the grouping key;
+        # that keeps this full-size level a hash aggregation.
         mk = "__ord" if move_key == order_by else move_key
-        p = p.groupBy(*key, mk).agg(
-            *[F.any_value(c).alias(c) for c in ("oper_day", "product_name", "product_type", "measure_unit", "turnover")],
+        p = p.groupBy(*key, mk, "oper_day", "product_name", "product_type", "measure_unit").agg(
+            F.any_value("turnover").alias("turnover"),
             *([F.any_value("__ord").alias("__ord")] if mk != "__ord" else []),
         )
     out = p.groupBy(*key).agg(

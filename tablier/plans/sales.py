@@ -182,8 +182,10 @@ def order_totals(lines: DataFrame) -> DataFrame:
         "order_id", "line_id", "department", "open_date", "order_type",
         valid.alias("__valid"), *[F.col(m) for m in ("dish_sum_int", "discount_sum", "product_cost")],
     ).repartition("order_id")
-    per_line = p.groupBy("order_id", "line_id").agg(
-        *[F.any_value(c).alias(c) for c in ("department", "open_date", "order_type", "__valid", "dish_sum_int", "discount_sum", "product_cost")]
+    # Copies are identical, so the text columns can join the grouping key,
+    # which keeps this full-size level a hash aggregation.
+    per_line = p.groupBy("order_id", "line_id", "department", "open_date", "order_type", "__valid").agg(
+        *[F.any_value(c).alias(c) for c in ("dish_sum_int", "discount_sum", "product_cost")]
     )
 
     def valid_sum(c):
