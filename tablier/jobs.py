@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablier.operators import reconcile
+from tablier.functions import predicates
+from tablier.operators import merge, reconcile, reports
+from tablier.schemas import DELIVERY_FIELDS
 from tablier.plans import backfill, customers, delivery, forecast, lateness, payroll, responses, sales, stock
 from tablier.session import scratch_dir
 from tablier.sources.tables import read_table, table_path
@@ -338,3 +340,199 @@ def late_delivery_model(spark: SparkSession, base: str) -> DataFrame:
 def stock_store_drift(spark: SparkSession, base: str) -> DataFrame:
     """Stored stock rows of 2025 that a full reload of the year would change."""
     return stock.stock_store_drift(_t(spark, base, "stock_moves"), _t(spark, base, "stock_tx_store"))
+
+
+# ---------------------------------------------------------------- single operators on the tables
+# Each job below runs one building block over the tables, as the pipelines use it.
+def warehouse_table_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Stored stock rows of December 2025 with a projection, read with both pushed into the scan."""
+    from pyspark.sql import functions as F
+
+    return read_table(
+        spark, table_path(base, "stock_tx_store"),
+        ["department", "product_num", "document", "transaction_type", "oper_day", "turnover"],
+        (F.col("oper_day") >= F.lit(dt.date(2025, 12, 1))) & (F.col("oper_day") < F.lit(dt.date(2026, 1, 1))),
+    )
+
+
+def upsert_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """The 2025 margin report upserted into the stored margin table, every column overwritten (NULL too)."""
+    report = sales.margin_report(_t(spark, base, "pos_lines"))
+    return sales.load_into(_t(spark, base, "margin_store"), report, ["department", "oper_day"], RUN_TS)
+
+
+def upsert_insert_only_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Deliveries of July-December merged into a table first loaded with January-July.
+
+    Opening time, opening day and region of keys already stored keep their first value.
+    """
+    lines = _t(spark, base, "pos_lines")
+    store = delivery.delivery_timeline(lines, dt.date(2025, 1, 1), dt.date(2025, 7, 31))
+    store = store.withColumn("updated_at", _lit_ts(dt.datetime(2025, 8, 1)))
+    return delivery.delivery_timeline(lines, dt.date(2025, 7, 1), dt.date(2025, 12, 31), store=store, run_ts=RUN_TS)
+
+
+def upsert_column_group(spark: SparkSession, base: str) -> DataFrame:
+    """Only the courier columns of the 2025 report merged into the stored margin table.
+
+    New keys get 0 totals and NULL pickup columns; stored totals and pickup columns stay.
+    """
+    return merge.merge_by_key(
+        _t(spark, base, "margin_store"),
+        sales.margin_report(_t(spark, base, "pos_lines")).select(
+            "department", "oper_day", "revenue_courier", "discount_courier", "product_cost_courier"
+        ).where("revenue_courier IS NOT NULL"),
+        ["department", "oper_day"],
+        insert_defaults={"revenue": 0, "discount": 0, "product_cost": 0},
+        stamp_column="updated_at",
+        run_ts=RUN_TS,
+    )
+
+
+def upsert_routed_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Stock rows merged by document key or by day key (the stock load's merge)."""
+    return stock_transactions(spark, base)
+
+
+def dedupe_last_wins(spark: SparkSession, base: str) -> DataFrame:
+    """CRM report rows reduced to one per store key, the row sorting last winning."""
+    return crm_orders(spark, base)
+
+
+def audit_timestamps(spark: SparkSession, base: str) -> DataFrame:
+    """The 2025 discount-type report stamped with the load time."""
+    return merge.stamp(sales.discount_types_daily(_t(spark, base, "pos_lines")), ["updated_at"], RUN_TS)
+
+
+def rebuild_table(spark: SparkSession, base: str) -> DataFrame:
+    """The discrepancy table rebuilt in full, stamped with created_at and updated_at."""
+    from pyspark.sql import functions as F
+
+    rows = anchor_discrepancies(spark, base)
+    return rows.withColumn("created_at", _lit_ts(RUN_TS)).withColumn("updated_at", F.col("created_at"))
+
+
+def refresh_date_range(spark: SparkSession, base: str) -> DataFrame:
+    """Stored batch balances with one month of snapshot days recomputed."""
+    return batch_lifecycle_range_refresh(spark, base)
+
+
+def adapt_target_column(spark: SparkSession, base: str) -> DataFrame:
+    """The 2025 stock rollup with its quantity renamed to the stored table's quantity column."""
+    return stock.conform(stock.rollup(_t(spark, base, "stock_moves")), _t(spark, base, "stock_tx_store"))
+
+
+def filter_date_range(spark: SparkSession, base: str) -> DataFrame:
+    """Sales lines of a closed period, 2025-03-01 to 2025-03-31 both included."""
+    return predicates.in_period(_t(spark, base, "pos_lines"), "open_date", dt.date(2025, 3, 1), dt.date(2025, 3, 31), True, True)
+
+
+def filter_lookback_period(spark: SparkSession, base: str) -> DataFrame:
+    """Stock postings of the seven days before the run date (no explicit dates given)."""
+    return predicates.lookback(_t(spark, base, "stock_moves"), "filter_day", AS_OF, 7)
+
+
+def filter_include_values(spark: SparkSession, base: str) -> DataFrame:
+    """Sales lines of the listed restaurants."""
+    return predicates.include(_t(spark, base, "pos_lines"), "department", ["Фуд-холл Северный"])
+
+
+def filter_exclude_values(spark: SparkSession, base: str) -> DataFrame:
+    """Sales lines whose courier is neither NULL nor the pickup label."""
+    return predicates.exclude(_t(spark, base, "pos_lines"), "delivery_courier", [None, "Самовывоз"])
+
+
+def filter_valid_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Sales lines that are neither reversed nor deleted."""
+    return predicates.valid_sales(_t(spark, base, "pos_lines"))
+
+
+def filter_required_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Sales lines with a non-empty restaurant and a business day."""
+    return predicates.require(_t(spark, base, "pos_lines"), ["department", "open_date"])
+
+
+def split_by_document(spark: SparkSession, base: str) -> DataFrame:
+    """Stock postings with empty documents as NULL and a flag for having one."""
+    from pyspark.sql import functions as F
+
+    with_doc, without = predicates.split_on_presence(_t(spark, base, "stock_moves"), "document")
+    return with_doc.withColumn("has_document", F.lit(True)).unionByName(without.withColumn("has_document", F.lit(False)))
+
+
+def filter_nonzero(spark: SparkSession, base: str) -> DataFrame:
+    """Plan-against-count rows where plan or fact is not zero."""
+    return anchor_discrepancies(spark, base)
+
+
+def project_rename(spark: SparkSession, base: str) -> DataFrame:
+    """Sales lines projected to the delivery report's seventeen columns."""
+    return _t(spark, base, "pos_lines").select(*DELIVERY_FIELDS)
+
+
+def project_variance(spark: SparkSession, base: str) -> DataFrame:
+    """Plan and fact side by side with missing sides as 0 and their difference."""
+    return anchor_discrepancies(spark, base)
+
+
+def join_scope_semi(spark: SparkSession, base: str) -> DataFrame:
+    """Stored balances of every counted (restaurant, day, product), all their batches."""
+    return reconcile.in_scope(_t(spark, base, "lot_balances"), _t(spark, base, "stock_counts"))
+
+
+def join_plan_fact_full(spark: SparkSession, base: str) -> DataFrame:
+    """Balances of counted products and counts aligned by a full outer join on the batch."""
+    from pyspark.sql import functions as F
+
+    plan = reconcile.in_scope(_t(spark, base, "lot_balances"), _t(spark, base, "stock_counts")).select(
+        "department", "product_num", F.col("snapshot_day").alias("anchor_day"), "production_day", "qty_closing"
+    )
+    fact = _t(spark, base, "stock_counts").select("department", "product_num", "anchor_day", "production_day", "count_id", "qty_fact")
+    return reconcile.align(plan, fact)
+
+
+def join_canonical_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Stock counts with the product list's name, matched on the canonical code."""
+    from pyspark.sql import functions as F
+
+    counts = _t(spark, base, "stock_counts").select("count_id", "department", "product_num", "product_name")
+    named = reconcile.lookup_name(counts, _t(spark, base, "prep_items"))
+    return named.select("count_id", "department", "product_num", F.coalesce("product_name", "__list_name").alias("product_name"))
+
+
+def agg_grouped_report(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue, discount and cost of valid 2025 lines per restaurant and order type."""
+    counted = sales.counted_lines(_t(spark, base, "pos_lines"), sales.YEAR_START, sales.YEAR_END)
+    return reports.line_report(
+        counted, ["department", "order_type"],
+        {"revenue": "dish_sum_int", "discount": "discount_sum", "product_cost": "product_cost"},
+    )
+
+
+def agg_distinct_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct orders and revenue of valid 2025 lines per restaurant and day."""
+    counted = sales.counted_lines(_t(spark, base, "pos_lines"), sales.YEAR_START, sales.YEAR_END)
+    return reports.line_report(
+        counted.withColumnRenamed("open_date", "oper_day"), ["department", "oper_day"],
+        {"revenue": "dish_sum_int"}, order_key="order_id", orders_as="orders_count",
+    )
+
+
+def agg_distinct_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct courier delivery records of 2025 (a report with no measures)."""
+    return reports.distinct_dimensions(delivery.delivery_records(_t(spark, base, "pos_lines")), list(DELIVERY_FIELDS))
+
+
+def agg_row_count(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of each input of the discrepancy rebuild; no counts means no rebuild."""
+    from pyspark.sql import functions as F
+
+    parts = [_t(spark, base, n).select(F.lit(n).alias("table_name")) for n in ("lot_balances", "stock_counts", "prep_items")]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _lit_ts(value):
+    from pyspark.sql import functions as F
+
+    return F.lit(value).cast("timestamp_ntz")
