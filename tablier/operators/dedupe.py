@@ -55,10 +55,9 @@ def resolve_duplicates(df: DataFrame, keys: Sequence[str], order_by: Sequence, m
     if mode != "error":
         raise ValueError(f"unknown mode {mode!r}")
     counted = df.withColumn("__n", F.count(F.lit(1)).over(_key_window(keys)))
-    checked = counted.withColumn(
-        "__n", F.when(F.col("__n") > 1, F.raise_error(F.lit("a key repeats within one load"))).otherwise(F.col("__n"))
-    )
-    return checked.drop("__n")
+    # The check sits in a filter, so the optimizer cannot prune it away.
+    guard = F.when(F.col("__n") > 1, F.raise_error(F.lit("a key repeats within one load"))).otherwise(F.lit(True))
+    return counted.where(guard).drop("__n")
 
 
 def _key_window(keys):

@@ -202,3 +202,25 @@ def test_load_into_overwrites_with_null_and_stamps(spark):
     report = spark.createDataFrame([("A", d[0], None), ("B", d[0], 2)], "department string, oper_day date, orders_count int")
     out = {r.department: (r.orders_count, r.updated_at) for r in load_into(store, report, ["department", "oper_day"], RUN).collect()}
     assert out == {"A": (None, RUN), "B": (2, RUN)}
+
+
+def test_duplicate_keys_fail_in_strict_mode(spark):
+    from tablier.operators.dedupe import resolve_duplicates
+
+    # Two rows for one key, as two loads of one label would give.
+    df = spark.createDataFrame([("A", 1, 70), ("A", 1, 30), ("B", 1, 5)], "department string, day int, revenue int")
+    last = {(r.department, r.revenue) for r in resolve_duplicates(df, ["department", "day"], ["revenue"], "last").collect()}
+    assert last == {("A", 70), ("B", 5)}
+    with pytest.raises(Exception):
+        resolve_duplicates(df, ["department", "day"], ["revenue"], "error").collect()
+    assert resolve_duplicates(df.where("department = 'B'"), ["department", "day"], ["revenue"], "error").count() == 1
+
+
+def test_lookback_uses_explicit_dates_only_when_both_are_given():
+    from tablier.functions.predicates import resolve_lookback
+
+    as_of = dt.date(2026, 1, 1)
+    assert resolve_lookback(as_of, 7) == (dt.date(2025, 12, 25), dt.date(2026, 1, 1))
+    assert resolve_lookback(as_of, 7, start=dt.date(2025, 3, 1)) == (dt.date(2025, 12, 25), dt.date(2026, 1, 1))
+    assert resolve_lookback(as_of, 7, dt.date(2025, 3, 1), dt.date(2025, 3, 5)) == (dt.date(2025, 3, 1), dt.date(2025, 3, 5))
+    assert resolve_lookback(as_of, 1, include_today=True) == (dt.date(2025, 12, 31), dt.date(2026, 1, 2))
