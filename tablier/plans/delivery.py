@@ -89,6 +89,7 @@ def run_chunked_backfill(
     chunk_days: int = 7,
     departments=None,
     max_chunks: int | None = None,
+    parallel_commits: int = 4,
 ) -> list[int]:
     """Load ``[start, end]`` chunk by chunk into ``table_dir``; each chunk commits alone.
 
@@ -99,7 +100,8 @@ def run_chunked_backfill(
     when that job succeeds, so a stop never leaves half a chunk in the table.
     A rerun skips committed chunks and writes the others afresh; nothing
     already written is deleted or overwritten. ``max_chunks`` bounds how many
-    chunks this run commits. Returns the chunks committed by this run.
+    chunks this run commits; ``parallel_commits`` how many chunk jobs run at
+    once. Returns the chunks committed by this run.
     """
     base = table_dir.rstrip("/")
     done = set(committed_chunks(spark, base))
@@ -115,8 +117,7 @@ def run_chunked_backfill(
     run = uuid.uuid4().hex[:12]
     staging = f"{base}/_staging/run={run}"
     staged.write.mode("errorifexists").partitionBy("chunk_no").parquet(staging)
-    loaded = []
-    for k, _, _ in todo:
+    def commit(k: int) -> int:
         try:
             chunk = spark.read.parquet(f"{staging}/chunk_no={k}")
         except Exception as exc:  # a chunk without records stages no folder
@@ -124,8 +125,14 @@ def run_chunked_backfill(
                 raise
             chunk = spark.createDataFrame([], staged.drop("chunk_no").schema)
         chunk.select(*DELIVERY_COLUMNS).write.mode("errorifexists").parquet(f"{base}/chunk_no={k}/run={run}")
-        loaded.append(k)
-    return loaded
+        return k
+
+    # Chunks are independent folders and the table resolves them by chunk
+    # number, so a few commit side by side; each is still its own job.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_commits)) as pool:
+        return list(pool.map(commit, [k for k, _, _ in todo]))
 
 
 def _fs(spark: SparkSession, path: str):
