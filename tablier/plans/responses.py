@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablier.functions.cleaning import (
-    business_day, discount_label, hour_label, integer_text, measure_amount, round4, strip_ws, timestamp_text,
+    business_day, discount_label, hour_label, integer_text, measure_amount, round4, timestamp_text,
 )
 from tablier.operators.dedupe import last_per_key
 from tablier.operators.merge import merge_by_key
-from tablier.operators.reports import document_rollup
 from tablier.plans.stock import merge_stock
 from tablier.schemas import (
     CRM_COLUMNS, CRM_KEY, DELIVERY_COLUMNS, DELIVERY_FIRST_ONLY, DELIVERY_KEY, MARGIN_COURIER, MARGIN_KEY,

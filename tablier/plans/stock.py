@@ -20,7 +20,7 @@ from tablier.operators.merge import merge_by_key
 from tablier.operators.reconcile import discrepancies
 from tablier.operators.reports import document_rollup
 from tablier.operators.topk import period_sample
-from tablier.schemas import MONEY, QTY, STOCK_COLUMNS, STOCK_QUANTITY_CANDIDATES
+from tablier.schemas import MONEY, QTY, STOCK_QUANTITY_CANDIDATES
 
 YEAR_START = dt.date(2025, 1, 1)
 YEAR_END = dt.date(2026, 1, 1)

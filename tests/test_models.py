@@ -2,9 +2,7 @@
 
 import datetime as dt
 import os
-from collections import defaultdict
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tablier import jobs
