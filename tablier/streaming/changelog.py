@@ -29,3 +29,14 @@ def current(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFra
     """The latest version of every key in the log."""
     log = spark.read.parquet(table_dir)
     return last_per_key(log, list(keys), ["__batch"]).drop("__batch")
+
+
+def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], out_dir: str) -> str:
+    """Fold the log into one stored version under ``out_dir`` (the current rows).
+
+    The log itself is left as it is; readers can switch to the compacted
+    version, and a later compaction starts from the whole log again.
+    """
+    from tablier.sinks.tables import write_version
+
+    return write_version(current(spark, table_dir, keys), out_dir)

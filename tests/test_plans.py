@@ -49,3 +49,10 @@ def test_response_parsing_is_the_only_python(spark, sf0001):
     text = plan(jobs.responses_to_load_hourly(spark, sf0001))
     assert "MapInPandas" in text
     assert "BatchEvalPython" not in text
+
+
+def test_table_scan_pushes_projection_and_predicate(spark, sf0001):
+    text = plan(jobs.warehouse_table_scan(spark, sf0001))
+    assert "GreaterThanOrEqual(oper_day,2025-12-01)" in text
+    read = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
+    assert "product_name" not in read and "turnover" in read

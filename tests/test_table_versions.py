@@ -15,3 +15,18 @@ def test_versions_merge_and_rebuild(spark, tmp_path):
     assert tables.latest_version(spark, str(tmp_path / "diff")) is None
     assert tables.rebuild(spark, str(tmp_path / "diff"), lambda: src, requires=[base]) is not None
     assert tables.read_latest(spark, str(tmp_path / "diff")).count() == 2
+
+
+def test_change_log_resolves_latest_and_compacts(spark, tmp_path):
+    from tablier.sinks.tables import read_latest
+    from tablier.streaming.changelog import append_batch, compact, current
+
+    log = str(tmp_path / "log")
+    write = append_batch(log)
+    write(spark.createDataFrame([("A", 1), ("B", 2)], "k string, v int"), 0)
+    write(spark.createDataFrame([("A", 5)], "k string, v int"), 1)
+    write(spark.createDataFrame([("A", 5)], "k string, v int"), 1)  # a replayed batch
+    assert sorted(map(tuple, current(spark, log, ["k"]).collect())) == [("A", 5), ("B", 2)]
+    out = str(tmp_path / "table")
+    compact(spark, log, ["k"], out)
+    assert sorted(map(tuple, read_latest(spark, out).collect())) == [("A", 5), ("B", 2)]
