@@ -536,3 +536,8 @@ def _lit_ts(value):
     from pyspark.sql import functions as F
 
     return F.lit(value).cast("timestamp_ntz")
+
+
+def margin_store_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Stored margin rows of 2025 that a reload of the sales lines would change."""
+    return sales.margin_store_drift(_t(spark, base, "pos_lines"), _t(spark, base, "margin_store"))

@@ -281,3 +281,34 @@ def load_into(store: DataFrame, report: DataFrame, keys: Sequence[str], run_ts=N
     take every report column, even NULL; other stored rows stay as they are.
     """
     return merge_by_key(store, report, keys, stamp_column=stamp_column if stamp_column in store.columns else None, run_ts=run_ts)
+
+
+def margin_store_drift(lines: DataFrame, store: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Stored margin rows of a period that a reload of the sales lines would change.
+
+    ``status`` is ``missing`` (the report has a day the table lacks),
+    ``stale`` (a total differs, or a channel with lines differs from the
+    stored one) or ``orphan`` (a stored day without valid lines). A channel
+    without lines is not a difference: the load leaves it as stored.
+    """
+    report = margin_report(lines, start, end).alias("f")
+    stored = store.where(period_condition("oper_day", start, end)).alias("s")
+    j = report.join(stored, (F.col("f.department") == F.col("s.department")) & (F.col("f.oper_day") == F.col("s.oper_day")), "full_outer")
+    has_f, has_s = F.col("f.department").isNotNull(), F.col("s.department").isNotNull()
+
+    def differs(c):
+        return ~F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}"))
+
+    stale = differs("revenue") | differs("discount") | differs("product_cost")
+    for ch in ("courier", "pickup"):
+        present = F.col(f"f.revenue_{ch}").isNotNull()
+        stale = stale | (present & (differs(f"revenue_{ch}") | differs(f"discount_{ch}") | differs(f"product_cost_{ch}")))
+    status = F.when(~has_s, "missing").when(~has_f, "orphan").when(stale, "stale")
+    out = j.select(
+        F.coalesce("f.department", "s.department").alias("department"), F.coalesce("f.oper_day", "s.oper_day").alias("oper_day"),
+        F.col("s.revenue").alias("stored_revenue"), F.col("f.revenue").alias("fresh_revenue"),
+        F.col("s.revenue_courier").alias("stored_revenue_courier"), F.col("f.revenue_courier").alias("fresh_revenue_courier"),
+        F.col("s.revenue_pickup").alias("stored_revenue_pickup"), F.col("f.revenue_pickup").alias("fresh_revenue_pickup"),
+        status.alias("status"),
+    )
+    return out.where(F.col("status").isNotNull())
