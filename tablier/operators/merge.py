@@ -5,7 +5,8 @@ are. Keys match NULL-safely, so a rerun of the same load is idempotent.
 
 Two physical strategies produce the same rows:
 
-* ``broadcast`` when the source is proven small (its row count is checked):
+* ``broadcast`` when the source is proven small (rows and estimated bytes
+  are checked):
   the stored table is only scanned and probed against the broadcast source,
   so the large side is never shuffled. This is the daily incremental case.
 * ``shuffle`` otherwise: one null-safe full outer join.
@@ -19,9 +20,12 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest source, in rows, that a merge broadcasts to the stored table.
+# Largest source that a merge broadcasts to the stored table: a row limit and
+# a size limit, the size estimated from the schema's per-row width.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def _key_condition(left: str, right: str, keys: Sequence[str]) -> Column:
@@ -29,10 +33,38 @@ def _key_condition(left: str, right: str, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Persist ``df`` and mark it for broadcast only if it has at most ``max_rows`` rows."""
+def row_width(schema: T.DataType) -> int:
+    """Estimated bytes per row of a schema (text counted at 32 bytes)."""
+    if isinstance(schema, T.StructType):
+        return sum(row_width(f.dataType) for f in schema.fields)
+    if isinstance(schema, (T.StringType, T.BinaryType)):
+        return 32
+    if isinstance(schema, T.DecimalType):
+        return 8 if schema.precision <= 18 else 16
+    if isinstance(schema, (T.ArrayType, T.MapType)):
+        return 128
+    if isinstance(schema, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(schema, (T.ShortType,)):
+        return 2
+    if isinstance(schema, (T.IntegerType, T.DateType, T.FloatType)):
+        return 4
+    return 8
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> tuple[DataFrame, bool]:
+    """Persist ``df`` and mark it for broadcast only if it is proven small.
+
+    Small means at most ``max_rows`` rows and at most ``max_bytes`` by the
+    schema's estimated row width; the count stops at the limit, so a large
+    input is never counted in full.
+    """
+    width = max(1, row_width(df.schema))
+    limit = max(0, min(max_rows, max_bytes // width))
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    small = df.limit(max_rows + 1).count() <= max_rows
+    small = df.limit(limit + 1).count() <= limit
     return (F.broadcast(df) if small else df), small
 
 
