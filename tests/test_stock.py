@@ -14,3 +14,23 @@ STOCK_JOBS = [
 @pytest.mark.parametrize("name", STOCK_JOBS)
 def test_stock_job_matches_reference_sql(spark, sf001, name):
     compare(getattr(jobs, name)(spark, sf001), oracles.sql(name), sf001)
+
+
+def test_nightly_run_writes_each_stage(spark, sf0001, tmp_path):
+    import datetime as dt
+
+    from tablier.plans import stock
+
+    def t(name):
+        return spark.read.parquet(f"{sf0001}/{name}.parquet")
+
+    run = dt.datetime(2026, 1, 1)
+    out = stock.run_nightly(spark, t("stock_moves"), t("stock_tx_store"), t("stock_counts"), t("prep_items"), str(tmp_path), run_ts=run)
+    assert set(out) == {"stock_tx", "batch_daily_lifecycle", "batch_anchor_diff", "sample"}
+    written = sorted(p.name for p in next(tmp_path.iterdir()).iterdir())
+    assert written == ["batch_anchor_diff", "batch_daily_lifecycle", "stock_tx"]
+    assert out["stock_tx"].count() == jobs.stock_transactions(spark, sf0001).count()
+    sample = out["sample"].collect()
+    assert len(sample) <= 10 and [r["rank"] for r in sample] == list(range(1, len(sample) + 1))
+    stamps = {(r.created_at, r.updated_at) for r in out["batch_anchor_diff"].select("created_at", "updated_at").distinct().collect()}
+    assert stamps <= {(run, run)}
