@@ -130,8 +130,10 @@ def scan_fields(responses: DataFrame, kinds: Sequence[str] | None = None, fields
                         rec.append(i)
                         fld.append(k)
                         val.append(value_text(v))
+            if not rid:  # nothing usable in this batch: emit no frame at all
+                continue
             yield pd.DataFrame(
-                {"response_id": rid, "report_kind": kind, "fetched_at": pd.Series(fat, dtype="datetime64[us]") if fat else pd.Series([], dtype="datetime64[us]"),
+                {"response_id": rid, "report_kind": kind, "fetched_at": pd.Series(fat, dtype="datetime64[us]"),
                  "record_no": pd.Series(rec, dtype="int32"), "field": fld, "value": val}
             )
 
@@ -169,6 +171,8 @@ def scan_records(responses: DataFrame, kinds: Sequence[str] | None, fields: Sequ
                     rows["record_no"].append(i)
                     for f in fields:
                         cols[f].append(value_text(item.get(f)))
+            if not rows["response_id"]:  # nothing usable in this batch
+                continue
             out = pd.DataFrame(
                 {
                     "response_id": rows["response_id"], "report_kind": rows["report_kind"],
