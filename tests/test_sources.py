@@ -50,3 +50,11 @@ def test_grid_skips_header_and_short_rows(spark):
     sheet = spark.createDataFrame(rows, "row_id long, sheet_name string, row_no int, cells array<string>")
     got = {r.row_id: (r.day, r.place) for r in read_grid(sheet, {0: "day", 5: "place"}).collect()}
     assert got == {2: ("1.1.25", "A"), 4: ("", "")}
+
+
+def test_quarantine_sets_aside_failed_and_unreadable_responses(spark):
+    from tablier.plans.responses import quarantine
+
+    df = responses(spark, [(200, '{"data": []}'), (401, '{"error": "token expired"}'), (200, '{"data": [{'), (200, '{"x": 1}')])
+    got = {(r.response_id, r.reason) for r in quarantine(df).collect()}
+    assert got == {(1, "status"), (2, "unreadable")}
