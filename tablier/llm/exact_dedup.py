@@ -29,20 +29,20 @@ def normalised(text: Column) -> Column:
 def _name_blocks(blocks: DataFrame) -> DataFrame:
     """Replace ``block`` by ``name``. Blocks travel once; later only their hashes do.
 
-    All distinct blocks of one hash meet in one row (nearly always a single
-    block), so hashes that belong to several blocks are known and those
-    blocks are matched by their text.
+    A hash that belongs to several different blocks is found by having
+    several names. Such blocks are named anew and matched by their text.
     """
     # Names are given by position, so they are written once and read from there on.
-    kinds = blocks.groupBy("hash").agg(F.collect_set("block").alias("kinds"))
-    sorted_kinds = kinds.select("hash", F.size("kinds").alias("n"), F.explode("kinds").alias("block")).sortWithinPartitions("block")
-    named = sorted_kinds.select("hash", F.monotonically_increasing_id().alias("name"), F.when(F.col("n") > 1, F.col("block")).alias("shared"))
-    names = stored(named, "block-names")
-    clear = names.where("shared IS NULL").drop("shared")
-    if names.where("shared IS NOT NULL").isEmpty():
-        return blocks.drop("block").join(clear, "hash").drop("hash")
-    shared = names.where("shared IS NOT NULL").withColumnRenamed("shared", "block")
-    return blocks.drop("block").join(clear, "hash").drop("hash").unionByName(blocks.join(shared, ["hash", "block"]).drop("hash", "block"))
+    position = F.monotonically_increasing_id()
+    kinds = blocks.select("hash", "block").distinct().sortWithinPartitions("block")
+    names = stored(kinds.select("hash", position.alias("name")), "block-names")
+    shared = names.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    if shared.isEmpty():
+        return blocks.drop("block").join(names, "hash").drop("hash")
+    again = blocks.join(shared, "hash", "left_semi")
+    anew = stored(again.select("hash", "block").distinct().sortWithinPartitions("block").withColumn("name", -1 - position), "shared-block-names")
+    clear = blocks.drop("block").join(names.join(shared, "hash", "left_anti"), "hash").drop("hash")
+    return clear.unionByName(again.join(anew, ["hash", "block"]).drop("hash", "block"))
 
 
 def _name_pairs(names: DataFrame) -> DataFrame:

@@ -12,13 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablier.llm import encoding, exact_dedup, language, mixing, quality, token_counts, token_files, urls
+from tablier.llm import encoding, exact_dedup, language, mixing, near_join, quality, token_counts, token_files, toxicity, urls
 from tablier.session import scratch_dir
 from tablier.sources.tables import read_table, table_path
 
 # Tokens that fit a training context.
 CONTEXT_TOKENS = 1024
 
+# Score from which a document counts as toxic.
+TOXIC_FROM = 0.3
+
 # The id written after every document in token files.
 END_ID = 2
 
@@ -49,6 +52,11 @@ def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return exact_dedup.exact_groups(_t(spark, base, "documents"))
 
 
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its group of near-duplicates: three-word shingles, nine tenths in common."""
+    return near_join.near_groups(_t(spark, base, "documents"), words=3, percent=90)
+
+
 def quality_rules(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its measures, whether the base rules reject it and whether the standard policy keeps it."""
     rows = quality.ledger(_t(spark, base, "documents"))
@@ -77,6 +85,22 @@ def page_url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
 
 
+def toxic_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """A toxicity model fitted on labelled documents that are not held out."""
+    known = labels.select("doc_id", "toxic").where("toxic IS NOT NULL").where(~held_out())
+    # A bounded draw of labels, small enough to go to every task beside the texts.
+    counts = known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"))
+    drawn = known.join(counts, "toxic").where(F.pmod(F.xxhash64("doc_id"), F.col("n")) < 2 * toxicity.SAMPLE_DOCS)
+    return toxicity.fit(docs.select("doc_id", "text").join(F.broadcast(drawn.select("doc_id", "toxic")), "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labelled documents."""
+    docs = _t(spark, base, "documents")
+    scores = toxicity.score(docs, toxic_model(docs, _t(spark, base, "labels")))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Every document's language, learned from three quarters of the documents."""
     docs = _t(spark, base, "documents")
