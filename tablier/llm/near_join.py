@@ -110,10 +110,11 @@ def _divided(signed: DataFrame, groups: DataFrame | None, order: int) -> DataFra
     With ``groups``, only texts of one group can stay together. Texts left
     alone are dropped.
     """
-    rows = signed.select("id", F.lit(0).alias("part"), f"first_{order}") if groups is None else groups.join(signed.select("id", f"first_{order}"), "id")
-    postings = rows.select("id", "part", F.explode(f"first_{order}").alias("shingle"))
-    heads = postings.groupBy("part", "shingle").agg(F.min("id").alias("head"), F.max("id").alias("other")).where("head <> other").drop("other")
-    links = postings.join(heads, ["part", "shingle"]).where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
+    rows = signed.select("id", f"first_{order}") if groups is None else groups.join(signed.select("id", f"first_{order}"), "id")
+    keys = ["shingle"] if groups is None else ["part", "shingle"]
+    postings = rows.select("id", *keys[:-1], F.explode(f"first_{order}").alias("shingle"))
+    heads = postings.groupBy(*keys).agg(F.min("id").alias("head"), F.max("id").alias("other")).where("head <> other").drop("other")
+    links = postings.join(heads, keys).where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
     return stored(components(links).withColumnsRenamed({"node": "id", "component": "part"}), "candidate-groups")
 
 
@@ -151,8 +152,9 @@ def _similar(texts: DataFrame, members: DataFrame, words: int, percent: int, kin
     A group of many texts is divided into blocks, and each two blocks are
     compared in a task of their own.
     """
-    sizes = members.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
-    placed = members.join(sizes, "part").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    sizes = members.groupBy("part").agg(F.count(F.lit(1)).alias("texts"))
+    sizes = sizes.withColumn("blocks", F.ceil(F.col("texts") / BLOCK_TEXTS))
+    placed = members.join(sizes.where("texts > 1"), "part").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).drop("texts")
 
     def to_sets(batches):
         for batch in slices(batches):
@@ -185,13 +187,13 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     firsts = ", ".join(f"first_{k} array<bigint>" for k in range(len(ORDERS)))
     signed = stored(texts.mapInArrow(lambda b: _sign(b, words, percent, common), f"id {kind}, n_shingles bigint, set_id binary, {firsts}"), "signed-texts")
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
-    # Equal sets are one text from here on, so groups of copies cost nothing.
+    # Of equal sets only the first is compared with others.
     heads = stored(linkable.groupBy("set_id").agg(F.min("id").alias("head"), F.max("id").alias("last")), "equal-sets")
     copies = linkable.join(heads.where("head <> last"), "set_id").where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b"))
-    single = linkable.join(heads.select(F.col("head").alias("id"), "set_id"), ["id", "set_id"], "left_semi")
     groups = None
     for order in range(len(ORDERS)):
-        groups = _divided(single, groups, order)
+        groups = _divided(linkable, groups, order)
+    groups = groups.join(heads.select(F.col("head").alias("id")), "id", "left_semi")
     links = _similar(texts, groups, words, percent, kind).unionByName(copies)
     found = components(links).withColumnRenamed("node", "id")
     rows = signed.select("id", "n_shingles").join(found, "id", "left")
