@@ -1,16 +1,20 @@
 """Joining near-duplicate texts by the Jaccard similarity of their word shingles.
 
 If two sets are similar enough, then under any order of all shingles the
-first few of one hold a shingle that is among the first few of the other. So
-texts are grouped by the first shingles they share under one order, then each
-group is divided by those shared under another, and so on: only texts that
-stay together under every order are compared. Grouping works on links from
-each shingle to one text, never on pairs of texts, and loses no similar pair.
+first few of one hold a shingle that is among the first few of the other. More
+than that: if the order is cut into a few more stretches than the sets can
+differ on, both agree entirely on one of them. Such marks tell texts apart
+better than single shingles do. They are what texts are grouped by, first under one order, then each group again
+under the next: only texts that stay together under every order are compared.
+Grouping works on links from each mark to one text, never on pairs of texts,
+and loses no similar pair.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,17 +29,16 @@ from tablier.llm.storage import stored
 from tablier.llm.words import slices, words_of
 
 # One number per order; each mixes the shingles' hashes in its own way.
-ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+SUMMED = 0x165667B19E3779F9
 
-# Shingles in at least this share of all texts come last in every order. There
-# are at most the average number of shingles of a text, divided by it.
-COMMON_SHARE = 0.001
-COMMON_TEXTS = 20
+# Set sizes in steps of half; sets of one step or of two neighbouring ones are cut alike.
+STEPS = [1]
+while STEPS[-1] < 1 << 40:
+    STEPS.append(max(STEPS[-1] + 1, STEPS[-1] * 3 // 2))
 
 # Texts compared with each other in one task.
-BLOCK_TEXTS = 250
-
-_LAST = np.uint64(1 << 63)
+BLOCK_TEXTS = 1000
 
 
 def _mixed(values: np.ndarray, factor: int) -> np.ndarray:
@@ -69,50 +72,56 @@ def _sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
-def _count_common(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *_sets(batch.column("text"), words)]), return_counts=True)
-        often = counts > max(1, COMMON_SHARE / 2 * batch.num_rows)
-        yield pa.record_batch({"shingle": hashes[often].view(np.int64), "n": counts[often]})
-
-
-def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
-    """Shingles that stand in many texts, sorted. They only shape the orders, never the result."""
-    counted = texts.select("text").mapInArrow(lambda b: _count_common(b, words), "shingle bigint, n bigint")
-    least = max(COMMON_TEXTS, int(texts.count() * COMMON_SHARE))
-    often = counted.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("shingle").toPandas()
-    return np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64))
-
+def _marks(shingles: np.ndarray, factor: int, percent: int) -> np.ndarray:
+    """What a set is grouped by under one order: a sum of the shingles on each stretch.
 
-def _sign(batches: Iterable[pa.RecordBatch], words: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    Similar sets of about this size differ on at most so many stretches; there
+    are a few more, so they also agree on one that isn't empty. Sets with
+    more empty stretches than that are marked by their first shingles too.
+    """
+    n = len(shingles)
+    if not n:
+        return shingles
+    place = np.sort(_mixed(shingles, factor))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mixed(place, SUMMED))))
+    step, first = bisect_right(STEPS, n), False
+    marks = []
+    for frame in (step, step + 1) if 100 * n >= percent * STEPS[step] else (step,):
+        differ = (100 - percent) * 2 * (STEPS[frame] - 1) // (100 + percent)
+        spare = min(differ, 2) + differ // 16
+        stretches = differ + 1 + spare
+        of = ((place >> np.uint64(32)) * np.uint64(stretches)) >> np.uint64(32)
+        ends = np.searchsorted(of, np.arange(stretches + 1, dtype=np.uint64))
+        filled = ends[1:] > ends[:-1]
+        name = np.arange(stretches, dtype=np.uint64) + np.uint64(frame << 40)
+        marks.append(_mixed(sums[ends[1:]] - sums[ends[:-1]] + _mixed(name, factor), factor)[filled])
+        first |= stretches - filled.sum() > spare
+    if first:
+        marks.append(place[: n - (percent * n + 99) // 100 + 1])
+    return np.concatenate(marks)
+
+
+def _sign(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = _sets(batch.column("text"), words)
-        firsts: list[list[np.ndarray]] = [[] for _ in ORDERS]
-        for shingles in sets:
-            n = len(shingles)
-            needed = n - (percent * n + 99) // 100 + 1 if n else 0
-            at = np.searchsorted(common, shingles)
-            known = common[np.minimum(at, len(common) - 1)] == shingles if len(common) else np.zeros(n, bool)
-            for order, factor in enumerate(ORDERS):
-                place = _mixed(shingles, factor) >> np.uint64(1) | np.where(known, _LAST, np.uint64(0))
-                firsts[order].append(np.partition(place, needed - 1)[:needed].view(np.int64) if needed < n else place.view(np.int64))
+        marks = [[_marks(shingles, factor, percent).view(np.int64) for shingles in sets] for factor in ORDERS]
         columns = {"id": batch.column("id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64())}
         columns["set_id"] = pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary())
-        for order, lists in enumerate(firsts):
+        for order, lists in enumerate(marks):
             ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-            columns[f"first_{order}"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *lists])))
+            columns[f"marks_{order}"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *lists])))
         yield pa.record_batch(columns)
 
 
 def _divided(signed: DataFrame, groups: DataFrame | None, order: int) -> DataFrame:
-    """Groups of texts that share first shingles under one more order: ``id, part``.
+    """Groups of texts that share marks under one more order: ``id, part``.
 
     With ``groups``, only texts of one group can stay together. Texts left
     alone are dropped.
     """
-    rows = signed.select("id", f"first_{order}") if groups is None else groups.join(signed.select("id", f"first_{order}"), "id")
-    keys = ["shingle"] if groups is None else ["part", "shingle"]
-    postings = rows.select("id", *keys[:-1], F.explode(f"first_{order}").alias("shingle"))
+    rows = signed.select("id", f"marks_{order}") if groups is None else groups.join(signed.select("id", f"marks_{order}"), "id")
+    keys = ["mark"] if groups is None else ["part", "mark"]
+    postings = rows.select("id", *keys[:-1], F.explode(f"marks_{order}").alias("mark"))
     heads = postings.groupBy(*keys).agg(F.min("id").alias("head"), F.max("id").alias("other")).where("head <> other").drop("other")
     links = postings.join(heads, keys).where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
     return stored(components(links).withColumnsRenamed({"node": "id", "component": "part"}), "candidate-groups")
@@ -162,7 +171,7 @@ def _similar(texts: DataFrame, members: DataFrame, words: int, percent: int, kin
             yield pa.RecordBatch.from_arrays([*batch.drop_columns(["text"]).columns, pa.array(sets, pa.list_(pa.int64()))], names=["id", "part", "blocks", "block", "shingles"])
 
     chosen = texts.join(placed, "id").select("id", "part", "blocks", "block", "text")
-    sets = chosen.mapInArrow(to_sets, f"id {kind}, part {kind}, blocks bigint, block bigint, shingles array<bigint>")
+    sets = chosen.mapInArrow(to_sets, f"id {kind}, part bigint, blocks bigint, block bigint, shingles array<bigint>")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = sets.withColumn("other", other).select("id", "part", "shingles", "blocks", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
     # Small groups share tasks, about a thousand to each call.
@@ -183,9 +192,8 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    common = common_shingles(texts, words)
-    firsts = ", ".join(f"first_{k} array<bigint>" for k in range(len(ORDERS)))
-    signed = stored(texts.mapInArrow(lambda b: _sign(b, words, percent, common), f"id {kind}, n_shingles bigint, set_id binary, {firsts}"), "signed-texts")
+    marks = ", ".join(f"marks_{k} array<bigint>" for k in range(len(ORDERS)))
+    signed = stored(texts.mapInArrow(lambda b: _sign(b, words, percent), f"id {kind}, n_shingles bigint, set_id binary, {marks}"), "signed-texts")
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
     # Of equal sets only the first is compared with others.
     heads = stored(linkable.groupBy("set_id").agg(F.min("id").alias("head"), F.max("id").alias("last")), "equal-sets")
@@ -193,7 +201,10 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     groups = None
     for order in range(len(ORDERS)):
         groups = _divided(linkable, groups, order)
-    groups = groups.join(heads.select(F.col("head").alias("id")), "id", "left_semi")
+    # Similar sets are similar in size, so each set meets only those of its own step of size or the next.
+    step = F.floor(F.log("n_shingles") / (1.0001 * math.log(100 / percent))) if percent < 100 else F.col("n_shingles")
+    sized = linkable.join(heads.select("set_id", F.col("head").alias("id")), ["id", "set_id"], "left_semi").select("id", F.explode(F.array(step, step + 1)).alias("step")).distinct()
+    groups = groups.join(sized, "id").select("id", F.xxhash64("part", "step").alias("part"))
     links = _similar(texts, groups, words, percent, kind).unionByName(copies)
     found = components(links).withColumnRenamed("node", "id")
     rows = signed.select("id", "n_shingles").join(found, "id", "left")
