@@ -62,9 +62,14 @@ def decimal_text(c) -> Column:
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,10)"))
 
 
-def round4(c) -> Column:
-    """Round half up to four decimals as ``decimal(18,4)``."""
-    return F.round(_col(c), 4).try_cast(MONEY)
+def money_text(c) -> Column:
+    """Amount of plain number text, rounded half up to four decimals in one step.
+
+    NULL for other text; an amount too large for ``decimal(18,4)`` fails the job.
+    """
+    s = _col(c)
+    too_large = F.raise_error(F.concat(F.lit("amount too large: "), s)).cast(MONEY)
+    return F.when(s.rlike(NUMBER_PATTERN), F.coalesce(s.try_cast(MONEY), too_large))
 
 
 def local_number(c) -> Column:
@@ -74,7 +79,7 @@ def local_number(c) -> Column:
     be a plain number. Blank or invalid text gives 0. Rounded to 4 decimals.
     """
     s = F.translate(F.translate(strip_ws(c), ",", "."), " \u00a0", "")
-    return F.coalesce(round4(decimal_text(s)), F.lit(0).cast(MONEY))
+    return F.coalesce(money_text(s), F.lit(0).cast(MONEY))
 
 
 def hour_label(c) -> Column:
@@ -112,23 +117,27 @@ def minutes_between(later, earlier) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(60_000_000.0)
 
 
+def whole_part(c) -> Column:
+    """Text of a plain number's whole part: what follows the point is dropped, not rounded."""
+    s, num = _col(c), decimal_text(c)
+    digits = F.regexp_extract(s, r"^([+-]?[0-9]+)", 1)
+    by_value = F.when(num >= 0, F.floor(num)).otherwise(F.ceil(num)).cast("string")
+    return F.when(s.rlike("[eE]"), by_value).when(s.rlike(NUMBER_PATTERN), F.when(digits == "", "0").otherwise(digits))
+
+
 def measure_amount(c, *, count: bool = False, blank=0, strict: bool = True) -> Column:
     """Read a report measure: NULL or empty gives ``blank``; numbers round to 4 places.
 
     A count is truncated toward zero first (``3.9`` gives 3). With ``strict``,
-    any other text fails the job; otherwise it gives NULL.
+    any other text, white space included, fails the job; otherwise it gives NULL.
     """
     raw = _col(c)
     s = strip_ws(raw)
-    is_blank = raw.isNull() | (s == "")
-    num = decimal_text(s)
-    if count:
-        num = F.when(num >= 0, F.floor(num)).otherwise(F.ceil(num))
-    value = round4(num)
+    value = money_text(whole_part(s) if count else s)
     if strict:
-        value = F.when(num.isNull(), F.raise_error(F.concat(F.lit("not a number: "), raw))).otherwise(value)
+        value = F.when(value.isNull(), F.raise_error(F.concat(F.lit("not a number: "), raw))).otherwise(value)
     default = F.lit(blank).cast(MONEY) if blank is not None else F.lit(None).cast(MONEY)
-    return F.when(is_blank, default).otherwise(value)
+    return F.when(raw.isNull() | (raw == ""), default).otherwise(value)
 
 
 def timestamp_text(c) -> Column:

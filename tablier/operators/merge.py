@@ -3,13 +3,8 @@
 A merge never deletes: stored rows whose key the source lacks stay as they
 are. Keys match NULL-safely, so a rerun of the same load is idempotent.
 
-Two physical strategies produce the same rows:
-
-* ``broadcast`` when the source is proven small (rows and estimated bytes
-  are checked):
-  the stored table is only scanned and probed against the broadcast source,
-  so the large side is never shuffled. This is the daily incremental case.
-* ``shuffle`` otherwise: one null-safe full outer join.
+A merge is one NULL-safe full outer join on the key, planned from current
+data each time: nothing is cached, so a later run sees rows that arrived since.
 """
 
 from __future__ import annotations
@@ -17,15 +12,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Largest source that a merge broadcasts to the stored table: a row limit and
-# a size limit, the size estimated from the schema's per-row width.
-BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def _key_condition(left: str, right: str, keys: Sequence[str]) -> Column:
@@ -33,41 +21,6 @@ def _key_condition(left: str, right: str, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
 
-def row_width(schema: T.DataType) -> int:
-    """Estimated bytes per row of a schema (text counted at 32 bytes)."""
-    if isinstance(schema, T.StructType):
-        return sum(row_width(f.dataType) for f in schema.fields)
-    if isinstance(schema, (T.StringType, T.BinaryType)):
-        return 32
-    if isinstance(schema, T.DecimalType):
-        return 8 if schema.precision <= 18 else 16
-    if isinstance(schema, (T.ArrayType, T.MapType)):
-        return 128
-    if isinstance(schema, (T.BooleanType, T.ByteType)):
-        return 1
-    if isinstance(schema, (T.ShortType,)):
-        return 2
-    if isinstance(schema, (T.IntegerType, T.DateType, T.FloatType)):
-        return 4
-    return 8
-
-
-def bounded_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
-) -> tuple[DataFrame, bool]:
-    """Persist ``df`` and mark it for broadcast only if it is proven small.
-
-    Small means at most ``max_rows`` rows and at most ``max_bytes`` by the
-    schema's estimated row width; the count stops at the limit, so a large
-    input is never counted in full.
-    """
-    width = max(1, row_width(df.schema))
-    limit = max(0, min(max_rows, max_bytes // width))
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    small = df.limit(limit + 1).count() <= limit
-    return (F.broadcast(df) if small else df), small
-
-
 def merge_by_key(
     target: DataFrame,
     source: DataFrame,
@@ -78,8 +31,6 @@ def merge_by_key(
     insert_defaults: Mapping[str, object] | None = None,
     stamp_column: str | None = None,
     run_ts=None,
-    strategy: str = "auto",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Upsert ``source`` into ``target`` by ``keys``; returns the whole new table.
 
@@ -105,50 +56,24 @@ def merge_by_key(
     # rerun, a chained merge) never makes the join's columns ambiguous.
     t = target.withColumn("__t", F.lit(True)).alias("__T")
 
-    def project(tt, ss):
-        out = []
-        for c in tcols:
-            tc = F.col(f"{tt}.{c}") if tt is not None else F.lit(None)
-            present_t = F.col(f"{tt}.__t").isNotNull() if tt is not None else F.lit(False)
-            present_s = F.col(f"{ss}.__s").isNotNull() if ss is not None else F.lit(False)
-            default = F.lit(defaults.get(c)).cast(target.schema[c].dataType)
-            if c in keys:
-                expr = F.when(present_s, F.col(f"{ss}.{c}")).otherwise(tc) if ss is not None else tc
-            elif c == stamp_column:
-                expr = F.when(present_s, stamp).otherwise(tc)
-            elif ss is not None and c in scols:
-                sc = F.col(f"{ss}.{c}")
-                if c in keep_existing:
-                    expr = F.when(present_t, tc).otherwise(sc)
-                elif c in guarded:
-                    expr = F.when(present_s & F.col(f"{ss}.{guarded[c]}"), sc).when(present_t, tc).otherwise(default)
-                else:
-                    expr = F.when(present_s, sc).otherwise(tc)
-            else:
-                expr = F.when(present_t, tc).otherwise(default)
-            out.append(expr.cast(target.schema[c].dataType).alias(c))
-        return out
-
-    s = source.withColumn("__s", F.lit(True))
-    if strategy == "auto":
-        s, small = bounded_broadcast(s, broadcast_max_rows)
-        strategy = "broadcast" if small else "shuffle"
-    s = s.alias("__S")
-    if strategy == "shuffle":
-        joined = t.join(s, _key_condition("__T", "__S", keys), "full_outer")
-        return joined.select(*project("__T", "__S"))
-    if strategy != "broadcast":
-        raise ValueError(f"unknown strategy {strategy!r}")
-    # Stored rows, each with its source row if there is one: a scan of the
-    # stored table probing the broadcast source.
-    kept = t.join(F.broadcast(s), _key_condition("__T", "__S", keys), "left").select(*project("__T", "__S"))
-    # Source keys already stored; at most as many rows as the source.
-    tk = target.select(*keys).alias("__TK")
-    sk = s.select(*keys).alias("__SK")
-    matched = tk.join(F.broadcast(sk), _key_condition("__TK", "__SK", keys), "left_semi").distinct().alias("__M")
-    new = s.join(F.broadcast(matched), _key_condition("__S", "__M", keys), "left_anti").alias("__N")
-    inserted = new.select(*project(None, "__N"))
-    return kept.unionByName(inserted)
+    s = source.withColumn("__s", F.lit(True)).alias("__S")
+    stored, loaded = F.col("__T.__t").isNotNull(), F.col("__S.__s").isNotNull()
+    out = []
+    for c in tcols:
+        old, kind = F.col(f"__T.{c}"), target.schema[c].dataType
+        default = F.lit(defaults.get(c)).cast(kind)
+        if c == stamp_column:
+            value = F.when(loaded, stamp).otherwise(old)
+        elif c not in scols:
+            value = F.when(stored, old).otherwise(default)
+        elif c in keep_existing:
+            value = F.when(stored, old).otherwise(F.col(f"__S.{c}"))
+        elif c in guarded:
+            value = F.when(loaded & F.col(f"__S.{guarded[c]}"), F.col(f"__S.{c}")).when(stored, old).otherwise(default)
+        else:
+            value = F.when(loaded, F.col(f"__S.{c}")).otherwise(old)
+        out.append(value.cast(kind).alias(c))
+    return t.join(s, _key_condition("__T", "__S", keys), "full_outer").select(*out)
 
 
 def _ts(run_ts) -> Column:

@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablier.functions.cleaning import canonical_code
-from tablier.operators.merge import bounded_broadcast
 from tablier.schemas import DISCREPANCY_COLUMNS, QTY
 
 ALIGN_KEYS = ["department", "product_num", "anchor_day", "production_day"]
 
-# Largest product list that is broadcast for name lookups.
-NAME_LIST_MAX_ROWS = 1_000_000
-
 
 def in_scope(plan: DataFrame, anchors: DataFrame) -> DataFrame:
     """All planned batches of each (department, day, product) that was counted."""
@@ -38,10 +34,9 @@ def name_list(items: DataFrame) -> DataFrame:
 def lookup_name(df: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``__list_name``, joined on the canonical code of ``product_num``.
 
-    The list is reduced to one row per code and broadcast only when its row
-    count is within ``NAME_LIST_MAX_ROWS``; otherwise it is a shuffle join.
+    The list is reduced to one row per code first, so no row is multiplied.
     """
-    names, _ = bounded_broadcast(name_list(items), NAME_LIST_MAX_ROWS)
+    names = name_list(items)
     return df.withColumn("__canon", canonical_code("product_num")).join(names, "__canon", "left").drop("__canon")
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablier.functions.cleaning import minutes_between, phone_digits
 from tablier.schemas import DELIVERY_KEY
+from tablier.session import checkpoint_dir
 
 CATEGORIES = ["department", "delivery_region", "delivery_source_key", "weekday", "hour"]
 NUMBERS = ["promised_minutes", "promised_short", "prior_deliveries", "prior_late_share"]
@@ -78,9 +78,11 @@ def _pipeline() -> Pipeline:
 
 def late_delivery_model(deliveries: DataFrame, split: dt.date = dt.date(2025, 11, 1)) -> DataFrame:
     """Fit on deliveries opened before ``split``; score every one opened from it on."""
-    ex = examples(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
+    ex = examples(deliveries)
     train = ex.where(F.col("open_date") < F.lit(split))
     score = ex.where(F.col("open_date") >= F.lit(split))
-    model = _pipeline().fit(train)
+    # Written once for the many passes of the fit, and never reused by a later run.
+    checkpoint_dir(train.sparkSession)
+    model = _pipeline().fit(train.checkpoint())
     scored = model.transform(score)
     return scored.select(*DELIVERY_KEY, vector_to_array("probability")[1].cast("double").alias("late_probability"))

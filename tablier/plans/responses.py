@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablier.functions.cleaning import (
-    business_day, discount_label, hour_label, integer_text, measure_amount, round4, timestamp_text,
+    business_day, discount_label, hour_label, integer_text, measure_amount, timestamp_text,
 )
 from tablier.operators.dedupe import last_per_key
 from tablier.operators.merge import merge_by_key
 from tablier.plans.stock import merge_stock
 from tablier.schemas import (
+    MONEY,
     CRM_COLUMNS, CRM_KEY, DELIVERY_COLUMNS, DELIVERY_FIRST_ONLY, DELIVERY_KEY, MARGIN_COURIER, MARGIN_KEY,
     MARGIN_PICKUP, MARGIN_TOTAL,
 )
@@ -219,7 +220,7 @@ def _rollup_per_response(postings: DataFrame) -> DataFrame:
         F.any_value("fetched_at").alias("fetched_at"),
         F.max("oper_day").alias("oper_day"),
         F.min_by(F.struct("product_name", "product_type", "measure_unit"), F.col("record_no")).alias("__n"),
-        round4(F.sum("turnover")).alias("turnover"),
+        F.sum("turnover").cast(MONEY).alias("turnover"),
     )
     return out.select(
         "response_id", "fetched_at", "department", "product_num", "document", "transaction_type", "oper_day",

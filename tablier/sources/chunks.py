@@ -19,16 +19,10 @@ def chunk_plan(start: dt.date, end: dt.date, days: int | None = 7) -> list[tuple
     The last chunk is clipped to ``end``; a reversed range has no chunks.
     The list has one entry per chunk, never per row.
     """
-    n = normalize_chunk_days(days)
-    out = []
-    k = 0
-    first = start
-    while first <= end:
-        last = min(first + dt.timedelta(days=n - 1), end)
-        out.append((k, first, last))
-        k += 1
-        first = first + dt.timedelta(days=n)
-    return out
+    size = normalize_chunk_days(days)
+    count = (end - start).days // size + 1
+    firsts = [start + dt.timedelta(days=size * k) for k in range(count)]
+    return [(k, day, min(end, day + dt.timedelta(days=size - 1))) for k, day in enumerate(firsts)]
 
 
 def chunk_number(day: str | Column, start: dt.date, days: int | None = 7) -> Column:

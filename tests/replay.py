@@ -58,7 +58,7 @@ def applied(base, kinds):
 
 
 def amount(v, count=False, blank=Decimal(0)):
-    if v is None or v.strip() == "":
+    if v is None or v == "":
         return blank
     s = v.strip()
     assert NUM.match(s), v

@@ -61,12 +61,7 @@ MARGIN = ("department string, oper_day date, revenue decimal(18,4), discount dec
 REPORT = MARGIN.rsplit(",", 1)[0]
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
-def test_margin_merge_keeps_stale_channels_and_is_idempotent(spark, strategy, monkeypatch):
-    import tablier.operators.merge as M
-
-    orig = M.merge_by_key
-    monkeypatch.setattr("tablier.plans.sales.merge_by_key", lambda *a, **k: orig(*a, **{**k, "strategy": strategy}))
+def test_margin_merge_keeps_stale_channels_and_is_idempotent(spark):
     old = dt.datetime(2025, 1, 1)
     store = spark.createDataFrame([
         ("A", d[0], D(1), D(1), D(1), D(5), D(5), D(5), D(40), D(4), D(4), old),
