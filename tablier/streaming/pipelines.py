@@ -1,102 +1,87 @@
 """Streaming versions of the hourly, margin, delivery and stock loads.
 
-Each stream drops repeated lines or postings with a watermark on the arrival
-time (copies arrive with the same arrival time), then keeps running totals in
-Spark's state store with an update-mode aggregation. Every micro-batch emits
-the full current totals of the keys it touched, never a partial delta, so
-lines arriving days after their business day still land in their own day,
-and a restart from the checkpoint never counts a line twice. No row is
-dropped for lateness of its business day: the watermark is on arrival.
+The hourly, margin and stock streams store every line or posting that
+arrives, then recompute the days or products it touches from all stored rows
+with the same operators as the batch jobs. Nothing is dropped for lateness,
+however late it comes or however files divide it, and copies and replayed
+batches change nothing. The delivery stream keeps each record in Spark's
+state store. All append the rows they computed to a change log.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablier.functions.cleaning import hour_label
 from tablier.functions.predicates import period_condition, valid_sales_condition
-from tablier.plans.sales import merge_margin
-from tablier.plans.stock import merge_stock
+from tablier.plans.sales import load_hourly, margin_report, merge_margin
+from tablier.plans.stock import merge_stock, rollup
 from tablier.schemas import (
-    DELIVERY_COLUMNS, DELIVERY_FIELDS, DELIVERY_FIRST_ONLY, DELIVERY_KEY, DELIVERY_ORDER_TYPES, MARGIN_COLUMNS,
-    MARGIN_KEY, MONEY, PICKUP_COURIER,
+    DELIVERY_COLUMNS, DELIVERY_FIELDS, DELIVERY_FIRST_ONLY, DELIVERY_KEY, MARGIN_KEY, PICKUP_COURIER,
 )
-from tablier.operators.reports import channel_measures
 from tablier.streaming.changelog import append_batch, current
 
 YEAR_START = dt.date(2025, 1, 1)
 YEAR_END = dt.date(2026, 1, 1)
 HOURLY_KEY = ["department", "oper_day", "hour"]
-STOCK_ROUTE = ["department", "product_num", "document", "transaction_type", "__day_key"]
 
-# How long copies of one line or posting are remembered, counted in arrival time.
-DEDUPE_DELAY = "1 day"
+# Folders that stored postings are spread over by product.
+STOCK_FOLDERS = 16
+
+STOCK_ROUTE = ["department", "product_num", "document", "transaction_type", "__day_key"]
 
 
-def _start(agg: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None):
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append_batch(table_dir))
+def _start(rows: DataFrame, on_batch, checkpoint: str, trigger: dict | None):
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _arrival(df: DataFrame, column: str) -> DataFrame:
-    """Add ``__arrival``, the arrival time as a zoned timestamp, which watermarks need."""
-    return df.withColumn("__arrival", F.col(column).cast("timestamp")).withWatermark("__arrival", DEDUPE_DELAY)
+def _recomputing(table_dir: str, part: Column, touched: Sequence[str], report: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that stores a batch and reports anew on all it touches.
 
+    ``part`` is an integer that spreads stored rows over folders and depends on
+    the ``touched`` columns alone, so only the folders concerned are read.
+    """
+    append = append_batch(f"{table_dir}/changes")
 
-def _unique_lines(lines: DataFrame, cond) -> DataFrame:
-    return _arrival(lines.where(cond), "exported_at").dropDuplicatesWithinWatermark(["line_id"])
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("__part", part.cast("int"))
+        rows.write.mode("append").partitionBy("__part").parquet(f"{table_dir}/arrived")
+        stored = batch.sparkSession.read.schema(rows.schema).parquet(f"{table_dir}/arrived")
+        keys = rows.select("__part", *touched).distinct()
+        append(report(stored.join(keys, ["__part", *touched], "left_semi").drop("__part")), batch_id)
 
+    return on_batch
 
-def hourly_stream(lines: DataFrame, table_dir: str, checkpoint: str, start=YEAR_START, end=YEAR_END, trigger=None):
-    """Start the hourly orders, revenue and discount load over a stream of sales lines.
 
-    Orders are counted once across batches: besides the copies of a line,
-    the stream drops every line of an order in a cell after its first, and
-    counts those first lines. That memory is kept for good, since lines of
-    one order can arrive far apart.
-    """
-    cond = (
-        valid_sales_condition() & F.col("order_type").isin(list(DELIVERY_ORDER_TYPES))
-        & period_condition("open_date", start, end) & F.col("department").isNotNull()
-    )
-    lines = _unique_lines(lines, cond).select(
-        "department", F.col("open_date").alias("oper_day"), hour_label("hour_open").alias("hour"), "order_id", "__arrival",
-        F.coalesce("dish_sum_int", F.lit(0)).alias("revenue"), F.coalesce("discount_sum", F.lit(0)).alias("discount"),
-    )
-    # Lines of one order can arrive days apart, so this memory never expires:
-    # its state holds one entry per (cell, order), kept in the state store.
-    firsts = lines.dropDuplicates([*HOURLY_KEY, "order_id"]).select(
-        *HOURLY_KEY, F.lit(1).alias("orders"), F.lit(0).cast(lines.schema["revenue"].dataType).alias("revenue"),
-        F.lit(0).cast(lines.schema["discount"].dataType).alias("discount"),
-    )
-    amounts = lines.select(*HOURLY_KEY, F.lit(0).alias("orders"), "revenue", "discount")
-    agg = firsts.unionByName(amounts).groupBy(*HOURLY_KEY).agg(
-        F.sum("orders").cast("bigint").alias("orders_count"),
-        F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("discount").cast(MONEY).alias("discount"),
-    )
-    return _start(agg, table_dir, checkpoint, trigger)
+def _lines_on_batch(table_dir: str, report: Callable[[DataFrame], DataFrame]):
+    month = F.year("open_date") * 12 + F.month("open_date")
+    return _recomputing(table_dir, month, ["open_date"], report)
+
+
+def hourly_stream(lines: DataFrame, table_dir: str, checkpoint: str, start=YEAR_START, end=YEAR_END, trigger=None):
+    """Start the hourly orders, revenue and discount load over a stream of sales lines."""
+    kept = lines.where(period_condition("open_date", start, end))
+    return _start(kept, _lines_on_batch(table_dir, lambda rows: load_hourly(rows, start, end)), checkpoint, trigger)
 
 
 def hourly_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The hourly table the stream keeps."""
-    return current(spark, table_dir, HOURLY_KEY)
+    return current(spark, f"{table_dir}/changes", HOURLY_KEY)
 
 
 def margin_stream(lines: DataFrame, table_dir: str, checkpoint: str, start=YEAR_START, end=YEAR_END, trigger=None):
     """Start the daily margin load (total, courier, pickup) over a stream of sales lines."""
-    cond = valid_sales_condition() & period_condition("open_date", start, end) & F.col("department").isNotNull() & (F.col("department") != "")
-    unique = _unique_lines(lines, cond).withColumnRenamed("open_date", "oper_day")
-    m = channel_measures()
-    agg = unique.groupBy(*MARGIN_KEY).agg(*[F.sum(expr).cast(MONEY).alias(name) for name, expr in m.items()])
-    return _start(agg.select(*MARGIN_COLUMNS), table_dir, checkpoint, trigger)
+    kept = lines.where(period_condition("open_date", start, end))
+    return _start(kept, _lines_on_batch(table_dir, lambda rows: margin_report(rows, start, end)), checkpoint, trigger)
 
 
 def margin_table(spark: SparkSession, table_dir: str, store: DataFrame, run_ts=None) -> DataFrame:
     """The stored margin table with the streamed report merged in."""
-    return merge_margin(store, current(spark, table_dir, MARGIN_KEY), run_ts)
+    return merge_margin(store, current(spark, f"{table_dir}/changes", MARGIN_KEY), run_ts)
 
 
 def delivery_stream(lines: DataFrame, table_dir: str, checkpoint: str, start=YEAR_START, end=dt.date(2025, 12, 31), trigger=None):
@@ -117,12 +102,12 @@ def delivery_stream(lines: DataFrame, table_dir: str, checkpoint: str, start=YEA
         F.min_by(F.struct(*DELIVERY_FIRST_ONLY), order).alias("__first"), F.max_by(F.struct(*rest), order).alias("__last")
     )
     flat = agg.select(*DELIVERY_KEY, *[F.col(f"__first.{c}").alias(c) for c in DELIVERY_FIRST_ONLY], *[F.col(f"__last.{c}").alias(c) for c in rest])
-    return _start(flat.select(*DELIVERY_COLUMNS), table_dir, checkpoint, trigger)
+    return _start(flat.select(*DELIVERY_COLUMNS), append_batch(f"{table_dir}/changes"), checkpoint, trigger)
 
 
 def delivery_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The delivery table the stream keeps."""
-    return current(spark, table_dir, DELIVERY_KEY).select(*DELIVERY_COLUMNS)
+    return current(spark, f"{table_dir}/changes", DELIVERY_KEY).select(*DELIVERY_COLUMNS)
 
 
 def stock_stream(postings: DataFrame, table_dir: str, checkpoint: str, start=YEAR_START, end=YEAR_END, trigger=None):
@@ -131,21 +116,15 @@ def stock_stream(postings: DataFrame, table_dir: str, checkpoint: str, start=YEA
     A document's row always carries the sum of all its postings so far and
     its latest day, never the partial sum of the newest batch.
     """
-    p = postings.where(period_condition("filter_day", start, end))
-    p = _arrival(p, "posted_at").dropDuplicatesWithinWatermark(["move_id"])
-    p = p.withColumn("document", F.nullif(F.col("document"), F.lit(""))).withColumn(
-        "__day_key", F.when(F.col("document").isNull(), F.col("oper_day"))
-    )
-    agg = p.groupBy(*STOCK_ROUTE).agg(
-        F.max("oper_day").alias("oper_day"),
-        F.min_by(F.struct("product_name", "product_type", "measure_unit"), F.col("move_id")).alias("__n"),
-        F.sum(F.coalesce(F.col("turnover"), F.lit(0))).cast(MONEY).alias("turnover"),
-    )
-    flat = agg.select(*STOCK_ROUTE, "oper_day", "__n.product_name", "__n.product_type", "__n.measure_unit", "turnover")
-    return _start(flat, table_dir, checkpoint, trigger)
+    def report(rows: DataFrame) -> DataFrame:
+        return rollup(rows, start, end).withColumn("__day_key", F.when(F.col("document").isNull(), F.col("oper_day")))
+
+    kept = postings.where(period_condition("filter_day", start, end))
+    bucket = F.crc32("product_num") % STOCK_FOLDERS
+    return _start(kept, _recomputing(table_dir, bucket, ["product_num"], report), checkpoint, trigger)
 
 
 def stock_table(spark: SparkSession, table_dir: str, store: DataFrame, run_ts=None) -> DataFrame:
     """The stored stock table with the streamed rollup merged in."""
-    rows = current(spark, table_dir, STOCK_ROUTE).drop("__day_key")
+    rows = current(spark, f"{table_dir}/changes", STOCK_ROUTE).drop("__day_key")
     return merge_stock(store, rows, run_ts)
