@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablier.llm import encoding, exact_dedup, mixing, near_join, toxicity
 from tablier.llm.jobs import TOXIC_FROM, tokenizer_file, toxic_model
-from tablier.llm.storage import stored
+from tablier.llm.storage import importable, stored
 from tablier.sources.tables import read_table, table_path
 
 
@@ -76,6 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents under ``sf_dir``; returns the last one's result."""
+    importable(spark)
     docs = read_table(spark, table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"stage-{name.replace(' ', '-')}")

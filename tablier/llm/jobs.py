@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablier.llm import encoding, exact_dedup, language, mixing, near_join, quality, token_counts, token_files, toxicity, urls
+from tablier.llm.storage import importable
 from tablier.session import scratch_dir
 from tablier.sources.tables import read_table, table_path
 
@@ -34,6 +35,7 @@ URL_RULES = (
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
+    importable(spark)
     return read_table(spark, table_path(base, name))
 
 

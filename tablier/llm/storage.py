@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tablier.session import scratch_dir
 
@@ -16,3 +18,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = scratch_dir(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def importable(spark: SparkSession) -> None:
+    """Let Python workers import this package wherever the program was started.
+
+    On a cluster the package has to be installed on the workers as usual.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    paths = [p for p in spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
