@@ -48,7 +48,7 @@ def publish(
     props = dict(properties or {})
     staging = f"{staging_prefix or target + '__stage'}_{uuid.uuid4().hex[:12]}"
     (
-        df.coalesce(writers)
+        df.repartition(writers)
         .write.format("jdbc")
         .option("url", url)
         .option("dbtable", staging)
