@@ -4,30 +4,50 @@ Every function takes ``(spark, base)`` where ``base`` is the folder holding
 the Parquet tables (``<base>/<table>.parquet``). The business period is the
 year 2025 and the run clock is pinned to the start of 2026, so a rerun of a
 job over the same tables returns the same rows, audit stamps included.
+
+Jobs that load a stored table take its folder as ``table_dir`` and return the
+table as the load left it, without the audit columns. Without a folder they
+load a new table under the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablier.functions import predicates
 from tablier.operators import merge, reconcile, reports
-from tablier.schemas import DELIVERY_FIELDS
+from tablier.schemas import CRM_KEY, DELIVERY_FIELDS, DELIVERY_FIRST_ONLY, DELIVERY_KEY, MARGIN_KEY
 from tablier.plans import backfill, customers, delivery, forecast, lateness, payroll, responses, sales, stock
 from tablier.session import scratch_dir
+from tablier.sinks import tables
 from tablier.sources.tables import read_table, table_path
 
 # Run clock of the jobs: the morning after the last business day of 2025.
 AS_OF = dt.date(2026, 1, 1)
 RUN_TS = dt.datetime(2026, 1, 1, 0, 0, 0)
 
+DISCOUNT_KEY = ["department", "oper_day", "discount_type"]
+HOURLY_KEY = ["department", "oper_day", "hour"]
+
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, table_path(base, name))
 
 
+def _load(spark: SparkSession, rows: DataFrame, keys: list[str], day: str, name: str, table_dir: str | None, keep_existing=()) -> DataFrame:
+    """Upsert ``rows`` into a stored table cut by the month of ``day``, a key column."""
+    folder = table_dir or scratch_dir(spark, name)
+    tables.upsert(spark, folder, rows, keys, _month(day), keep_existing=keep_existing, run_ts=RUN_TS)
+    return tables.read_latest(spark, folder).select(*rows.columns)
+
+
+def _month(day: str) -> Column:
+    return F.date_format(day, "yyyy-MM")
+
+
 # ---------------------------------------------------------------- sales
 def margin_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily margin of 2025 merged into the stored margin table."""
@@ -39,19 +59,22 @@ def agg_channel_split(spark: SparkSession, base: str) -> DataFrame:
     return sales.margin_report(_t(spark, base, "pos_lines"))
 
 
-def discount_types_daily(spark: SparkSession, base: str) -> DataFrame:
+def discount_types_daily(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """Orders, revenue and discount per restaurant, day and discount type."""
-    return sales.discount_types_daily(_t(spark, base, "pos_lines"))
+    rows = sales.discount_types_daily(_t(spark, base, "pos_lines"))
+    return _load(spark, rows, DISCOUNT_KEY, "oper_day", "discount-types", table_dir)
 
 
-def load_hourly(spark: SparkSession, base: str) -> DataFrame:
+def load_hourly(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """Orders, revenue and discount per restaurant, day and opening hour."""
-    return sales.load_hourly(_t(spark, base, "pos_lines"))
+    rows = sales.load_hourly(_t(spark, base, "pos_lines"))
+    return _load(spark, rows, HOURLY_KEY, "oper_day", "load-hourly", table_dir)
 
 
-def crm_orders(spark: SparkSession, base: str) -> DataFrame:
+def crm_orders(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """CRM order rows of 2025 under the four-column key."""
-    return sales.crm_orders(_t(spark, base, "pos_lines"))
+    rows = sales.crm_orders(_t(spark, base, "pos_lines"))
+    return _load(spark, rows, CRM_KEY, "close_time", "crm-orders", table_dir)
 
 
 def crm_key_collisions(spark: SparkSession, base: str) -> DataFrame:
@@ -84,14 +107,19 @@ def _deliveries(spark: SparkSession, base: str) -> DataFrame:
     return delivery.delivery_timeline(_t(spark, base, "pos_lines"))
 
 
-def delivery_timeline(spark: SparkSession, base: str) -> DataFrame:
+def delivery_timeline(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """Courier delivery records of 2025, one per delivery key."""
-    return _deliveries(spark, base)
+    return _load(spark, _deliveries(spark, base), DELIVERY_KEY, "delivery_cooking_finish_time", "deliveries", table_dir, DELIVERY_FIRST_ONLY)
 
 
-def delivery_backfill(spark: SparkSession, base: str) -> DataFrame:
-    """The table a 7-day-chunk backfill of 2025 leaves."""
-    return delivery.delivery_backfill(_t(spark, base, "pos_lines"), dt.date(2025, 1, 1), dt.date(2025, 12, 31), 7)
+def delivery_backfill(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+    """Courier deliveries of 2025 loaded in 7-day chunks, each committed on its own.
+
+    Run again over the same folder after a stop, it loads only the chunks still missing.
+    """
+    folder = table_dir or scratch_dir(spark, "delivery-backfill")
+    delivery.run_chunked_backfill(spark, _t(spark, base, "pos_lines"), folder, dt.date(2025, 1, 1), dt.date(2025, 12, 31), 7)
+    return delivery.read_backfill(spark, folder)
 
 
 def delivery_backfill_restart(spark: SparkSession, base: str) -> DataFrame:
@@ -145,9 +173,10 @@ def clean_local_numbers(spark: SparkSession, base: str) -> DataFrame:
     return payroll.sheet_amounts(_t(spark, base, "payroll_sheet"))
 
 
-def payroll_daily(spark: SparkSession, base: str) -> DataFrame:
+def payroll_daily(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """Daily payroll and ad spend per restaurant from the whole sheet."""
-    return payroll.payroll_daily(_t(spark, base, "payroll_sheet"))
+    rows = payroll.payroll_daily(_t(spark, base, "payroll_sheet"))
+    return _load(spark, rows, MARGIN_KEY, "oper_day", "payroll", table_dir)
 
 
 def payroll_rejected_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -182,9 +211,11 @@ def topk_period_sample(spark: SparkSession, base: str) -> DataFrame:
     return stock.stock_sample(_t(spark, base, "stock_tx_store"))
 
 
-def batch_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+def batch_lifecycle(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """FIFO batch balances for every day of 2025."""
-    return stock.lifecycle(_t(spark, base, "stock_moves"))
+    folder = table_dir or scratch_dir(spark, "batch-balances")
+    tables.rebuild(spark, folder, lambda: stock.lifecycle(_t(spark, base, "stock_moves")))
+    return tables.read_latest(spark, folder)
 
 
 def batch_lifecycle_range_refresh(spark: SparkSession, base: str) -> DataFrame:
@@ -194,9 +225,21 @@ def batch_lifecycle_range_refresh(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def anchor_discrepancies(spark: SparkSession, base: str) -> DataFrame:
+def _rebuilt_discrepancies(spark: SparkSession, base: str, table_dir: str | None) -> DataFrame:
+    """The discrepancy table after a full rebuild, or as it was if an input table is missing."""
+    folder = table_dir or scratch_dir(spark, "discrepancies")
+    inputs = ["lot_balances", "stock_counts", "prep_items"]
+
+    def build() -> DataFrame:
+        return merge.stamp(reconcile.discrepancies(*[_t(spark, base, n) for n in inputs]), ["created_at", "updated_at"], RUN_TS)
+
+    tables.rebuild(spark, folder, build, requires=[table_path(base, n) for n in inputs])
+    return tables.read_latest(spark, folder)
+
+
+def anchor_discrepancies(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """Planned against counted quantities for every counted batch."""
-    return reconcile.discrepancies(_t(spark, base, "lot_balances"), _t(spark, base, "stock_counts"), _t(spark, base, "prep_items"))
+    return _rebuilt_discrepancies(spark, base, table_dir).drop("created_at", "updated_at")
 
 
 def stock_nightly_run(spark: SparkSession, base: str) -> DataFrame:
@@ -205,6 +248,7 @@ def stock_nightly_run(spark: SparkSession, base: str) -> DataFrame:
         spark, _t(spark, base, "stock_moves"), _t(spark, base, "stock_tx_store"), _t(spark, base, "stock_counts"),
         _t(spark, base, "prep_items"), scratch_dir(spark, "stock-nightly"), run_ts=RUN_TS,
     )
+    out["sample"].show(truncate=False)
     return out["batch_anchor_diff"].drop("created_at", "updated_at")
 
 
@@ -240,9 +284,18 @@ def clean_product_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- report responses
+def _responses(spark: SparkSession, base: str, *kinds: str) -> DataFrame:
+    """Landed responses of the given kinds (else all); unusable ones are first written to a quarantine table."""
+    landed = _t(spark, base, "olap_responses")
+    if kinds:
+        landed = landed.where(F.col("report_kind").isin(*kinds))
+    tables.write_version(responses.quarantine(landed), scratch_dir(spark, "quarantine"))
+    return landed
+
+
 def report_payload_scan(spark: SparkSession, base: str) -> DataFrame:
     """Every record field of every usable landed response."""
-    return responses.payload_scan(_t(spark, base, "olap_responses"))
+    return responses.payload_scan(_responses(spark, base))
 
 
 def response_refetch_list(spark: SparkSession, base: str) -> DataFrame:
@@ -272,32 +325,36 @@ def clean_blank_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def responses_to_margin(spark: SparkSession, base: str) -> DataFrame:
     """Margin responses merged into the stored margin table."""
-    return responses.margin_from_responses(_t(spark, base, "olap_responses"), _t(spark, base, "margin_store"), run_ts=RUN_TS)
+    return responses.margin_from_responses(_responses(spark, base, *responses.MARGIN_KINDS), _t(spark, base, "margin_store"), run_ts=RUN_TS)
 
 
-def responses_to_discount_types(spark: SparkSession, base: str) -> DataFrame:
+def responses_to_discount_types(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """Discount-type responses loaded by key, last record winning."""
-    return responses.discount_types_from_responses(_t(spark, base, "olap_responses"))
+    rows = responses.discount_types_from_responses(_responses(spark, base, "discount_types"))
+    return _load(spark, rows, DISCOUNT_KEY, "oper_day", "discount-types", table_dir)
 
 
-def responses_to_load_hourly(spark: SparkSession, base: str) -> DataFrame:
+def responses_to_load_hourly(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """Hourly responses loaded by key, last record winning."""
-    return responses.load_hourly_from_responses(_t(spark, base, "olap_responses"))
+    rows = responses.load_hourly_from_responses(_responses(spark, base, "load_hourly"))
+    return _load(spark, rows, HOURLY_KEY, "oper_day", "load-hourly", table_dir)
 
 
-def responses_to_crm_orders(spark: SparkSession, base: str) -> DataFrame:
+def responses_to_crm_orders(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """CRM responses loaded under the four-column key."""
-    return responses.crm_orders_from_responses(_t(spark, base, "olap_responses"))
+    rows = responses.crm_orders_from_responses(_responses(spark, base, "crm_sales"))
+    return _load(spark, rows, CRM_KEY, "close_time", "crm-orders", table_dir)
 
 
-def responses_to_delivery_timeline(spark: SparkSession, base: str) -> DataFrame:
+def responses_to_delivery_timeline(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """Delivery responses loaded by key; the first load fixes three columns."""
-    return responses.delivery_timeline_from_responses(_t(spark, base, "olap_responses"))
+    rows = responses.delivery_timeline_from_responses(_responses(spark, base, "delivery_light"))
+    return _load(spark, rows, DELIVERY_KEY, "delivery_cooking_finish_time", "deliveries", table_dir, DELIVERY_FIRST_ONLY)
 
 
 def responses_to_stock_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Stock responses rolled up per response and merged into the stock table."""
-    return responses.stock_from_responses(_t(spark, base, "olap_responses"), _t(spark, base, "stock_tx_store"), run_ts=RUN_TS)
+    return responses.stock_from_responses(_responses(spark, base, "stock_tx"), _t(spark, base, "stock_tx_store"), run_ts=RUN_TS)
 
 
 # ---------------------------------------------------------------- customers
@@ -346,8 +403,6 @@ def stock_store_drift(spark: SparkSession, base: str) -> DataFrame:
 # Each job below runs one building block over the tables, as the pipelines use it.
 def warehouse_table_scan(spark: SparkSession, base: str) -> DataFrame:
     """Stored stock rows of December 2025 with a projection, read with both pushed into the scan."""
-    from pyspark.sql import functions as F
-
     return read_table(
         spark, table_path(base, "stock_tx_store"),
         ["department", "product_num", "document", "transaction_type", "oper_day", "turnover"],
@@ -404,12 +459,9 @@ def audit_timestamps(spark: SparkSession, base: str) -> DataFrame:
     return merge.stamp(sales.discount_types_daily(_t(spark, base, "pos_lines")), ["updated_at"], RUN_TS)
 
 
-def rebuild_table(spark: SparkSession, base: str) -> DataFrame:
+def rebuild_table(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """The discrepancy table rebuilt in full, stamped with created_at and updated_at."""
-    from pyspark.sql import functions as F
-
-    rows = anchor_discrepancies(spark, base)
-    return rows.withColumn("created_at", _lit_ts(RUN_TS)).withColumn("updated_at", F.col("created_at"))
+    return _rebuilt_discrepancies(spark, base, table_dir)
 
 
 def refresh_date_range(spark: SparkSession, base: str) -> DataFrame:
@@ -454,8 +506,6 @@ def filter_required_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def split_by_document(spark: SparkSession, base: str) -> DataFrame:
     """Stock postings with empty documents as NULL and a flag for having one."""
-    from pyspark.sql import functions as F
-
     with_doc, without = predicates.split_on_presence(_t(spark, base, "stock_moves"), "document")
     return with_doc.withColumn("has_document", F.lit(True)).unionByName(without.withColumn("has_document", F.lit(False)))
 
@@ -482,8 +532,6 @@ def join_scope_semi(spark: SparkSession, base: str) -> DataFrame:
 
 def join_plan_fact_full(spark: SparkSession, base: str) -> DataFrame:
     """Balances of counted products and counts aligned by a full outer join on the batch."""
-    from pyspark.sql import functions as F
-
     plan = reconcile.in_scope(_t(spark, base, "lot_balances"), _t(spark, base, "stock_counts")).select(
         "department", "product_num", F.col("snapshot_day").alias("anchor_day"), "production_day", "qty_closing"
     )
@@ -493,8 +541,6 @@ def join_plan_fact_full(spark: SparkSession, base: str) -> DataFrame:
 
 def join_canonical_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Stock counts with the product list's name, matched on the canonical code."""
-    from pyspark.sql import functions as F
-
     counts = _t(spark, base, "stock_counts").select("count_id", "department", "product_num", "product_name")
     named = reconcile.lookup_name(counts, _t(spark, base, "prep_items"))
     return named.select("count_id", "department", "product_num", F.coalesce("product_name", "__list_name").alias("product_name"))
@@ -525,16 +571,12 @@ def agg_distinct_dimensions(spark: SparkSession, base: str) -> DataFrame:
 
 def agg_row_count(spark: SparkSession, base: str) -> DataFrame:
     """Rows of each input of the discrepancy rebuild; no counts means no rebuild."""
-    from pyspark.sql import functions as F
-
     parts = [_t(spark, base, n).select(F.lit(n).alias("table_name")) for n in ("lot_balances", "stock_counts", "prep_items")]
     union = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _lit_ts(value):
-    from pyspark.sql import functions as F
-
     return F.lit(value).cast("timestamp_ntz")
 
 

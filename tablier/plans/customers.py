@@ -109,7 +109,7 @@ def identifiers(lines: DataFrame, max_names: int = 20) -> DataFrame:
     return kept.select("order_id", "identifier", "kind").distinct()
 
 
-def identity_groups(spark: SparkSession, lines: DataFrame, max_names: int = 20, max_rounds: int = 100) -> DataFrame:
+def identity_groups(spark: SparkSession, lines: DataFrame, max_names: int = 20) -> DataFrame:
     """Connected components of identifiers that share delivery orders.
 
     Each order links its identifiers to the order's least identifier (a star,
@@ -131,7 +131,7 @@ def identity_groups(spark: SparkSession, lines: DataFrame, max_names: int = 20,
     edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     vertices = ids.select("identifier", "kind").distinct()
     labels = vertices.select(F.col("identifier").alias("v"), F.col("identifier").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels, edges.b == labels.v).groupBy(edges.a.alias("v")).agg(F.min("label").alias("offer"))
         stepped = labels.join(offered, "v", "left").select(
             "v", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
@@ -149,8 +149,6 @@ def identity_groups(spark: SparkSession, lines: DataFrame, max_names: int = 20,
         labels = updated.select("v", "label")
         if moved == 0:
             break
-    else:
-        raise RuntimeError("identity groups did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     out = vertices.join(labels, vertices.identifier == labels.v).join(sizes, "label")
     return out.select("identifier", "kind", F.col("label").alias("group_id"), "group_size")

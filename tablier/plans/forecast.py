@@ -1,10 +1,9 @@
 """Forecast of orders per restaurant, day and hour.
 
 The prediction for a December cell is the median of the actual orders of the
-same restaurant, ISO weekday and hour over the twelve weeks before the
-forecast starts, zero-order hours included. The median is robust to holiday
-spikes; on the 2025 tables it beats the four-week same-slot mean by 10-25 %
-in mean absolute error.
+same restaurant, weekday and hour since the start of the year or the
+restaurant's first day, zero-order hours included. Recent weeks count more.
+The median is robust to holiday spikes.
 """
 
 from __future__ import annotations
@@ -36,22 +35,28 @@ def hourly_orders_forecast(
     lines: DataFrame,
     forecast_start: dt.date = dt.date(2025, 12, 1),
     forecast_end: dt.date = dt.date(2025, 12, 31),
-    history_weeks: int = 12,
+    half_life_weeks: float = 8,
 ) -> DataFrame:
     """Predicted orders for every hour of ``[forecast_start, forecast_end]``.
 
     Restaurants are those with valid lines in the month before the forecast.
-    Only days before ``forecast_start`` are used.
+    All days of the year before ``forecast_start`` are used; one that lies
+    ``half_life_weeks`` further back counts half as much.
     """
-    hist_start = forecast_start - dt.timedelta(weeks=history_weeks)
+    hist_start = (forecast_start - dt.timedelta(days=1)).replace(month=1, day=1)
     prev_month = (forecast_start.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
     active = counted_lines(lines, prev_month, forecast_start).select("department").distinct()
     actual = hourly_orders(lines, hist_start, forecast_start)
-    history = _grid(active, hist_start, forecast_start - dt.timedelta(days=1)).join(
-        actual, ["department", "oper_day", "hour"], "left"
+    opened = actual.groupBy("department").agg(F.min("oper_day").alias("opened"))
+    history = (
+        _grid(active, hist_start, forecast_start - dt.timedelta(days=1))
+        .join(opened, "department").where("oper_day >= opened")
+        .join(actual, ["department", "oper_day", "hour"], "left")
     )
+    weeks = F.floor(F.datediff(F.lit(forecast_start), "oper_day") / 7)
+    weight = F.ceil(1000 * F.pow(F.lit(0.5), weeks / half_life_weeks))
     slots = history.groupBy("department", F.dayofweek("oper_day").alias("__dow"), "hour").agg(
-        F.median(F.coalesce(F.col("orders"), F.lit(0))).alias("predicted_orders")
+        F.percentile(F.coalesce(F.col("orders"), F.lit(0)), 0.5, weight).alias("predicted_orders")
     )
     target = _grid(active, forecast_start, forecast_end).withColumn("__dow", F.dayofweek("oper_day"))
     out = target.join(slots, ["department", "__dow", "hour"], "left")

@@ -232,18 +232,19 @@ def stock_store_drift(postings: DataFrame, store: DataFrame, start=YEAR_START, e
     lookbacks leave stale rows when a document spans the lookback start.
     """
     route = F.when(F.col("document").isNull(), F.col("oper_day"))
-    fresh = rollup(postings, start, end).withColumn("__day_key", route).alias("f")
-    stored = in_period(store, "oper_day", start, end).withColumn("__day_key", route).alias("s")
+    fresh = rollup(postings, start, end).withColumn("__day_key", route).withColumn("__f", F.lit(True)).alias("f")
+    stored = store.withColumn("__day_key", route).withColumn("__s", F.lit(True)).alias("s")
     cond = None
     for k in ROUTE_KEY:
         c = F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}"))
         cond = c if cond is None else cond & c
     j = fresh.join(stored, cond, "full_outer")
-    has_f = F.col("f.department").isNotNull() | F.col("f.product_num").isNotNull()
-    has_s = F.col("s.department").isNotNull() | F.col("s.product_num").isNotNull()
+    has_f, has_s = F.col("f.__f").isNotNull(), F.col("s.__s").isNotNull()
+    # A document may be stored under a day outside the period, so only unmatched rows are held to it.
+    inside = (F.col("s.oper_day") >= F.lit(start)) & (F.col("s.oper_day") < F.lit(end))
     status = (
         F.when(~has_s, "missing")
-        .when(~has_f, "orphan")
+        .when(~has_f, F.when(inside, "orphan"))
         .when(~F.col("f.oper_day").eqNullSafe(F.col("s.oper_day")) | ~F.col("f.turnover").eqNullSafe(F.col("s.turnover")), "stale")
     )
     out = j.select(

@@ -17,7 +17,6 @@ WITH moves AS (
     FROM keyed GROUP BY department, product_num, document, transaction_type, day_key
 ), s AS (
     SELECT *, CASE WHEN document IS NULL THEN oper_day END AS day_key FROM stock_tx_store
-    WHERE oper_day >= DATE '2025-01-01' AND oper_day < DATE '2026-01-01'
 ), j AS (
     SELECT f.department AS f_dep, f.product_num AS f_num, s.department AS s_dep, s.product_num AS s_num,
            coalesce(f.department, s.department) AS department, coalesce(f.product_num, s.product_num) AS product_num,
@@ -32,7 +31,8 @@ WITH moves AS (
 ), t AS (
     SELECT department, product_num, document, transaction_type, stored_day, fresh_day, stored_turnover, fresh_turnover,
            CASE WHEN s_dep IS NULL AND s_num IS NULL THEN 'missing'
-                WHEN f_dep IS NULL AND f_num IS NULL THEN 'orphan'
+                WHEN f_dep IS NULL AND f_num IS NULL
+                THEN CASE WHEN stored_day >= DATE '2025-01-01' AND stored_day < DATE '2026-01-01' THEN 'orphan' END
                 WHEN stored_day IS DISTINCT FROM fresh_day OR stored_turnover IS DISTINCT FROM fresh_turnover THEN 'stale' END AS status
     FROM j
 )

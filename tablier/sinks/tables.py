@@ -6,6 +6,10 @@ job has committed it (``_SUCCESS``), and readers take the latest committed
 one, so a failed write never leaves a half table and nothing already written
 is overwritten. Merges read the latest version and write the next one; old
 versions stay for readers still using them and for audit.
+
+Tables loaded by ``upsert`` are cut into slices, such as months. A load then
+writes a folder ``changes=<time>-<id>`` with new copies of the slices that it
+touches, and readers take each slice from the newest folder that has it.
 """
 
 from __future__ import annotations
@@ -14,9 +18,13 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablier.operators.merge import merge_by_key, stamp
 
-from tablier.operators.merge import merge_by_key
+# Column that a table is cut by; it names folders and is not in the table's files.
+SLICE = "table_slice"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,33 +39,53 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the latest committed version of a table, or None."""
-    fs, root = _fs(spark, table_dir)
+def _folders(spark: SparkSession, path: str, prefixes: tuple[str, ...], committed: bool = False) -> list[str]:
+    """Names of the folders under ``path`` that start with one of ``prefixes``."""
+    fs, root = _fs(spark, path)
     if not fs.exists(root):
-        return None
+        return []
     Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    names = sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(root)
-        if st.isDirectory() and st.getPath().getName().startswith("version=")
-        and fs.exists(Path(st.getPath(), "_SUCCESS"))
-    )
-    return f"{table_dir.rstrip('/')}/{names[-1]}" if names else None
+    return [
+        st.getPath().getName() for st in fs.listStatus(root)
+        if st.isDirectory() and st.getPath().getName().startswith(prefixes)
+        and (not committed or fs.exists(Path(st.getPath(), "_SUCCESS")))
+    ]
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Folder of the latest committed whole version of a table, or None."""
+    names = _folders(spark, table_dir, ("version=",), committed=True)
+    return f"{table_dir.rstrip('/')}/{max(names)}" if names else None
+
+
+def slice_folders(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """The newest committed folder of each slice of a table loaded by ``upsert``."""
+    root, newest = table_dir.rstrip("/"), {}
+    for load in sorted(_folders(spark, root, ("changes=",), committed=True)):
+        newest |= {part: f"{root}/{load}/{part}" for part in _folders(spark, f"{root}/{load}", (f"{SLICE}=",))}
+    return newest
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest committed version of a table."""
-    path = latest_version(spark, table_dir)
+    """The table as the latest committed write left it."""
+    root = table_dir.rstrip("/")
+    if exists(spark, f"{root}/schema/_SUCCESS"):
+        empty = spark.read.parquet(f"{root}/schema")
+        folders = sorted(slice_folders(spark, root).values())
+        return spark.read.schema(empty.schema).parquet(*folders) if folders else empty
+    path = latest_version(spark, root)
     if path is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     return spark.read.parquet(path)
 
 
+def _new_name(kind: str) -> str:
+    return f"{kind}={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+
+
 def write_version(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of the table; returns its folder."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{table_dir.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_dir.rstrip('/')}/{_new_name('version')}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -85,3 +113,46 @@ def merge_into(spark: SparkSession, table_dir: str, source: DataFrame, keys: Seq
     """Upsert ``source`` into the latest version of a stored table, writing the next version."""
     current = read_latest(spark, table_dir)
     return write_version(merge_by_key(current, source, keys, **merge_options), table_dir)
+
+
+def upsert(
+    spark: SparkSession,
+    table_dir: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    slice_by: Column,
+    *,
+    keep_existing: Sequence[str] = (),
+    stamp_column: str = "updated_at",
+    run_ts=None,
+) -> None:
+    """Load ``rows`` into a stored table by ``keys``, rewriting only the slices they fall in.
+
+    ``slice_by`` must follow from the key alone, so that a stored row never
+    moves to another slice. The first load creates the table. Stored rows that
+    ``rows`` lack stay, inserted and matched ones are stamped, and
+    ``keep_existing`` columns are written on insert only.
+    """
+    root = table_dir.rstrip("/")
+
+    def write(table: DataFrame, folder: str) -> None:
+        sliced = table.withColumn(SLICE, slice_by)
+        sliced.hint("rebalance", F.col(SLICE)).write.partitionBy(SLICE).parquet(f"{root}/{folder}")
+
+    if not exists(spark, f"{root}/schema/_SUCCESS"):
+        first = stamp(rows, [stamp_column], run_ts)
+        spark.createDataFrame([], first.schema).write.parquet(f"{root}/schema")
+        write(first, _new_name("changes"))
+        return
+    # Written down first, the rows are computed once and their folders name the slices to read.
+    load = _new_name("load")
+    write(rows, load)
+    touched = _folders(spark, f"{root}/{load}", (f"{SLICE}=",))
+    if not touched:
+        return
+    empty, newest = spark.read.parquet(f"{root}/schema"), slice_folders(spark, root)
+    held = [newest[part] for part in touched if part in newest]
+    current = spark.read.schema(empty.schema).parquet(*held) if held else empty
+    loaded = spark.read.schema(rows.schema).parquet(*[f"{root}/{load}/{part}" for part in touched])
+    merged = merge_by_key(current, loaded, keys, keep_existing=keep_existing, stamp_column=stamp_column, run_ts=run_ts)
+    write(merged, _new_name("changes"))

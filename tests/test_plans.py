@@ -6,6 +6,23 @@ import io
 import pytest
 
 from tablier import jobs
+from tablier.plans import delivery, payroll, responses, sales, stock
+from tablier.sources.tables import read_table, table_path
+
+# Jobs that store their result return the stored table; what matters is the plan of the rows they load.
+LOADED = {
+    "discount_types_daily": (sales.discount_types_daily, "pos_lines"),
+    "load_hourly": (sales.load_hourly, "pos_lines"),
+    "crm_orders": (sales.crm_orders, "pos_lines"),
+    "delivery_timeline": (delivery.delivery_timeline, "pos_lines"),
+    "delivery_backfill": (delivery.delivery_backfill, "pos_lines"),
+    "payroll_daily": (payroll.payroll_daily, "payroll_sheet"),
+    "batch_lifecycle": (stock.lifecycle, "stock_moves"),
+    "responses_to_discount_types": (responses.discount_types_from_responses, "olap_responses"),
+    "responses_to_load_hourly": (responses.load_hourly_from_responses, "olap_responses"),
+    "responses_to_crm_orders": (responses.crm_orders_from_responses, "olap_responses"),
+    "responses_to_delivery_timeline": (responses.delivery_timeline_from_responses, "olap_responses"),
+}
 
 PLANNED_JOBS = [
     "agg_channel_split", "discount_types_daily", "load_hourly", "crm_orders", "crm_key_collisions", "order_totals",
@@ -21,6 +38,13 @@ PLANNED_JOBS = [
 ]
 
 
+def rows_of(spark, base, name):
+    if name not in LOADED:
+        return getattr(jobs, name)(spark, base)
+    build, table = LOADED[name]
+    return build(read_table(spark, table_path(base, table)))
+
+
 def plan(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
@@ -30,7 +54,7 @@ def plan(df) -> str:
 
 @pytest.mark.parametrize("name", PLANNED_JOBS)
 def test_no_python_rows_no_cartesian(spark, sf0001, name):
-    text = plan(getattr(jobs, name)(spark, sf0001))
+    text = plan(rows_of(spark, sf0001, name))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in text, banned
 
@@ -46,7 +70,7 @@ def test_sales_scan_is_pruned_and_filtered(spark, sf0001):
 
 
 def test_response_parsing_is_the_only_python(spark, sf0001):
-    text = plan(jobs.responses_to_load_hourly(spark, sf0001))
+    text = plan(rows_of(spark, sf0001, "responses_to_load_hourly"))
     assert "MapInPandas" in text
     assert "BatchEvalPython" not in text
 
