@@ -11,9 +11,11 @@ has at least one toxic sentence, whose worst word is the evidence.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,8 @@ from tablier.llm.words import slices, words_of
 # Labelled documents of each class that a model is fitted on, at most about.
 SAMPLE_DOCS = 3000
 
-LANDMARKS = 40
+# Clean words among the landmarks; of insults there are as many as it takes.
+CLEAN_LANDMARKS = 10
 SUBSEQUENCE = 3
 DECAY = 0.5
 
@@ -39,6 +42,15 @@ END = "\x02"
 # Landmarks are less alike than this.
 ALIKE = 0.5
 
+# A telling word this close to a landmark needs none of its own.
+COVERED = 0.15
+
+# Letters that a stem has at least.
+STEM = 4
+
+# A stem tells nothing of its own if a surer longer one has this share of its toxic documents.
+TOLD = 0.8
+
 # Distinct clean words that the machine is trained on, and how much more a toxic one counts.
 CLEAN_WORDS = 60_000
 POSITIVE_WEIGHT = 5.0
@@ -85,10 +97,19 @@ def _self_kernel(words: np.ndarray) -> np.ndarray:
     return np.array([_raw_kernel(w[None], w[None])[0, 0] for w in words])
 
 
+@cache
+def _typical_norm(length: int) -> float:
+    """The norm of a word of so many letters, all different."""
+    return float(np.sqrt(max(_self_kernel(np.arange(1, length + 1, dtype=np.int32)[None])[0], 1e-9)))
+
+
 def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
-    """Kernel values of words with landmarks, about 1 for equal ones."""
+    """Kernel values of words with landmarks, about 1 for equal ones.
+
+    A landmark that is a whole word ends with ``END``, a stem doesn't.
+    """
     words = [f"{END}{w}{END}" for w in words]
-    right = _codes([f"{END}{w}{END}" for w in landmarks])
+    right = _codes([f"{END}{w}" for w in landmarks])
     norm = np.sqrt(np.maximum(_self_kernel(right), 1e-9))
     out = np.zeros((len(words), len(landmarks)), np.float32)
     order = np.argsort([len(w) for w in words], kind="stable")
@@ -99,8 +120,15 @@ def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
     lengths = np.array([len(w) for w in words])
     # A word's own norm is that of its length when all its letters differ;
     # this depends on nothing else, and inserted letters cost little by it.
-    typical = {n: np.sqrt(max(_self_kernel(np.arange(1, n + 1, dtype=np.int32)[None])[0], 1e-9)) for n in set(lengths.tolist()) if n}
-    return (out / np.array([typical.get(n, 1.0) for n in lengths.tolist()], np.float32)[:, None]) ** POWER
+    typical = np.array([_typical_norm(n) for n in lengths.tolist()], np.float32)
+    return (out / typical[:, None]) ** POWER
+
+
+def _among(landmarks: list[str]) -> np.ndarray:
+    """Kernel values of landmarks with each other."""
+    codes = _codes([f"{END}{w}" for w in landmarks])
+    norm = np.sqrt(np.maximum(_self_kernel(codes), 1e-9))
+    return (_raw_kernel(codes, codes) / norm / norm[:, None]).astype(float) ** POWER
 
 
 def _fit_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
@@ -163,14 +191,13 @@ def _sentences(texts: list[str]) -> list[list[list[str]]]:
     return [[words for s in SENTENCE.split(INNER_MARKS.sub("", t.lower())) if (words := s.split())] for t in texts]
 
 
-def _pick_landmarks(words: list[str], most: int) -> list[str]:
-    """The first words of a ranking, leaving out those nearly equal to an earlier one."""
+def _pick_landmarks(ranked: list[str], alike: float, most: int | None = None) -> list[str]:
+    """The first stems and words of a ranking, leaving out those close to an earlier one."""
     picked: list[str] = []
-    for word in words:
-        if len(picked) == most:
-            break
-        if not picked or similarities([word], picked).max() < ALIKE:
-            picked.append(word)
+    while ranked and len(picked) != most:
+        picked.append(ranked[0])
+        near = similarities([w.removesuffix(END) for w in ranked], picked[-1:])[:, 0]
+        ranked = [w for w, value in zip(ranked[1:], near[1:]) if value < alike]
     return picked
 
 
@@ -189,38 +216,78 @@ def fit(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", s
     return fit_texts(sample.text[sample.toxic].tolist(), sample.text[~sample.toxic].tolist())
 
 
-def _telling_words(toxic_docs: Counter, clean_docs: Counter) -> list[str]:
-    """Words that stand in toxic documents more often than chance explains, surest first."""
-    common = toxic_docs.total() / max(1, toxic_docs.total() + clean_docs.total())
-    sure = {}
-    for word, toxic in toxic_docs.items():
-        clean = clean_docs[word]
-        share = toxic / (toxic + clean)
-        if share > common:
-            gain = toxic * np.log(share / common) + (clean * np.log((1 - share) / (1 - common)) if clean else 0.0)
-            if gain > np.log(len(toxic_docs)) + 2:
-                sure[word] = gain
-    return sorted(sure, key=lambda w: (-sure[w], w))
+def _stems(word: str) -> list[str]:
+    """How a word begins, from ``STEM`` letters on; last the whole word with its end."""
+    return [*(word[:n] for n in range(STEM, len(word) + 1)), word + END]
+
+
+def _without_copies(docs: list[set[str]]) -> list[set[str]]:
+    """Documents, as sets of words, without those that share half their words with an earlier one.
+
+    Each word of a text copied often would otherwise seem to tell its class.
+    """
+    factors = np.random.default_rng(1).integers(1, 1 << 62, 12, dtype=np.uint64) | np.uint64(1)
+    kept, seen = [], {}
+    for words in filter(None, docs):
+        codes = np.array([zlib.crc32(w.encode("utf-8", "replace")) for w in words], np.uint64)
+        least = ((codes[:, None] + np.uint64(1)) * factors >> np.uint64(20)).min(axis=0).reshape(4, 3).tolist()
+        marks = [(k, *part) for k, part in enumerate(least)]
+        if any(2 * len(words & other) >= len(words | other) for mark in marks for other in seen.get(mark, ())):
+            continue
+        kept.append(words)
+        for mark in marks:
+            seen.setdefault(mark, []).append(words)
+    return kept
+
+
+def _telling(toxic_docs: Counter, clean_docs: Counter, common: float) -> list[str]:
+    """Stems and words that stand in toxic documents more often than chance explains, most frequent there first.
+
+    ``common`` is the share of toxic documents. Inflected forms of an insult
+    may each be too rare to tell; together, by their stem, they do. A stem that
+    tells little beyond a surer word or stem that begins with it is left out.
+    """
+    def gain(toxic: int, clean: int) -> float:
+        share = toxic / max(1, toxic + clean)
+        if share <= common:
+            return 0.0
+        return toxic * np.log(share / common) + (clean * np.log((1 - share) / (1 - common)) if clean else 0.0)
+
+    # Only stems that stand in several documents can tell at all, so only they count as tries.
+    least = np.log(max(1, sum(n > 4 for n in toxic_docs.values()))) + 2
+    sure = {stem: g for stem, n in toxic_docs.items() if (g := gain(n, clean_docs[stem])) > least}
+    told, telling = Counter(), []
+    for stem in sorted(sure, key=lambda w: (-sure[w], -len(w), w)):
+        if told[stem] >= TOLD * toxic_docs[stem]:
+            continue
+        telling.append(stem)
+        for n in range(STEM, len(stem)):
+            told[stem[:n]] = max(told[stem[:n]], toxic_docs[stem])
+    return sorted(telling, key=lambda w: -toxic_docs[w])
 
 
 def fit_texts(toxic_texts: list[str], clean_texts: list[str]) -> Model:
     """Fit a model on texts of both classes."""
     toxic_bags, clean_bags = map(_sentences, (toxic_texts, clean_texts))
-    toxic_docs, clean_docs = (Counter(w for doc in bags for w in {w for s in doc for w in s}) for bags in (toxic_bags, clean_bags))
-    ranked = _telling_words(toxic_docs, clean_docs)
-    suspects = _pick_landmarks(ranked[:2000], LANDMARKS * 3 // 4)
+    toxic_sets, clean_sets = ([{w for s in doc for w in s} for doc in bags] for bags in (toxic_bags, clean_bags))
+    toxic_docs, clean_docs = (Counter(w for words in sets for w in words) for sets in (toxic_sets, clean_sets))
+    own = [_without_copies(sets) for sets in (toxic_sets, clean_sets)]
+    toxic_stems, clean_stems = (Counter(stem for words in sets for stem in {t for w in words for t in _stems(w)}) for sets in own)
+    telling = _telling(toxic_stems, clean_stems, len(own[0]) / max(1, len(own[0]) + len(own[1])))
+    suspects = _pick_landmarks(telling, COVERED)
     if not suspects:
         return Model([], np.zeros(0), -1.0)
     clean = [w for w, _ in clean_docs.most_common(CLEAN_WORDS)]
     # Clean words close to the suspects tell the machine where to stop.
     nearest = similarities(clean, suspects).max(axis=1)
-    close = [clean[i] for i in np.argsort(-nearest, kind="stable")[:2000]]
-    landmarks = suspects + _pick_landmarks([w for w in close if w not in suspects], LANDMARKS - len(suspects))
+    close = [clean[i] + END for i in np.argsort(-nearest, kind="stable")[:2000]]
+    landmarks = suspects + _pick_landmarks([w for w in close if w not in suspects], ALIKE, CLEAN_LANDMARKS)
     # Nyström's map: kernel values, scaled by the inverse root of the landmarks' own.
-    value, vector = np.linalg.eigh(similarities(landmarks, landmarks).astype(float))
+    value, vector = np.linalg.eigh(_among(landmarks))
     scale = (vector / np.sqrt(np.maximum(value, 1e-2))) @ vector.T
     clean_x = similarities(clean, landmarks) @ scale
-    evidence = {w for w in ranked if clean_docs[w] < 0.02 * toxic_docs[w]} or set(ranked[:1])
+    tells = set(telling)
+    evidence = {w for w in toxic_docs if clean_docs[w] < 0.02 * toxic_docs[w] and not tells.isdisjoint(_stems(w))}
     words = sorted(w for w in toxic_docs if w not in clean_docs)
     words_x = similarities(words, landmarks)
     for _ in range(3):

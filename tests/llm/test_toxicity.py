@@ -1,5 +1,7 @@
 """A toxicity model learned from made-up texts with made-up insults, and odd rows."""
 
+import random
+
 from tablier.llm import toxicity
 from tests.llm.rows import ODD_TEXTS, prose, table
 
@@ -37,3 +39,16 @@ def test_odd_rows_and_filter(spark):
 def test_no_labels_call_nothing_toxic(spark):
     fitted = toxicity.fit(spark.createDataFrame([("a", None), (None, 1)], "text string, toxic int"))
     assert toxicity.score(table(spark, ["a b"]), fitted).first()["score"] < 0.3
+
+
+def test_many_unlike_insults_and_rare_inflected_ones():
+    # All words here are invented for the test; clean ones are made of the same letters as insults.
+    pick = random.Random(5)
+    word = lambda: "".join(pick.choices("abdefgiklmnoprstuvz", k=7))
+    insults, usual = [word() for _ in range(45)], [word() for _ in range(400)]
+    text = lambda *more: " ".join([*pick.choices(usual, k=40), *more])
+    endings = ["en", "ov", "ita", "us", "ym", "ark", "esh", "ilo", "upt", "oda", "ews", "ibe"]
+    said = insults * 20 + [f"drolqek{e}" for e in endings] * 2
+    fitted = toxicity.fit_texts([text(w) for w in said], [text() for _ in range(1000)])
+    assert [w for w in [*insults, "drolqekova", "drolqekip"] if fitted.margins([w])[0] <= 0] == []
+    assert (fitted.margins(usual) > 0).mean() < 0.01
