@@ -22,6 +22,12 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A segment stays literal if it stands on this share of its host's paths at its depth.
 LITERAL_SHARE = 0.02
 
+# It also stays literal with this many pages, however large its host is,
+LITERAL_PAGES = 100
+
+# or if its share of bad pages, over this many labelled ones, differs from that of its host's depth.
+LITERAL_LABELS = 5
+
 # Labelled pages that the host's share of bad pages counts for in a branch.
 PRIOR_PAGES = 10
 
@@ -65,15 +71,20 @@ def templates(pages: DataFrame) -> DataFrame:
     """Generalise the distinct ``host, path`` of pages: ``host, path, branch, leaf``.
 
     ``branch`` is the template without its last segment and ``leaf`` that
-    segment. Segments with a digit and segments rare on their host at their
-    depth become ``*``.
+    segment. Segments with a digit become ``*``, and so do those rare on
+    their host at their depth unless ``bad``, null where unlabelled, sets them apart.
     """
-    paths = pages.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
-    segments = paths.select("host", "path", "n", F.posexplode(F.split("path", "/")).alias("depth", "segment"))
-    common = segments.groupBy("host", "depth", "segment").agg(F.sum("n").alias("of_segment"))
-    depths = common.groupBy("host", "depth").agg(F.sum("of_segment").alias("of_depth"))
+    paths = pages.groupBy("host", "path").agg(
+        F.count(F.lit(1)).alias("n"), F.count("bad").alias("labels"), F.coalesce(F.sum(F.col("bad").cast("bigint")), F.lit(0)).alias("bad")
+    )
+    segments = paths.select("host", "path", "n", "labels", "bad", F.posexplode(F.split("path", "/")).alias("depth", "segment"))
+    common = segments.groupBy("host", "depth", "segment").agg(F.sum("n").alias("of_segment"), F.sum("labels").alias("labels"), F.sum("bad").alias("bad"))
+    depths = common.groupBy("host", "depth").agg(F.sum("of_segment").alias("of_depth"), F.sum("labels").alias("depth_labels"), F.sum("bad").alias("depth_bad"))
     literal = common.where(~F.col("segment").rlike("[0-9]")).join(depths, ["host", "depth"])
-    literal = literal.where(F.col("of_segment") >= LITERAL_SHARE * F.col("of_depth")).select("host", "depth", "segment", F.col("segment").alias("kept"))
+    usual = (F.col("depth_bad") + 1) / (F.col("depth_labels") + 2)
+    apart = F.abs(F.col("bad") - usual * F.col("labels")) > ALIKE * F.sqrt(usual * (1 - usual) * F.col("labels"))
+    many = (F.col("of_segment") >= LITERAL_SHARE * F.col("of_depth")) | (F.col("of_segment") >= LITERAL_PAGES)
+    literal = literal.where(many | ((F.col("labels") >= LITERAL_LABELS) & apart)).select("host", "depth", "segment", F.col("segment").alias("kept"))
     known = segments.join(literal, ["host", "depth", "segment"], "left")
     ordered = known.groupBy("host", "path").agg(F.sort_array(F.collect_list(F.struct("depth", F.coalesce("kept", F.lit("*")).alias("kept")))).alias("parts"))
     kept = F.col("parts.kept")

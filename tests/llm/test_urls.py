@@ -30,6 +30,15 @@ def test_rules_and_bad_branches(spark):
     assert rows[401]["rule"] is None and rows[403]["host"] == ""
 
 
+def test_bad_section_among_many(spark):
+    names = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    urls = [f"http://site.test/{name}/{i}" for name in names for i in range(30)]
+    pages = spark.createDataFrame(list(enumerate(urls)), SCHEMA)
+    labelled = pages.where("page_id % 2 = 0").select("url", F.col("url").contains("/cd/").alias("bad"))
+    blocked = {r["path"].split("/")[1] for r in judge_urls(pages, labelled).where("verdict = 'block'").collect()}
+    assert blocked == {"cd"}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert judge_urls(empty, empty.select("url", F.lit(True).alias("bad"))).count() == 0
