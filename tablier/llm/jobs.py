@@ -8,11 +8,14 @@ looked up in the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablier.llm import encoding, exact_dedup, language, mixing, near_join, quality, token_counts, token_files, toxicity, urls
+from tablier.llm import (
+    divergence, encoding, exact_dedup, filter_audit, language, mixing, near_join, personal, quality, token_counts, token_files, toxicity, urls,
+)
 from tablier.llm.storage import importable
 from tablier.session import scratch_dir
 from tablier.sources.tables import read_table, table_path
@@ -49,6 +52,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def reference_sql(job: str) -> str:
+    """SQL that states what a job returns, over its tables registered as views."""
+    return resources.files("tablier.llm").joinpath(f"{job}.sql").read_text(encoding="utf-8")
+
+
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the document that stays of its group of equal texts."""
     return exact_dedup.exact_groups(_t(spark, base, "documents"))
@@ -132,3 +140,21 @@ def token_counts_by_document(spark: SparkSession, base: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it exceeds a training context."""
     counts = token_counts.count_tokens(_t(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    return filter_audit.every_order(filter_audit.combinations(_t(spark, base, "documents"), _t(spark, base, "labels")))
+
+
+def source_differences(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and each source's telling terms."""
+    return divergence.source_divergence(_t(spark, base, "documents"))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's personal data: counts of the basic kinds, their digest and all spans."""
+    found = personal.find_personal(_t(spark, base, "documents"))
+    basic = F.filter("spans", lambda s: s["basic"])
+    counts = [F.size(F.filter(basic, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in personal.BASIC]
+    return found.select("doc_id", *counts, F.sha2(personal.listed(basic), 256).alias("base_sha256"), personal.listed(F.col("spans")).alias("spans"))

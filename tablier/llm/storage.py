@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablier.session import scratch_dir
 
@@ -20,6 +21,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def small(table: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """``table``, to be sent to every executor if it has at most ``most_rows`` short rows.
+
+    Counting reads ``table`` once more, so it should be a stored one.
+    """
+    return F.broadcast(table) if table.limit(most_rows + 1).count() <= most_rows else table
+
+
 def importable(spark: SparkSession) -> None:
     """Let Python workers import this package wherever the program was started.
 
