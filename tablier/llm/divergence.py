@@ -53,8 +53,7 @@ def _plain(texts: pa.Array) -> pa.Array:
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term by group; a row without a term for each group."""
     for batch in slices(batches):
-        names = pa.StructArray.from_arrays([batch.column("lang"), batch.column("source")], ["lang", "source"])
-        group, kinds = pd.factorize(pd.MultiIndex.from_arrays([names.field(0).to_pandas(), names.field(1).to_pandas()]))
+        group, kinds = pd.factorize(pd.MultiIndex.from_arrays([batch.column(name).to_pandas() for name in ("lang", "source")]))
         words = words_of(_plain(batch.column("text")))
         width = max(1, len(words.distinct))
         cells, times = np.unique(words.owners * width + words.codes, return_counts=True)
