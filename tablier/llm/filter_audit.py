@@ -39,13 +39,13 @@ def standard_filters(text: Column) -> dict[str, Column]:
 def _later_copies(rows: DataFrame) -> DataFrame:
     """Rows whose ``text`` another one of the same ``hash`` and ``share`` has under a smaller id."""
     same = (F.col("a.hash") == F.col("b.hash")) & (F.col("a.share") == F.col("b.share")) & (F.col("a.text") == F.col("b.text"))
-    return rows.alias("a").join(rows.alias("b"), same & (F.col("b.id") < F.col("a.id")), "left_semi").select("id", "hash", "part")
+    return rows.alias("a").join(rows.alias("b"), same & (F.col("b.id") < F.col("a.id")), "left_semi").select("id", "hash")
 
 
 def later_copies(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """``id, hash, part`` of every row whose text also stands under a smaller id.
+    """``id, hash`` of every row whose text also stands under a smaller id.
 
-    ``texts`` has ``id, hash, part, text`` and ``counts`` the number of rows of
+    ``texts`` has ``id, hash, text`` and ``counts`` the number of rows of
     each hash. Rows of a very frequent hash are first joined in shares; the
     one left of each share, a few thousand in all, then among themselves.
     """
@@ -77,8 +77,12 @@ def combinations(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     failed = stored(texts.select("id", "hash", "part", sum(bits[1:], bits[0]).alias("failed"), F.lit(1).alias("rows")), "failures")
     counts = stored(failed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")), "text-counts")
     # The copies join the other failures as rows with a bit of their own that count for no document.
-    copies = later_copies(texts, counts).distinct().withColumn("failed", F.lit(1 << len(bits))).withColumn("rows", F.lit(0))
-    each = failed.unionByName(copies).groupBy("id", "hash", "part").agg(F.bit_or("failed").alias("failed"), F.sum("rows").alias("docs"))
+    copies = later_copies(texts.select("id", "hash", "text"), counts).distinct()
+    copies = copies.select("id", "hash", F.lit(None).cast("string").alias("part"), F.lit(1 << len(bits)).alias("failed"), F.lit(0).alias("rows"))
+    both = failed.unionByName(copies).repartition("id", "hash").groupBy("id", "hash", "part").agg(F.bit_or("failed").alias("failed"), F.sum("rows").alias("docs"))
+    # One id and text may stand in several parts.
+    parts = F.collect_list(F.when(F.col("docs") > 0, F.struct("part", "docs")))
+    each = both.groupBy("id", "hash").agg(F.bit_or("failed").alias("failed"), parts.alias("parts")).select("id", "failed", F.inline("parts"))
     known = labels.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("of")).agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     each = each.join(known, F.col("id") == F.col("of"), "left")
     marked = lambda c: F.sum(F.when(F.col(c), F.col("docs")).otherwise(0)).alias(c)

@@ -156,5 +156,5 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Every document's personal data: counts of the basic kinds, their digest and all spans."""
     found = personal.find_personal(_t(spark, base, "documents"))
     basic = F.filter("spans", lambda s: s["basic"])
-    counts = [F.size(F.filter(basic, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in personal.BASIC]
+    counts = [personal.count_kind(basic, kind).alias(f"n_{kind}") for kind in personal.BASIC]
     return found.select("doc_id", *counts, F.sha2(personal.listed(basic), 256).alias("base_sha256"), personal.listed(F.col("spans")).alias("spans"))

@@ -200,11 +200,13 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
         for expand in parsers:
             expand(text, last + 1 - length, last + 1, found)
     spans = [(kind, *span, True) for kind in BASIC for span in found.basic[kind]]
-    taken = sorted((a, b) for _, a, b, _ in spans)
+    taken = bytearray(len(text) if found.added else 0)
+    for _, start, end, _ in spans if found.added else ():
+        taken[start:end] = b"x" * (end - start)
     for kind, start, end in sorted(found.added, key=lambda s: (s[1], -s[2], s[0])):
-        if not any(a < end and start < b for a, b in taken):
+        if not any(taken[start:end]):
             spans.append((kind, start, end, False))
-            taken.append((start, end))
+            taken[start:end] = b"x" * (end - start)
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
@@ -263,3 +265,8 @@ def mask_personal(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def listed(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def count_kind(spans: Column, kind: str) -> Column:
+    """Number of spans of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")

@@ -58,8 +58,8 @@ def test_filters_applied_in_turn(spark):
 
 
 def test_texts_that_share_a_hash_stay_apart(spark):
-    rows = [(i, 7, "", ("x", "y", "z")[i % 3]) for i in range(30)] + [(None, 7, "", "x")]
-    texts = spark.createDataFrame(rows, "id bigint, hash bigint, part string, text string").repartition(4)
+    rows = [(i, 7, ("x", "y", "z")[i % 3]) for i in range(30)] + [(None, 7, "x")]
+    texts = spark.createDataFrame(rows, "id bigint, hash bigint, text string").repartition(4)
     counts = texts.groupBy("hash").count().withColumnRenamed("count", "n")
     assert sorted(r["id"] for r in later_copies(texts, counts).distinct().collect()) == list(range(3, 30))
 
