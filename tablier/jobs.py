@@ -23,6 +23,7 @@ from tablier.schemas import CRM_KEY, DELIVERY_FIELDS, DELIVERY_FIRST_ONLY, DELIV
 from tablier.plans import backfill, customers, delivery, forecast, lateness, payroll, responses, sales, stock
 from tablier.session import scratch_dir
 from tablier.sinks import tables
+from tablier.sources.reports import parsed
 from tablier.sources.tables import read_table, table_path
 
 # Run clock of the jobs: the morning after the last business day of 2025.
@@ -40,18 +41,36 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 def _load(spark: SparkSession, rows: DataFrame, keys: list[str], day: str, name: str, table_dir: str | None, keep_existing=()) -> DataFrame:
     """Upsert ``rows`` into a stored table cut by the month of ``day``, a key column."""
     folder = table_dir or scratch_dir(spark, name)
-    tables.upsert(spark, folder, rows, keys, _month(day), keep_existing=keep_existing, run_ts=RUN_TS)
+    tables.upsert(spark, folder, rows, keys, tables.month(day), keep_existing=keep_existing, run_ts=RUN_TS)
     return tables.read_latest(spark, folder).select(*rows.columns)
 
 
-def _month(day: str) -> Column:
-    return F.date_format(day, "yyyy-MM")
+def _table(spark: SparkSession, base: str, name: str, slice_by: Column, table_dir: str | None) -> str:
+    """Folder of a stored table; a new one begins with the rows that ``<base>/<name>.parquet`` holds."""
+    folder = table_dir or scratch_dir(spark, name)
+    if not tables.is_sliced(spark, folder):
+        tables.create(spark, folder, _t(spark, base, name), slice_by)
+    return folder
+
+
+def _into_margin(spark: SparkSession, base: str, rows: DataFrame, table_dir: str | None, merge=sales.merge_margin) -> DataFrame:
+    """Merge ``rows`` into the stored margin table, month by month; returns the table."""
+    folder = _table(spark, base, "margin_store", tables.month("oper_day"), table_dir)
+    tables.update(spark, folder, rows, tables.month("oper_day"), lambda stored, new: merge(stored, new, RUN_TS))
+    return tables.read_latest(spark, folder)
+
+
+def _into_stock(spark: SparkSession, base: str, rows: DataFrame, table_dir: str | None) -> DataFrame:
+    """Merge rolled-up postings into the stored stock table, slice by slice of products; returns the table."""
+    folder = _table(spark, base, "stock_tx_store", stock.product_slice(), table_dir)
+    tables.update(spark, folder, rows, stock.product_slice(), lambda stored, new: stock.merge_stock(stored, new, RUN_TS))
+    return tables.read_latest(spark, folder)
 
 
 # ---------------------------------------------------------------- sales
-def margin_daily(spark: SparkSession, base: str) -> DataFrame:
+def margin_daily(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """Daily margin of 2025 merged into the stored margin table."""
-    return sales.margin_daily(_t(spark, base, "pos_lines"), _t(spark, base, "margin_store"), run_ts=RUN_TS)
+    return _into_margin(spark, base, sales.margin_report(_t(spark, base, "pos_lines")), table_dir)
 
 
 def agg_channel_split(spark: SparkSession, base: str) -> DataFrame:
@@ -196,14 +215,15 @@ def agg_document_rollup(spark: SparkSession, base: str) -> DataFrame:
     return stock.rollup(_t(spark, base, "stock_moves"))
 
 
-def stock_transactions(spark: SparkSession, base: str) -> DataFrame:
+def stock_transactions(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """Stock postings of 2025 merged into the stored stock table."""
-    return stock.stock_transactions(_t(spark, base, "stock_moves"), _t(spark, base, "stock_tx_store"), run_ts=RUN_TS)
+    return _into_stock(spark, base, stock.rollup(_t(spark, base, "stock_moves")), table_dir)
 
 
-def stock_lookback_reload(spark: SparkSession, base: str) -> DataFrame:
+def stock_lookback_reload(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """The last seven days before the run date reloaded into the stock table."""
-    return stock.stock_lookback_reload(_t(spark, base, "stock_moves"), _t(spark, base, "stock_tx_store"), AS_OF, 7, run_ts=RUN_TS)
+    low, high = predicates.resolve_lookback(AS_OF, 7)
+    return _into_stock(spark, base, stock.rollup(_t(spark, base, "stock_moves"), low, high), table_dir)
 
 
 def topk_period_sample(spark: SparkSession, base: str) -> DataFrame:
@@ -218,11 +238,11 @@ def batch_lifecycle(spark: SparkSession, base: str, table_dir: str | None = None
     return tables.read_latest(spark, folder)
 
 
-def batch_lifecycle_range_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Stored batch balances with July 2025 recomputed."""
-    return stock.lifecycle_range_refresh(
-        _t(spark, base, "lot_balances"), _t(spark, base, "stock_moves"), dt.date(2025, 7, 1), dt.date(2025, 8, 1)
-    )
+def batch_lifecycle_range_refresh(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+    """The stored table of batch balances with July 2025 recomputed."""
+    folder = _table(spark, base, "lot_balances", tables.month("snapshot_day"), table_dir)
+    stock.refresh_balances(spark, folder, _t(spark, base, "stock_moves"), dt.date(2025, 7, 1), dt.date(2025, 8, 1))
+    return tables.read_latest(spark, folder)
 
 
 def _rebuilt_discrepancies(spark: SparkSession, base: str, table_dir: str | None) -> DataFrame:
@@ -285,12 +305,12 @@ def clean_product_keys(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- report responses
 def _responses(spark: SparkSession, base: str, *kinds: str) -> DataFrame:
-    """Landed responses of the given kinds (else all); unusable ones are first written to a quarantine table."""
-    landed = _t(spark, base, "olap_responses")
-    if kinds:
-        landed = landed.where(F.col("report_kind").isin(*kinds))
-    tables.write_version(responses.quarantine(landed), scratch_dir(spark, "quarantine"))
-    return landed
+    """Landed responses of the given kinds (else all), parsed once; unusable ones are first written to a quarantine table."""
+    folder = scratch_dir(spark, "parsed-responses")
+    parsed(_t(spark, base, "olap_responses"), kinds).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    tables.write_version(responses.quarantine(rows), scratch_dir(spark, "quarantine"))
+    return rows
 
 
 def report_payload_scan(spark: SparkSession, base: str) -> DataFrame:
@@ -323,9 +343,10 @@ def clean_blank_labels(spark: SparkSession, base: str) -> DataFrame:
     return sales.discount_labels(_t(spark, base, "pos_lines"))
 
 
-def responses_to_margin(spark: SparkSession, base: str) -> DataFrame:
+def responses_to_margin(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """Margin responses merged into the stored margin table."""
-    return responses.margin_from_responses(_responses(spark, base, *responses.MARGIN_KINDS), _t(spark, base, "margin_store"), run_ts=RUN_TS)
+    rows = responses.margin_updates(_responses(spark, base, *responses.MARGIN_KINDS))
+    return _into_margin(spark, base, rows, table_dir, responses.merge_margin_updates)
 
 
 def responses_to_discount_types(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
@@ -352,9 +373,9 @@ def responses_to_delivery_timeline(spark: SparkSession, base: str, table_dir: st
     return _load(spark, rows, DELIVERY_KEY, "delivery_cooking_finish_time", "deliveries", table_dir, DELIVERY_FIRST_ONLY)
 
 
-def responses_to_stock_transactions(spark: SparkSession, base: str) -> DataFrame:
-    """Stock responses rolled up per response and merged into the stock table."""
-    return responses.stock_from_responses(_responses(spark, base, "stock_tx"), _t(spark, base, "stock_tx_store"), run_ts=RUN_TS)
+def responses_to_stock_transactions(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+    """Stock responses rolled up per response and merged into the stored stock table."""
+    return _into_stock(spark, base, responses.stock_updates(_responses(spark, base, "stock_tx")), table_dir)
 
 
 # ---------------------------------------------------------------- customers

@@ -125,4 +125,4 @@ def replace_range(stored: DataFrame, fresh: DataFrame, day: str, start: dt.date,
     if start >= end:
         return stored
     inside = (F.col(day) >= F.lit(start)) & (F.col(day) < F.lit(end))
-    return stored.where(~inside).unionByName(fresh.where(inside).select(*stored.columns))
+    return stored.where(~F.coalesce(inside, F.lit(False))).unionByName(fresh.where(inside).select(*stored.columns))

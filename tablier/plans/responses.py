@@ -16,13 +16,12 @@ from tablier.functions.cleaning import (
 )
 from tablier.operators.dedupe import last_per_key
 from tablier.operators.merge import merge_by_key
-from tablier.plans.stock import merge_stock
 from tablier.schemas import (
     MONEY,
     CRM_COLUMNS, CRM_KEY, DELIVERY_COLUMNS, DELIVERY_FIRST_ONLY, DELIVERY_KEY, MARGIN_COURIER, MARGIN_KEY,
     MARGIN_PICKUP, MARGIN_TOTAL,
 )
-from tablier.sources.reports import classify_responses, column_name, scan_fields, scan_records
+from tablier.sources.reports import classify_responses, column_name, parsed, scan_fields, scan_records
 
 APPLY_ORDER = ["fetched_at", "response_id", "record_no"]
 MEASURE_FIELDS = ("DishSumInt", "DiscountSum", "ProductCostBase.ProductCost", "Amount.StoreInOutTyped")
@@ -42,8 +41,7 @@ def payload_scan(responses: DataFrame) -> DataFrame:
 
 def quarantine(responses: DataFrame) -> DataFrame:
     """Responses set aside: error status or unreadable body, with the reason."""
-    c = classify_responses(responses)
-    return c.where(F.col("reason").isin("status", "unreadable")).select("response_id", "report_kind", "http_status", "reason")
+    return parsed(responses).where(F.col("reason").isin("status", "unreadable")).select("response_id", "report_kind", "http_status", "reason")
 
 
 def refetch_list(responses: DataFrame) -> DataFrame:
@@ -76,12 +74,8 @@ def hour_labels(lines: DataFrame, responses: DataFrame) -> DataFrame:
     return labels.select("hour_label", hour_label("hour_label").alias("hour"))
 
 
-def margin_from_responses(responses: DataFrame, store: DataFrame, run_ts=None) -> DataFrame:
-    """Margin records (total, courier, pickup) merged into the stored margin table.
-
-    Each record overwrites only its own three columns. A key first created by
-    a channel record gets 0 totals and NULL for the other channel.
-    """
+def margin_updates(responses: DataFrame) -> DataFrame:
+    """Margin figures that the responses give: one row per key, with a flag for each kind that has any."""
     recs = scan_records(responses, list(MARGIN_KINDS), ["Department", "OpenDate.Typed", "DishSumInt", "DiscountSum", "ProductCostBase.ProductCost"])
     recs = recs.where(_nonblank("Department") & _nonblank("OpenDate_Typed")).select(
         F.col("Department").alias("department"), business_day("OpenDate_Typed").alias("oper_day"), "report_kind", *APPLY_ORDER,
@@ -90,19 +84,22 @@ def margin_from_responses(responses: DataFrame, store: DataFrame, run_ts=None) -
     )
     last = last_per_key(recs, ["department", "oper_day", "report_kind"], APPLY_ORDER)
     aggs = []
-    guards = {}
-    defaults = {}
     for kind, cols in MARGIN_KINDS.items():
         hit = F.col("report_kind") == kind
-        flag = f"__has_{kind}"
-        aggs.append(F.max(hit).alias(flag))
-        for i, c in enumerate(cols):
-            aggs.append(F.max(F.when(hit, F.col(f"m{i}"))).alias(c))
-            guards[c] = flag
-    for c in MARGIN_TOTAL:
-        defaults[c] = 0
-    source = last.groupBy(*MARGIN_KEY).agg(*aggs)
-    return merge_by_key(store, source, MARGIN_KEY, guarded=guards, insert_defaults=defaults, stamp_column="updated_at", run_ts=run_ts)
+        aggs += [F.max(hit).alias(f"has_{kind}"), *[F.max(F.when(hit, F.col(f"m{i}"))).alias(c) for i, c in enumerate(cols)]]
+    return last.groupBy(*MARGIN_KEY).agg(*aggs)
+
+
+def merge_margin_updates(store: DataFrame, updates: DataFrame, run_ts=None) -> DataFrame:
+    """Merge ``margin_updates`` into the stored margin table.
+
+    Each kind overwrites only its own three columns. A key first created by
+    a channel gets 0 totals and NULL for the other channel.
+    """
+    guards = {c: f"has_{kind}" for kind, cols in MARGIN_KINDS.items() for c in cols}
+    return merge_by_key(
+        store, updates, MARGIN_KEY, guarded=guards, insert_defaults=dict.fromkeys(MARGIN_TOTAL, 0), stamp_column="updated_at", run_ts=run_ts
+    )
 
 
 def discount_types_from_responses(responses: DataFrame) -> DataFrame:
@@ -190,11 +187,11 @@ STOCK_FIELDS = {
 }
 
 
-def stock_from_responses(responses: DataFrame, store: DataFrame, run_ts=None) -> DataFrame:
-    """Stock records rolled up per response and merged into the stored stock table.
+def stock_updates(responses: DataFrame) -> DataFrame:
+    """Stock records rolled up per response, ready to be merged into the stored stock table.
 
-    Responses apply one after another, so for each merge key the rows of the
-    latest response holding it win; stored rows no response touches stay.
+    Responses apply one after another, so for each merge key the row of the
+    latest response holding it wins.
     """
     recs = scan_records(responses, ["stock_tx"], [*STOCK_FIELDS.values(), "DateTime.DateTyped", "Amount.StoreInOutTyped"])
     postings = recs.select(
@@ -206,10 +203,8 @@ def stock_from_responses(responses: DataFrame, store: DataFrame, run_ts=None) ->
     per_response = _rollup_per_response(postings)
     route = F.when(F.col("document").isNull(), F.col("oper_day"))
     keyed = per_response.withColumn("__day_key", route)
-    latest = last_per_key(
-        keyed, ["department", "product_num", "document", "transaction_type", "__day_key"], ["fetched_at", "response_id"]
-    ).drop("__day_key", "fetched_at", "response_id")
-    return merge_stock(store, latest, run_ts)
+    latest = last_per_key(keyed, ["department", "product_num", "document", "transaction_type", "__day_key"], ["fetched_at", "response_id"])
+    return latest.drop("__day_key", "fetched_at", "response_id")
 
 
 def _rollup_per_response(postings: DataFrame) -> DataFrame:

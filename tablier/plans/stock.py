@@ -10,22 +10,26 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablier.functions.cleaning import canonical_code
-from tablier.functions.predicates import in_period, include, resolve_lookback
-from tablier.operators.lifecycle import batch_balances, replace_range
+from tablier.functions.predicates import in_period, include
+from tablier.operators.lifecycle import batch_balances
 from tablier.operators.merge import merge_by_key
 from tablier.operators.reconcile import discrepancies
 from tablier.operators.reports import document_rollup
 from tablier.operators.topk import period_sample
 from tablier.schemas import MONEY, QTY, STOCK_QUANTITY_CANDIDATES
+from tablier.sinks import tables
 
 YEAR_START = dt.date(2025, 1, 1)
 YEAR_END = dt.date(2026, 1, 1)
 YEAR_LAST = dt.date(2025, 12, 31)
 
+# A stored stock table is cut by product into so many slices, since a document's row may move to another day.
+SLICES = 64
+
 ROUTE_KEY = ["department", "product_num", "document", "transaction_type", "__day_key"]
 
 
@@ -58,6 +62,11 @@ def conform(rows: DataFrame, target: DataFrame) -> DataFrame:
     return rows if q == "turnover" else rows.withColumnRenamed("turnover", q)
 
 
+def product_slice() -> Column:
+    """The slice of the stored stock table that a product's rows are in."""
+    return F.pmod(F.xxhash64("department", "product_num"), F.lit(SLICES))
+
+
 def merge_stock(store: DataFrame, rows: DataFrame, run_ts=None) -> DataFrame:
     """Merge rolled-up rows into the stored stock table by their own keys.
 
@@ -80,15 +89,6 @@ def stock_transactions(postings: DataFrame, store: DataFrame, start=YEAR_START,
     return merge_stock(store, rollup(postings, start, end, departments, products), run_ts)
 
 
-def stock_lookback_reload(postings: DataFrame, store: DataFrame, as_of, days: int = 7, start=None, end=None, run_ts=None) -> DataFrame:
-    """The default incremental run: the ``days`` days before ``as_of``, merged.
-
-    Explicit dates are used only when both are given.
-    """
-    low, high = resolve_lookback(as_of, days, start, end)
-    return stock_transactions(postings, store, low, high, run_ts=run_ts)
-
-
 def stock_sample(store: DataFrame, start=dt.date(2025, 12, 25), end=YEAR_END, n: int = 10) -> DataFrame:
     """First stored stock rows of a period as a load check."""
     return period_sample(
@@ -103,12 +103,10 @@ def lifecycle(postings: DataFrame, snap_start=YEAR_START, snap_end=YEAR_LAST, *,
     return batch_balances(postings, snap_start, snap_end, move_key=move_key)
 
 
-def lifecycle_range_refresh(stored: DataFrame, postings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Recompute stored balances for snapshot days in ``[start, end)`` only."""
-    if start >= end:
-        return stored
-    fresh = batch_balances(postings, start, end - dt.timedelta(days=1))
-    return replace_range(stored, fresh, "snapshot_day", start, end)
+def refresh_balances(spark: SparkSession, table_dir: str, postings: DataFrame, start: dt.date, end: dt.date) -> None:
+    """Recompute the balances of snapshot days in ``[start, end)`` in a table stored by month."""
+    if start < end:
+        tables.replace_days(spark, table_dir, batch_balances(postings, start, end - dt.timedelta(days=1)), "snapshot_day", start, end)
 
 
 def discrepancy_summary(rows: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ one, so a failed write never leaves a half table and nothing already written
 is overwritten. Merges read the latest version and write the next one; old
 versions stay for readers still using them and for audit.
 
-Tables loaded by ``upsert`` are cut into slices, such as months. A load then
-writes a folder ``changes=<time>-<id>`` with new copies of the slices that it
-touches, and readers take each slice from the newest folder that has it.
+Tables made by ``create`` or ``upsert`` are cut into slices, such as months. A
+load then writes a folder ``changes=<time>-<id>`` with new copies of the slices
+that it touches, and readers take each slice from the newest folder that has
+it. ``compact`` copies all current slices into one folder, so that readers need
+not look into older ones.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablier.operators.lifecycle import replace_range
 from tablier.operators.merge import merge_by_key, stamp
 
 # Column that a table is cut by; it names folders and is not in the table's files.
@@ -59,9 +62,11 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def slice_folders(spark: SparkSession, table_dir: str) -> dict[str, str]:
-    """The newest committed folder of each slice of a table loaded by ``upsert``."""
+    """The newest committed folder of each slice of a table cut into slices."""
     root, newest = table_dir.rstrip("/"), {}
-    for load in sorted(_folders(spark, root, ("changes=",), committed=True)):
+    loads = sorted(_folders(spark, root, ("changes=", "complete="), committed=True), key=lambda name: name.split("=")[1])
+    whole = max((k for k, name in enumerate(loads) if name.startswith("complete=")), default=0)
+    for load in loads[whole:]:
         newest |= {part: f"{root}/{load}/{part}" for part in _folders(spark, f"{root}/{load}", (f"{SLICE}=",))}
     return newest
 
@@ -115,6 +120,82 @@ def merge_into(spark: SparkSession, table_dir: str, source: DataFrame, keys: Seq
     return write_version(merge_by_key(current, source, keys, **merge_options), table_dir)
 
 
+def month(day: str) -> Column:
+    """Slices a table by the months of a day column."""
+    return F.date_format(day, "yyyy-MM")
+
+
+def is_sliced(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a table cut into slices exists under ``table_dir``."""
+    return exists(spark, f"{table_dir.rstrip('/')}/schema/_SUCCESS")
+
+
+def _write_slices(table: DataFrame, folder: str, slice_by: Column, empty: Sequence[str] = ()) -> None:
+    """Write ``table`` in slices; those named in ``empty`` exist even if no row falls in them."""
+    fs, root = _fs(table.sparkSession, folder)
+    for part in empty:
+        fs.mkdirs(table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(root, part))
+    sliced = table.withColumn(SLICE, slice_by)
+    sliced.hint("rebalance", F.col(SLICE)).write.mode("append").partitionBy(SLICE).parquet(folder)
+
+
+def _read_slices(spark: SparkSession, table_dir: str, parts: Sequence[str]) -> DataFrame:
+    """The stored rows of some slices."""
+    empty, newest = spark.read.parquet(f"{table_dir}/schema"), slice_folders(spark, table_dir)
+    held = [newest[part] for part in parts if part in newest]
+    return spark.read.schema(empty.schema).parquet(*held) if held else empty
+
+
+def create(spark: SparkSession, table_dir: str, rows: DataFrame, slice_by: Column) -> None:
+    """Make a table cut into slices from its first rows, as they are."""
+    root = table_dir.rstrip("/")
+    _write_slices(rows, f"{root}/{_new_name('changes')}", slice_by)
+    # Readers see the table once this is there.
+    spark.createDataFrame([], rows.schema).write.parquet(f"{root}/schema")
+
+
+def update(spark: SparkSession, table_dir: str, rows: DataFrame, slice_by: Column, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge ``rows`` into a table cut into slices, rewriting only the slices they fall in.
+
+    ``merge`` gets the stored rows of these slices and the new rows, and returns
+    what is to be stored. ``slice_by`` must follow from the merge's key alone, so
+    that a stored row never moves to another slice.
+    """
+    root = table_dir.rstrip("/")
+    # Written down first, the rows are computed once and their folders name the slices to read.
+    load = f"{root}/{_new_name('load')}"
+    _write_slices(rows, load, slice_by)
+    touched = _folders(spark, load, (f"{SLICE}=",))
+    if touched:
+        loaded = spark.read.schema(rows.schema).parquet(*[f"{load}/{part}" for part in touched])
+        _write_slices(merge(_read_slices(spark, root, touched), loaded), f"{root}/{_new_name('changes')}", slice_by)
+    fs, made = _fs(spark, load)
+    fs.delete(made, True)
+
+
+def replace_days(spark: SparkSession, table_dir: str, rows: DataFrame, day: str, start: dt.date, end: dt.date) -> None:
+    """Replace the days of ``[start, end)`` in a table sliced by the months of ``day``.
+
+    Stored days that ``rows`` lacks become empty; rows outside the range are
+    ignored. Months outside it keep their files; an empty range changes nothing.
+    """
+    if start >= end:
+        return
+    root, last = table_dir.rstrip("/"), end - dt.timedelta(days=1)
+    count = (last.year - start.year) * 12 + last.month - start.month + 1
+    numbers = [divmod(start.year * 12 + start.month - 1 + k, 12) for k in range(count)]
+    parts = [f"{SLICE}={year:04}-{of_year + 1:02}" for year, of_year in numbers]
+    stored = _read_slices(spark, root, parts)
+    kept = replace_range(stored, rows, day, start, end)
+    _write_slices(kept, f"{root}/{_new_name('changes')}", month(day), parts)
+
+
+def compact(spark: SparkSession, table_dir: str, slice_by: Column) -> None:
+    """Copy all current slices of a table into one folder, from which readers then start."""
+    root = table_dir.rstrip("/")
+    _write_slices(read_latest(spark, root), f"{root}/{_new_name('complete')}", slice_by)
+
+
 def upsert(
     spark: SparkSession,
     table_dir: str,
@@ -128,31 +209,15 @@ def upsert(
 ) -> None:
     """Load ``rows`` into a stored table by ``keys``, rewriting only the slices they fall in.
 
-    ``slice_by`` must follow from the key alone, so that a stored row never
-    moves to another slice. The first load creates the table. Stored rows that
-    ``rows`` lack stay, inserted and matched ones are stamped, and
-    ``keep_existing`` columns are written on insert only.
+    ``slice_by`` must follow from the key alone. The first load creates the
+    table. Stored rows that ``rows`` lack stay, inserted and matched ones are
+    stamped, and ``keep_existing`` columns are written on insert only.
     """
-    root = table_dir.rstrip("/")
+    if not is_sliced(spark, table_dir):
+        create(spark, table_dir, stamp(rows, [stamp_column], run_ts), slice_by)
+        return
 
-    def write(table: DataFrame, folder: str) -> None:
-        sliced = table.withColumn(SLICE, slice_by)
-        sliced.hint("rebalance", F.col(SLICE)).write.partitionBy(SLICE).parquet(f"{root}/{folder}")
+    def merge(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+        return merge_by_key(stored, loaded, keys, keep_existing=keep_existing, stamp_column=stamp_column, run_ts=run_ts)
 
-    if not exists(spark, f"{root}/schema/_SUCCESS"):
-        first = stamp(rows, [stamp_column], run_ts)
-        spark.createDataFrame([], first.schema).write.parquet(f"{root}/schema")
-        write(first, _new_name("changes"))
-        return
-    # Written down first, the rows are computed once and their folders name the slices to read.
-    load = _new_name("load")
-    write(rows, load)
-    touched = _folders(spark, f"{root}/{load}", (f"{SLICE}=",))
-    if not touched:
-        return
-    empty, newest = spark.read.parquet(f"{root}/schema"), slice_folders(spark, root)
-    held = [newest[part] for part in touched if part in newest]
-    current = spark.read.schema(empty.schema).parquet(*held) if held else empty
-    loaded = spark.read.schema(rows.schema).parquet(*[f"{root}/{load}/{part}" for part in touched])
-    merged = merge_by_key(current, loaded, keys, keep_existing=keep_existing, stamp_column=stamp_column, run_ts=run_ts)
-    write(merged, _new_name("changes"))
+    update(spark, table_dir, rows, slice_by, merge)

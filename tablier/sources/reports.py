@@ -92,11 +92,40 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return responses.mapInPandas(run, schema).select(*[c for c in cols if c != "body"], "reason", "records")
 
 
-def _usable(responses: DataFrame, kinds: Sequence[str] | None) -> DataFrame:
-    r = responses.where(F.col("http_status") == 200)
-    if kinds:
-        r = r.where(F.col("report_kind").isin(list(kinds)))
-    return r.select(*_META, "body")
+PARSED_SCHEMA = (
+    "response_id bigint, report_kind string, fetched_at timestamp_ntz, http_status int, reason string, records int, "
+    "record_no int, fields map<string, string>"
+)
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """All that later steps need of the responses, each body parsed once.
+
+    Every response has a row of its own with ``reason`` and ``records`` as
+    ``classify_responses`` gives them, and one more row for each record that is
+    an object: its place in the list (from 0) and its fields as text.
+    """
+    def run(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            rows = []
+            for r_id, kind, at, status, body in pdf.itertuples(index=False):
+                reason, data = parse_body(body) if status == 200 else (REASON_STATUS, None)
+                rows.append((r_id, kind, at, status, reason, None if data is None else len(data), None, None))
+                for i, item in enumerate(data or ()):
+                    if isinstance(item, dict):
+                        rows.append((r_id, kind, at, status, None, None, i, {k: value_text(v) for k, v in item.items()}))
+            out = pd.DataFrame(rows, columns=[*_META, "http_status", "reason", "records", "record_no", "fields"])
+            yield out.astype({"fetched_at": "datetime64[us]", "records": "Int32", "record_no": "Int32"})
+
+    return responses.select(*_META, "http_status", "body").mapInPandas(run, PARSED_SCHEMA)
+
+
+def parsed(responses: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+    """Responses of some kinds, parsed now unless they already are."""
+    chosen = responses.where(F.col("report_kind").isin(list(kinds))) if kinds else responses
+    return chosen if "fields" in responses.columns else parse_responses(chosen)
 
 
 def scan_fields(responses: DataFrame, kinds: Sequence[str] | None = None, fields: Sequence[str] | None = None) -> DataFrame:
@@ -106,39 +135,8 @@ def scan_fields(responses: DataFrame, kinds: Sequence[str] | None = None, fields
     position in the list), field, value (text as written). A missing member
     gives no row; list elements that are not objects give none either.
     """
-    wanted = set(fields) if fields else None
-    src = _usable(responses, kinds)
-
-    def run(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            rid, kind, fat, rec, fld, val = [], [], [], [], [], []
-            for r_id, r_kind, r_at, body in zip(pdf["response_id"], pdf["report_kind"], pdf["fetched_at"], pdf["body"]):
-                reason, data = parse_body(body)
-                if reason is not None:
-                    continue
-                for i, item in enumerate(data):
-                    if not isinstance(item, dict):
-                        continue
-                    for k, v in item.items():
-                        if wanted is not None and k not in wanted:
-                            continue
-                        rid.append(r_id)
-                        kind.append(r_kind)
-                        fat.append(r_at)
-                        rec.append(i)
-                        fld.append(k)
-                        val.append(value_text(v))
-            if not rid:  # nothing usable in this batch: emit no frame at all
-                continue
-            yield pd.DataFrame(
-                {"response_id": rid, "report_kind": kind, "fetched_at": pd.Series(fat, dtype="datetime64[us]"),
-                 "record_no": pd.Series(rec, dtype="int32"), "field": fld, "value": val}
-            )
-
-    schema = "response_id bigint, report_kind string, fetched_at timestamp_ntz, record_no int, field string, value string"
-    return src.mapInPandas(run, schema)
+    rows = parsed(responses, kinds).where("record_no IS NOT NULL").select(*_META, "record_no", F.explode("fields").alias("field", "value"))
+    return rows.where(F.col("field").isin(list(fields))) if fields else rows
 
 
 def scan_records(responses: DataFrame, kinds: Sequence[str] | None, fields: Sequence[str]) -> DataFrame:
@@ -149,45 +147,8 @@ def scan_records(responses: DataFrame, kinds: Sequence[str] | None, fields: Sequ
     (``OpenDate.Typed`` becomes ``OpenDate_Typed``). A missing member or
     JSON null is NULL.
     """
-    fields = list(fields)
-    src = _usable(responses, kinds)
-
-    def run(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            rows = {"response_id": [], "report_kind": [], "fetched_at": [], "record_no": []}
-            cols = {f: [] for f in fields}
-            for r_id, r_kind, r_at, body in zip(pdf["response_id"], pdf["report_kind"], pdf["fetched_at"], pdf["body"]):
-                reason, data = parse_body(body)
-                if reason is not None:
-                    continue
-                for i, item in enumerate(data):
-                    if not isinstance(item, dict):
-                        continue
-                    rows["response_id"].append(r_id)
-                    rows["report_kind"].append(r_kind)
-                    rows["fetched_at"].append(r_at)
-                    rows["record_no"].append(i)
-                    for f in fields:
-                        cols[f].append(value_text(item.get(f)))
-            if not rows["response_id"]:  # nothing usable in this batch
-                continue
-            out = pd.DataFrame(
-                {
-                    "response_id": rows["response_id"], "report_kind": rows["report_kind"],
-                    "fetched_at": pd.Series(rows["fetched_at"], dtype="datetime64[us]"),
-                    "record_no": pd.Series(rows["record_no"], dtype="int32"),
-                    **{f"__f{j}": cols[f] for j, f in enumerate(fields)},
-                }
-            )
-            yield out
-
-    schema = "response_id bigint, report_kind string, fetched_at timestamp_ntz, record_no int, " + ", ".join(
-        f"__f{j} string" for j in range(len(fields))
-    )
-    out = src.mapInPandas(run, schema)
-    return out.select(*_META, "record_no", *[F.col(f"__f{j}").alias(column_name(f)) for j, f in enumerate(fields)])
+    rows = parsed(responses, kinds).where("record_no IS NOT NULL")
+    return rows.select(*_META, "record_no", *[F.col("fields")[f].alias(column_name(f)) for f in fields])
 
 
 def column_name(field: str) -> str:
