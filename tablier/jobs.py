@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablier.functions import predicates
-from tablier.operators import merge, reconcile, reports
+from tablier.operators import lifecycle, merge, reconcile, reports
 from tablier.schemas import CRM_KEY, DELIVERY_FIELDS, DELIVERY_FIRST_ONLY, DELIVERY_KEY, MARGIN_KEY
-from tablier.plans import backfill, customers, delivery, forecast, lateness, payroll, responses, sales, stock
+from tablier.plans import backfill, customers, delivery, forecast, lateness, payroll, reorder, responses, sales, stock
 from tablier.session import scratch_dir
 from tablier.sinks import tables
 from tablier.sources.reports import parsed
 from tablier.sources.tables import read_table, table_path
+from tablier.streaming import changelog
 
 # Run clock of the jobs: the morning after the last business day of 2025.
 AS_OF = dt.date(2026, 1, 1)
@@ -73,6 +74,28 @@ def margin_daily(spark: SparkSession, base: str, table_dir: str | None = None) -
     return _into_margin(spark, base, sales.margin_report(_t(spark, base, "pos_lines")), table_dir)
 
 
+def margin_incremental_load(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+    """The stored margin table after recomputing the restaurant days whose lines landed since they were stored."""
+    folder, lines = _table(spark, base, "margin_store", tables.month("oper_day"), table_dir), _t(spark, base, "pos_lines")
+    due = scratch_dir(spark, "due-days")
+    sales.due_days(lines, tables.read_latest(spark, folder)).write.parquet(due)
+    chosen = lines.join(spark.read.parquet(due).withColumnRenamed("oper_day", "open_date"), ["department", "open_date"], "left_semi")
+    return _into_margin(spark, base, sales.margin_report(chosen), folder)
+
+
+def margin_stream_compaction(spark: SparkSession, base: str, table_dir: str | None = None, log_dir: str | None = None) -> DataFrame:
+    """The stored margin table with the waiting changes of its log folded in.
+
+    Without a log, a new one begins with the changes in ``<base>/margin_changes.parquet``.
+    """
+    folder, log = _table(spark, base, "margin_store", tables.month("oper_day"), table_dir), log_dir
+    if log is None:
+        log = scratch_dir(spark, "margin-log")
+        changelog.add_changes(_t(spark, base, "margin_changes"), log)
+    changelog.fold(spark, log, lambda changes: _into_margin(spark, base, sales.latest_changes(changes), folder, sales.merge_changes))
+    return tables.read_latest(spark, folder)
+
+
 def agg_channel_split(spark: SparkSession, base: str) -> DataFrame:
     """Daily margin report of 2025 before any merge."""
     return sales.margin_report(_t(spark, base, "pos_lines"))
@@ -176,6 +199,11 @@ def delivery_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return delivery.delivery_time_quantiles(_deliveries(spark, base))
 
 
+def peak_couriers_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Deliveries, couriers and the most couriers at one moment per restaurant and clock hour."""
+    return delivery.peak_couriers_hourly(_deliveries(spark, base))
+
+
 # ---------------------------------------------------------------- payroll
 def sheet_grid_scan(spark: SparkSession, base: str) -> DataFrame:
     """Payroll sheet rows by cell position."""
@@ -238,6 +266,14 @@ def batch_lifecycle(spark: SparkSession, base: str, table_dir: str | None = None
     return tables.read_latest(spark, folder)
 
 
+def batch_balances_after_counts(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+    """Batch balances for every day of 2025 that restart from each manual count."""
+    folder = table_dir or scratch_dir(spark, "counted-balances")
+    inputs = _t(spark, base, "stock_moves"), _t(spark, base, "stock_counts")
+    tables.rebuild(spark, folder, lambda: lifecycle.balances_after_counts(*inputs, stock.YEAR_START, stock.YEAR_LAST))
+    return tables.read_latest(spark, folder)
+
+
 def batch_lifecycle_range_refresh(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
     """The stored table of batch balances with July 2025 recomputed."""
     folder = _table(spark, base, "lot_balances", tables.month("snapshot_day"), table_dir)
@@ -304,8 +340,13 @@ def clean_product_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- report responses
-def _responses(spark: SparkSession, base: str, *kinds: str) -> DataFrame:
-    """Landed responses of the given kinds (else all), parsed once; unusable ones are first written to a quarantine table."""
+def _responses(spark: SparkSession, base: str, *kinds: str, landed: DataFrame | None = None) -> DataFrame:
+    """Landed responses of the given kinds (else all), parsed once; unusable ones are first written to a quarantine table.
+
+    ``landed`` are responses that went through this before.
+    """
+    if landed is not None:
+        return landed
     folder = scratch_dir(spark, "parsed-responses")
     parsed(_t(spark, base, "olap_responses"), kinds).write.parquet(folder)
     rows = spark.read.parquet(folder)
@@ -343,39 +384,70 @@ def clean_blank_labels(spark: SparkSession, base: str) -> DataFrame:
     return sales.discount_labels(_t(spark, base, "pos_lines"))
 
 
-def responses_to_margin(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+def responses_to_margin(spark: SparkSession, base: str, table_dir: str | None = None, landed: DataFrame | None = None) -> DataFrame:
     """Margin responses merged into the stored margin table."""
-    rows = responses.margin_updates(_responses(spark, base, *responses.MARGIN_KINDS))
+    rows = responses.margin_updates(_responses(spark, base, *responses.MARGIN_KINDS, landed=landed))
     return _into_margin(spark, base, rows, table_dir, responses.merge_margin_updates)
 
 
-def responses_to_discount_types(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+def responses_to_discount_types(spark: SparkSession, base: str, table_dir: str | None = None, landed: DataFrame | None = None) -> DataFrame:
     """Discount-type responses loaded by key, last record winning."""
-    rows = responses.discount_types_from_responses(_responses(spark, base, "discount_types"))
+    rows = responses.discount_types_from_responses(_responses(spark, base, "discount_types", landed=landed))
     return _load(spark, rows, DISCOUNT_KEY, "oper_day", "discount-types", table_dir)
 
 
-def responses_to_load_hourly(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+def responses_to_load_hourly(spark: SparkSession, base: str, table_dir: str | None = None, landed: DataFrame | None = None) -> DataFrame:
     """Hourly responses loaded by key, last record winning."""
-    rows = responses.load_hourly_from_responses(_responses(spark, base, "load_hourly"))
+    rows = responses.load_hourly_from_responses(_responses(spark, base, "load_hourly", landed=landed))
     return _load(spark, rows, HOURLY_KEY, "oper_day", "load-hourly", table_dir)
 
 
-def responses_to_crm_orders(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+def responses_to_crm_orders(spark: SparkSession, base: str, table_dir: str | None = None, landed: DataFrame | None = None) -> DataFrame:
     """CRM responses loaded under the four-column key."""
-    rows = responses.crm_orders_from_responses(_responses(spark, base, "crm_sales"))
+    rows = responses.crm_orders_from_responses(_responses(spark, base, "crm_sales", landed=landed))
     return _load(spark, rows, CRM_KEY, "close_time", "crm-orders", table_dir)
 
 
-def responses_to_delivery_timeline(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+def responses_to_delivery_timeline(spark: SparkSession, base: str, table_dir: str | None = None, landed: DataFrame | None = None) -> DataFrame:
     """Delivery responses loaded by key; the first load fixes three columns."""
-    rows = responses.delivery_timeline_from_responses(_responses(spark, base, "delivery_light"))
+    rows = responses.delivery_timeline_from_responses(_responses(spark, base, "delivery_light", landed=landed))
     return _load(spark, rows, DELIVERY_KEY, "delivery_cooking_finish_time", "deliveries", table_dir, DELIVERY_FIRST_ONLY)
 
 
-def responses_to_stock_transactions(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+def responses_to_stock_transactions(spark: SparkSession, base: str, table_dir: str | None = None, landed: DataFrame | None = None) -> DataFrame:
     """Stock responses rolled up per response and merged into the stored stock table."""
-    return _into_stock(spark, base, responses.stock_updates(_responses(spark, base, "stock_tx")), table_dir)
+    return _into_stock(spark, base, responses.stock_updates(_responses(spark, base, "stock_tx", landed=landed)), table_dir)
+
+
+# Tables fed by report responses: the job that loads each, the kinds of reports and the measure of its control total.
+RESPONSE_TABLES = {
+    "margin": (responses_to_margin, tuple(responses.MARGIN_KINDS), "revenue"),
+    "discount_types": (responses_to_discount_types, ("discount_types",), "revenue"),
+    "load_hourly": (responses_to_load_hourly, ("load_hourly",), "revenue"),
+    "crm_sales": (responses_to_crm_orders, ("crm_sales",), "dish_sum_int"),
+    "delivery_light": (responses_to_delivery_timeline, ("delivery_light",), None),
+    "stock_tx": (responses_to_stock_transactions, ("stock_tx",), "turnover"),
+}
+
+
+def reports_nightly_run(spark: SparkSession, base: str, tables_dir: str | None = None) -> DataFrame:
+    """Load all landed responses into the six tables they feed; one row per table with what was used and stored.
+
+    The tables are folders under ``tables_dir``, named as in the result's ``target``.
+    """
+    root = (tables_dir or scratch_dir(spark, "report-tables")).rstrip("/")
+    landed, report = _responses(spark, base), []
+    _table(spark, base, "margin_store", tables.month("oper_day"), f"{root}/margin")
+    _table(spark, base, "stock_tx_store", stock.product_slice(), f"{root}/stock_tx")
+    for target, (load, kinds, measure) in RESPONSE_TABLES.items():
+        folder = f"{root}/{target}"
+        before = tables.read_latest(spark, folder).count() if tables.is_sliced(spark, folder) else 0
+        after = load(spark, base, folder, landed.where(F.col("report_kind").isin(*kinds)))
+        total = F.coalesce(F.sum(measure), F.lit(0)) if measure else F.lit(None)
+        stored = after.agg(F.count(F.lit(1)), total.cast("decimal(28,4)")).first()
+        report.append((target, *responses.usage(landed, kinds), before, *stored))
+    kind = "target string, responses bigint, quarantined bigint, without_data bigint, rows_before bigint, rows_after bigint, control_total decimal(28,4)"
+    return spark.createDataFrame(report, kind)
 
 
 # ---------------------------------------------------------------- customers
@@ -410,6 +482,11 @@ def hourly_orders_forecast(spark: SparkSession, base: str) -> DataFrame:
     return forecast.hourly_orders_forecast(_t(spark, base, "pos_lines"))
 
 
+def customer_reorder_model(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each phone known before December 2025 orders again in December."""
+    return reorder.reorder_probability(_t(spark, base, "pos_lines"))
+
+
 def late_delivery_model(spark: SparkSession, base: str) -> DataFrame:
     """Probability that each delivery from November 2025 on arrives late."""
     return lateness.late_delivery_model(_deliveries(spark, base))

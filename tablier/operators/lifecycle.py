@@ -25,6 +25,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablier.operators.dedupe import last_per_key
 from tablier.schemas import BALANCE_COLUMNS, QTY
 
 KEY = ["department", "product_num"]
@@ -54,6 +55,12 @@ def batch_balances(
     ``snap_end`` all count, including those before ``snap_start``; the
     product name is the least over all postings.
     """
+    daily = named_daily_net(postings, move_key)
+    return _balances(daily.withColumn("first_day", F.lit(snap_start)).withColumn("last_day", F.lit(snap_end)), KEY)
+
+
+def named_daily_net(postings: DataFrame, move_key: str | None = "move_id") -> DataFrame:
+    """Net turnover per product and day, with the least product name over all its postings."""
     p = postings
     if move_key:
         p = p.groupBy(*KEY, "oper_day", move_key, "product_name").agg(F.any_value("turnover").alias("turnover"))
@@ -66,46 +73,49 @@ def batch_balances(
     # reuses this one partitioning.
     parts = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     daily = daily.repartition(parts, *KEY)
-    running = Window.partitionBy(*KEY).orderBy("oper_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*KEY)
-    cum = daily.select(
-        *KEY, "oper_day", "net",
-        F.min("__name").over(whole).alias("product_name"),
+    return daily.select(*KEY, "oper_day", "net", F.min("__name").over(Window.partitionBy(*KEY)).alias("product_name"))
+
+
+def _balances(daily: DataFrame, key: list[str]) -> DataFrame:
+    """Live batches for every day from ``first_day`` to ``last_day``, first in, first out within each ``key``."""
+    running = Window.partitionBy(*key).orderBy("oper_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = daily.where(F.col("oper_day") <= F.col("last_day")).select(
+        *key, "oper_day", "net", "product_name", "first_day", "last_day",
         F.sum(F.when(F.col("net") > 0, F.col("net")).otherwise(F.lit(0))).over(running).alias("receipts"),
         F.sum(F.when(F.col("net") < 0, -F.col("net")).otherwise(F.lit(0))).over(running).alias("issues"),
-    ).where(F.col("oper_day") <= F.lit(snap_end))
+    )
     # A positive day is a batch (its value: receipts so far), a negative day
     # an issue (its value: issues so far). Sorted by value descending, the
     # issue days before a batch are exactly those whose cumulative issues
     # reach its receipts, and the earliest of them is the day it runs out.
     kind = F.when(F.col("net") > 0, 0).otherwise(1)
     value = F.when(F.col("net") > 0, F.col("receipts")).otherwise(F.col("issues"))
-    by_value = Window.partitionBy(*KEY).orderBy(value.desc(), kind.desc()).rowsBetween(
+    by_value = Window.partitionBy(*key).orderBy(value.desc(), kind.desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     lives = cum.where(F.col("net") != 0).select(
-        *KEY, "product_name", "oper_day", "net", "receipts", kind.alias("kind"),
+        *key, "product_name", "oper_day", "net", "receipts", "first_day", "last_day", kind.alias("kind"),
         F.min(F.when(kind == 1, F.col("oper_day"))).over(by_value).alias("dies_on"),
     ).where(F.col("kind") == 0)
-    first = F.greatest(F.col("oper_day"), F.lit(snap_start))
-    last = F.least(F.coalesce(F.date_sub("dies_on", 1), F.lit(snap_end)), F.lit(snap_end))
+    first = F.greatest("oper_day", "first_day")
+    last = F.least(F.date_sub("dies_on", 1), F.col("last_day"))
     alive = lives.where(first <= last).select(
-        *KEY, "product_name", F.col("oper_day").alias("production_day"), F.col("net").alias("qty"), "receipts",
+        *key, "product_name", F.col("oper_day").alias("production_day"), F.col("net").alias("qty"), "receipts",
         F.explode(F.sequence(first, last)).alias("snapshot_day"),
     )
     # Issues to date on each live day: the cumulative issues of the last
     # posting day on or before it, found by a running window over both.
     issues_type = cum.schema["issues"].dataType
     marks = cum.select(
-        *KEY, F.lit(None).cast("string").alias("product_name"), F.col("oper_day").alias("snapshot_day"), "issues",
+        *key, F.lit(None).cast("string").alias("product_name"), F.col("oper_day").alias("snapshot_day"), "issues",
         F.lit(0).alias("kind"), F.lit(None).cast("date").alias("production_day"),
         F.lit(None).cast(cum.schema["net"].dataType).alias("qty"), F.lit(None).cast(cum.schema["receipts"].dataType).alias("receipts"),
     )
     probes = alive.select(
-        *KEY, "product_name", "snapshot_day", F.lit(None).cast(issues_type).alias("issues"), F.lit(1).alias("kind"),
+        *key, "product_name", "snapshot_day", F.lit(None).cast(issues_type).alias("issues"), F.lit(1).alias("kind"),
         "production_day", "qty", "receipts",
     )
-    by_day = Window.partitionBy(*KEY).orderBy("snapshot_day", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_day = Window.partitionBy(*key).orderBy("snapshot_day", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = (
         marks.unionByName(probes)
         .select("*", F.last("issues", ignorenulls=True).over(by_day).alias("issued"))
@@ -116,6 +126,40 @@ def batch_balances(
     return out.where(F.col("qty_closing") > 0).select(*BALANCE_COLUMNS)
 
 
+def balances_after_counts(postings: DataFrame, counts: DataFrame, snap_start: dt.date, snap_end: dt.date) -> DataFrame:
+    """Batch balances as in ``batch_balances`` that restart from each manual count of a product.
+
+    A count states the stock at the end of its ``anchor_day``: from then on only
+    the batches it lists, those of later days and later issues count. Counts
+    without a production day, or with one after the count, are ignored; of
+    several counts of one batch the last entered holds.
+    """
+    counts = counts.where("production_day <= anchor_day").select(*KEY, "anchor_day", "production_day", "qty_fact", "entered_at", "count_id")
+    counts = last_per_key(counts, [*KEY, "anchor_day", "production_day"], ["entered_at", "count_id"])
+    anchors = counts.select(*KEY, "anchor_day").distinct()
+    daily = named_daily_net(postings)
+    # A posting day belongs to the last count before it; one on the day of a count is part of what was counted.
+    marks = daily.select(*KEY, "oper_day", "net", "product_name", F.lit(None).cast("date").alias("anchor_day")).unionByName(
+        anchors.select(*KEY, F.col("anchor_day").alias("oper_day"), "anchor_day"), allowMissingColumns=True
+    )
+    in_turn = Window.partitionBy(*KEY).orderBy("oper_day", F.col("anchor_day").asc_nulls_first())
+    placed = marks.select(
+        *KEY, "oper_day", "net", F.min("product_name").over(Window.partitionBy(*KEY)).alias("product_name"), F.col("anchor_day").alias("anchor"),
+        F.last("anchor_day", ignorenulls=True).over(in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("counted_on"),
+        F.first("anchor_day", ignorenulls=True).over(in_turn.rowsBetween(1, Window.unboundedFollowing)).alias("next_anchor"),
+    )
+    posted = placed.where("anchor IS NULL").drop("anchor")
+    # Each count's batches take the place of the postings before it.
+    heads = placed.where("anchor IS NOT NULL").select(*KEY, "product_name", "next_anchor", F.col("anchor").alias("anchor_day"))
+    counted = counts.where("qty_fact > 0").join(heads, [*KEY, "anchor_day"]).select(
+        *KEY, F.col("production_day").alias("oper_day"), F.col("qty_fact").cast(daily.schema["net"].dataType).alias("net"),
+        "product_name", F.col("anchor_day").alias("counted_on"), "next_anchor",
+    )
+    spans = posted.unionByName(counted).withColumn("first_day", F.greatest(F.col("counted_on"), F.lit(snap_start)))
+    spans = spans.withColumn("last_day", F.least(F.date_sub("next_anchor", 1), F.lit(snap_end)))
+    return _balances(spans.drop("next_anchor"), [*KEY, "counted_on"])
+
+
 def replace_range(stored: DataFrame, fresh: DataFrame, day: str, start: dt.date, end: dt.date) -> DataFrame:
     """Stored rows outside ``[start, end)`` plus fresh rows inside it.
 

@@ -21,7 +21,8 @@ YEAR_START = dt.date(2025, 1, 1)
 YEAR_END = dt.date(2026, 1, 1)
 
 
-def _phone_lines(lines: DataFrame, department: str | None) -> DataFrame:
+def phone_lines(lines: DataFrame, department: str | None) -> DataFrame:
+    """Valid lines that have a phone; ``department`` as in ``counted_lines``."""
     counted = counted_lines(lines, department=department)
     return counted.select(
         phone_digits("delivery_phone").alias("phone"), "order_id", "line_id", "department", "open_date", "dish_sum_int"
@@ -30,7 +31,7 @@ def _phone_lines(lines: DataFrame, department: str | None) -> DataFrame:
 
 def customer_summary(lines: DataFrame) -> DataFrame:
     """One row per phone: orders, revenue, first and last day, restaurants used."""
-    p = _phone_lines(lines, department=None).repartition("order_id")
+    p = phone_lines(lines, department=None).repartition("order_id")
     per_line = p.groupBy("phone", "order_id", "department", "line_id").agg(
         F.any_value("open_date").alias("open_date"), F.any_value("dish_sum_int").alias("dish_sum_int")
     )
@@ -48,7 +49,7 @@ def customer_summary(lines: DataFrame) -> DataFrame:
 
 def new_customers_monthly(lines: DataFrame) -> DataFrame:
     """Per restaurant and month: customers, and those ordering for the first time anywhere."""
-    p = _phone_lines(lines, department="nonempty")
+    p = phone_lines(lines, department="nonempty")
     cells = p.groupBy("department", F.trunc("open_date", "month").alias("month"), "phone").agg(
         F.min("open_date").alias("__first_here")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablier.functions.cleaning import minutes_between
@@ -65,6 +65,39 @@ def delivery_timeline(lines: DataFrame, start=YEAR_START, end=YEAR_LAST, departm
     return merge_by_key(store, resolved, DELIVERY_KEY, keep_existing=DELIVERY_FIRST_ONLY, stamp_column="updated_at", run_ts=run_ts)
 
 
+def _hour(time: Column) -> Column:
+    """Start of the clock hour of a time without a zone."""
+    return time - F.make_dt_interval(mins=F.minute(time), secs=F.date_part(F.lit("SECOND"), time))
+
+
+def peak_couriers_hourly(deliveries: DataFrame, most_hours: int = 24) -> DataFrame:
+    """Deliveries and couriers on the road per restaurant and clock hour, and the most couriers at one moment.
+
+    Trips are cut at full hours, so every step works on one restaurant's hour.
+    There, a courier's trip counts from where their earlier ones have ended; a
+    running sum over starts and ends then gives the couriers at each moment. Trips
+    without both times, or longer than ``most_hours``, are left out.
+    """
+    sent, came = F.col("delivery_send_time"), F.col("delivery_actual_time")
+    trips = deliveries.where((came > sent) & (came - sent <= F.make_dt_interval(hours=F.lit(most_hours))))
+    hour, tick = F.make_dt_interval(hours=F.lit(1)), F.expr("INTERVAL '0.000001' SECOND")
+    cut = trips.select("department", F.col("delivery_courier").alias("courier"), sent.alias("start"), came.alias("end"), F.explode(F.sequence(_hour(sent), _hour(came - tick), hour)).alias("hour_start"))
+    cut = cut.withColumn("start", F.greatest("start", "hour_start")).withColumn("end", F.least(F.col("end"), F.col("hour_start") + hour))
+    own = Window.partitionBy("department", "hour_start", "courier").orderBy("start", "end")
+    busy = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    cut = cut.select("*", F.row_number().over(own).alias("trip"), F.greatest("start", busy).alias("free"))
+    sets_out = (F.col("free") < F.col("end")).cast("int")
+    moves = F.array(F.struct(F.col("free").alias("at"), sets_out.alias("change")), F.struct(F.col("end").alias("at"), (-sets_out).alias("change")))
+    events = cut.select("department", "hour_start", "trip", F.posexplode(moves).alias("last", "move")).select("*", "move.at", "move.change")
+    # Of moves at one moment, those that end a trip come first.
+    moment = Window.partitionBy("department", "hour_start").orderBy("at", "change").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return events.withColumn("on_road", F.sum("change").over(moment)).groupBy("department", "hour_start").agg(
+        F.count(F.when(F.col("last") == 0, 1)).alias("deliveries"),
+        F.count(F.when((F.col("last") == 0) & (F.col("trip") == 1), 1)).alias("couriers"),
+        F.max("on_road").alias("peak_couriers"),
+    )
+
+
 def delivery_backfill(lines: DataFrame, start=YEAR_START, end=YEAR_LAST, chunk_days: int = 7, departments=None) -> DataFrame:
     """The table a chunked backfill of ``[start, end]`` leaves, computed in one pass.
 

@@ -8,6 +8,8 @@ gives the same table in one aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,13 @@ def quarantine(responses: DataFrame) -> DataFrame:
     return parsed(responses).where(F.col("reason").isin("status", "unreadable")).select("response_id", "report_kind", "http_status", "reason")
 
 
+def usage(parsed_responses: DataFrame, kinds: Sequence[str]) -> tuple[int, int, int]:
+    """Responses of some kinds, how many of them are set aside, and how many of the others have no records."""
+    own = parsed_responses.where(F.col("record_no").isNull() & F.col("report_kind").isin(*kinds))
+    unusable = F.coalesce(F.col("reason").isin("status", "unreadable"), F.lit(False))
+    return tuple(own.agg(F.count(F.lit(1)), F.count(F.when(unusable, 1)), F.count(F.when(~unusable & (F.coalesce("records", F.lit(0)) == 0), 1))).first())
+
+
 def refetch_list(responses: DataFrame) -> DataFrame:
     """Requests whose latest response is unusable, with that response and why."""
     c = classify_responses(responses)

@@ -88,6 +88,28 @@ def margin_daily(lines: DataFrame, store: DataFrame, start=YEAR_START, end=YEAR_
     return merge_margin(store, margin_report(lines, start, end, departments), run_ts)
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Versions of margin rows folded into one row per key: each column's value from its last version that has one."""
+    value = lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), F.col("version"))).alias(c)
+    return changes.groupBy(*MARGIN_KEY).agg(*[value(c) for c in MARGIN_COLUMNS if c not in MARGIN_KEY])
+
+
+def merge_changes(store: DataFrame, changes: DataFrame, run_ts=None) -> DataFrame:
+    """Merge ``latest_changes`` into the stored margin table; a column without a value stays as stored."""
+    columns = [c for c in MARGIN_COLUMNS if c not in MARGIN_KEY]
+    flagged = changes.select("*", *[F.col(c).isNotNull().alias(f"has_{c}") for c in columns])
+    return merge_by_key(store, flagged, MARGIN_KEY, guarded={c: f"has_{c}" for c in columns}, stamp_column="updated_at", run_ts=run_ts)
+
+
+def due_days(lines: DataFrame, store: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Restaurant days with a counted line that landed after their stored row was written, or without such a row."""
+    counted = counted_lines(lines, start, end).withColumnRenamed("open_date", "oper_day")
+    landed = counted.groupBy(*MARGIN_KEY).agg(F.max("exported_at").alias("landed_at"))
+    known = store.groupBy(*MARGIN_KEY).agg(F.max("updated_at").alias("updated_at"))
+    due = landed.join(known, list(MARGIN_KEY), "left").where("updated_at IS NULL OR updated_at < landed_at")
+    return due.select(*MARGIN_KEY)
+
+
 def discount_types_daily(
     lines: DataFrame,
     start=YEAR_START,

@@ -55,10 +55,15 @@ def _folders(spark: SparkSession, path: str, prefixes: tuple[str, ...], committe
     ]
 
 
+def versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Folders of all committed whole versions, oldest first."""
+    root = table_dir.rstrip("/")
+    return [f"{root}/{name}" for name in sorted(_folders(spark, root, ("version=",), committed=True))]
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the latest committed whole version of a table, or None."""
-    names = _folders(spark, table_dir, ("version=",), committed=True)
-    return f"{table_dir.rstrip('/')}/{max(names)}" if names else None
+    return max(versions(spark, table_dir), default=None)
 
 
 def slice_folders(spark: SparkSession, table_dir: str) -> dict[str, str]:

@@ -7,7 +7,7 @@ from tests.oracle import compare
 
 DELIVERY_JOBS = [
     "delivery_timeline", "delivery_backfill", "delivery_lateness_daily", "courier_daily_load",
-    "delivery_stage_durations", "chunked_backfill",
+    "delivery_stage_durations", "chunked_backfill", "peak_couriers_hourly",
 ]
 
 

@@ -54,3 +54,26 @@ def test_late_model_ranks_and_calibrates(spark, sf001):
     assert all(0 <= p <= 1 for p, _ in pairs)
     assert _auc(pairs) >= 0.65
     assert abs(sum(p for p, _ in pairs) / len(pairs) - sum(1 for _, y in pairs if y) / len(pairs)) <= 0.05
+
+
+def test_reorder_model_ranks_like_order_counts_and_is_calibrated(spark, sf001):
+    from tablier.plans.customers import phone_lines
+
+    lines = phone_lines(spark.read.parquet(os.path.join(sf001, "pos_lines.parquet")), None)
+    orders = {r.phone: r.n for r in lines.where("open_date < '2025-12-01'").groupBy("phone").agg(F.count_distinct("order_id").alias("n")).collect()}
+    came = {r.phone for r in lines.where("open_date BETWEEN '2025-12-01' AND '2025-12-31'").select("phone").distinct().collect()}
+    rows = {r.phone: r.reorder_probability for r in jobs.customer_reorder_model(spark, sf001).collect()}
+    assert rows.keys() == orders.keys() and len(rows) >= 300 and all(0 <= p <= 1 for p in rows.values())
+    assert _auc([(p, k in came) for k, p in rows.items()]) >= _auc([(n, k in came) for k, n in orders.items()]) - 0.03
+    assert abs(sum(rows.values()) - len(came & rows.keys())) <= 0.05 * len(rows)
+
+
+def test_reorder_model_reads_nothing_after_its_cutoff_and_works_without_history(spark, sf0001):
+    from tablier.plans.reorder import reorder_probability
+
+    lines = spark.read.parquet(os.path.join(sf0001, "pos_lines.parquet"))
+    first = lines.agg(F.min("open_date")).first()[0]
+    known = reorder_probability(lines, dt.date(2025, 9, 1))
+    assert sorted(known.collect()) == sorted(reorder_probability(lines.where("open_date < '2025-09-01'"), dt.date(2025, 9, 1)).collect())
+    early = reorder_probability(lines, first.replace(day=1) + dt.timedelta(days=31 if first.day == 1 else 32), months=1)
+    assert all(0 <= r.reorder_probability <= 1 for r in early.collect())

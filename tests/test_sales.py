@@ -7,7 +7,7 @@ from tests.oracle import compare
 SALES_JOBS = [
     "margin_daily", "agg_channel_split", "discount_types_daily", "load_hourly", "crm_orders",
     "crm_key_collisions", "order_totals", "sales_quality_counts", "missing_sales_days", "weekday_hour_profile",
-    "margin_store_drift",
+    "margin_store_drift", "margin_incremental_load", "margin_stream_compaction",
 ]
 
 
