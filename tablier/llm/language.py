@@ -7,6 +7,7 @@ is compressed with each, and the smallest result names its language.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -16,16 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablier.llm.storage import small, stored
 from tablier.llm.words import slices
 
-# Bounds of the sample that a dictionary is made of, for each language.
+# Bounds of the labelled sample that a dictionary is made of, for each language: texts drawn, and characters of those used.
 SAMPLE_DOCS = 300
-SAMPLE_CHARS = 600
+SAMPLE_CHARS = 180_000
 
 # Text bytes compressed at once, so that a dictionary counts in every part of a long text.
 PART_BYTES = 8192
 
-LEVEL = 3
+LEVEL = 5
 UNKNOWN = "und"
 
 # Below this share of bytes saved against the runner-up a result isn't relied on.
@@ -36,18 +38,27 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
     """A text sample of each language from labelled rows.
 
     About ``SAMPLE_DOCS`` texts are drawn for each language by the hash of
-    the text, and ``SAMPLE_CHARS`` characters taken from the middle of each.
-    Rows without text or language are ignored.
+    the text, and whole texts taken from them until the sample is full. Rows
+    without text or language are ignored.
     """
-    rows = labelled.select(F.lower(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    # One row per language, so the join below gets a small side of known size.
-    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    drawn = rows.join(counts, "lang").where(F.pmod(F.xxhash64("text"), F.col("n")) < SAMPLE_DOCS)
-    middle = F.greatest(F.floor((F.length("text") - SAMPLE_CHARS) / 2), F.lit(0)).cast("int") + 1
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
+    counts = stored(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "language-counts")
+    # Texts are drawn where they are; only those drawn are moved.
+    drawn = rows.join(small(counts), "lang").where(F.pmod(F.xxhash64("text"), F.col("n")) < SAMPLE_DOCS)
     samples = defaultdict(set)
-    for row in drawn.select("lang", F.substring("text", middle, F.lit(SAMPLE_CHARS)).alias("text")).distinct().toLocalIterator():
+    for row in drawn.select("lang", F.lower("text").alias("text")).distinct().toLocalIterator():
         samples[row["lang"]].add(row["text"])
-    return {lang: "\n".join(sorted(texts)).encode() for lang, texts in sorted(samples.items())}
+    return {lang: _joined(texts) for lang, texts in sorted(samples.items())}
+
+
+def _joined(texts: set[str]) -> bytes:
+    """Whole texts of ``SAMPLE_CHARS`` characters in all, or one longer one; with equal samples no language is favoured."""
+    chosen, held = [], 0
+    for text in sorted(texts, key=lambda t: zlib.crc32(t.encode())):
+        if not chosen or held + len(text) <= SAMPLE_CHARS:
+            chosen.append(text)
+            held += len(text)
+    return "\n".join(chosen).encode()
 
 
 @lru_cache(maxsize=2)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablier.llm.storage import stored
+from tablier.llm.storage import small, stored
 
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 1024
@@ -73,8 +73,8 @@ def packed(sizes: DataFrame, seed: int = 0) -> DataFrame:
     source with most of the rows is spread over many windows.
     """
     buckets = F.greatest(F.ceil(F.col("docs") / BUCKET_DOCS), F.lit(1))
-    counts = sizes.groupBy("source").agg(F.count(F.lit(1)).alias("docs"))
-    rows = sizes.join(counts, sizes["source"].eqNullSafe(counts["source"])).select(
+    counts = stored(sizes.groupBy("source").agg(F.count(F.lit(1)).alias("docs")), "source-counts")
+    rows = sizes.join(small(counts), sizes["source"].eqNullSafe(counts["source"])).select(
         sizes["*"], F.pmod(F.xxhash64("id", F.lit(seed)), buckets).alias("bucket")
     )
     inner = Window.partitionBy("source", "bucket").orderBy("id", "size").rowsBetween(Window.unboundedPreceding, -1)
@@ -113,8 +113,9 @@ def slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int
     plan = plan.withColumn("n", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("bigint"))
     shards = F.greatest(F.ceil(F.sum("n").over(Window.partitionBy(F.lit(0))) / shard_blocks), F.lit(1))
     plan = plan.withColumn("shards", shards).where("n > 0")
-    # Two steps, so that the slots of a large source are made by many tasks.
-    runs = plan.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / 4096)))).repartition("source", "run")
+    # Two steps, so that the slots of a large source are made by many tasks; with a stated number these are not joined again.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = plan.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / 4096)))).repartition(tasks, "source", "run")
     last = F.least(F.col("n"), (F.col("run") + 1) * 4096) - 1
     each = runs.withColumn("slot", F.explode(F.sequence(F.col("run") * 4096, last)))
     turn = F.floor(F.col("slot") / F.col("blocks"))
@@ -125,19 +126,20 @@ def slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int
 def mixture(docs: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
     """The pieces of documents that fill the slots.
 
-    ``docs`` has ``id, source, size`` (see ``sized``) and may have more
-    columns, which stay. Adds ``shard, pass, block``, and ``first`` and
-    ``words``: where the piece begins in its document and how long it is.
-    Documents without words have no piece.
+    ``docs`` has ``id, source, size`` (see ``sized``); other columns are not
+    carried along. Adds ``shard, pass, block``, and ``first`` and ``words``:
+    where the piece begins in its document and how long it is. Documents
+    without words have no piece.
     """
-    inside = packed(docs.where("size > 0"), seed)
+    inside = packed(docs.where("size > 0").select("id", "source", "size"), seed)
     first = F.floor(F.col("start") / block_words)
     last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
     pieces = inside.withColumn("block", F.explode(F.sequence(first, last)))
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     pieces = pieces.withColumn("first", begin - F.col("start")).withColumn("words", end - begin).drop("start")
-    drawn = slots(targets, block_words, seed=seed).withColumnsRenamed({"source": "of", "block": "drawn"})
+    # Written first, the slots have a known size, by which Spark chooses how to join them.
+    drawn = stored(slots(targets, block_words, seed=seed).withColumnsRenamed({"source": "of", "block": "drawn"}), "slots")
     return pieces.join(drawn, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("drawn"))).drop("of", "drawn")
 
 
@@ -151,6 +153,6 @@ def mixed_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sizes = stored(sized(docs, id_col, text_col, source_col), "text-sizes")
     targets = stored(source_targets(sizes), "source-targets")
     taken = mixture(sizes, targets, seed=seed).groupBy(F.col("id").alias("of_id")).agg(F.sum("words").alias("taken"))
-    rows = sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    rows = sizes.join(small(targets).withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     rows = rows.join(taken, F.col("id").eqNullSafe(F.col("of_id")), "left")
     return rows.select(F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))

@@ -3,21 +3,22 @@
 Two words are alike by the letter sequences they share, gaps allowed but
 discounted, so ``i-d-i-o-t`` and ``idiiot`` stay close to ``idiot``. The
 kernel is approximated by its values against a few landmark words (Nyström's
-method), which leaves a linear machine. It is trained on the sentences of
-labelled documents: a clean document has only clean sentences, and a toxic one
-has at least one toxic sentence, whose worst word is the evidence.
+method), which leaves a linear machine. It is trained on labelled texts: a clean
+one has only clean words, and a toxic one has at least one toxic word, the
+worst by the machine's own judgement.
 """
 
 from __future__ import annotations
 
-import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -51,16 +52,16 @@ STEM = 4
 # A stem tells nothing of its own if a surer longer one has this share of its toxic documents.
 TOLD = 0.8
 
-# Distinct clean words that the machine is trained on, and how much more a toxic one counts.
-CLEAN_WORDS = 60_000
+# How much more a toxic word counts in training than a clean one.
 POSITIVE_WEIGHT = 5.0
 
 # Longer words are compared in overlapping windows of this many letters.
 WINDOW = 20
 
+# Words that the machine is trained on at a time.
+ROWS_AT_ONCE = 20_000
+
 MARKS = r"[^\pL\pN]+"
-INNER_MARKS = re.compile(r"[^\w\s.!?]|_")
-SENTENCE = re.compile(r"[.!?\n]+")
 
 # Words whose score a worker remembers; beyond this it starts afresh.
 REMEMBERED = 800_000
@@ -108,16 +109,15 @@ def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
 
     A landmark that is a whole word ends with ``END``, a stem doesn't.
     """
-    words = [f"{END}{w}{END}" for w in words]
     right = _codes([f"{END}{w}" for w in landmarks])
     norm = np.sqrt(np.maximum(_self_kernel(right), 1e-9))
     out = np.zeros((len(words), len(landmarks)), np.float32)
-    order = np.argsort([len(w) for w in words], kind="stable")
+    lengths = np.fromiter(map(len, words), np.int32, len(words)) + 2
+    order = np.argsort(lengths, kind="stable")
     for at in range(0, len(words), 2000):
         rows = order[at : at + 2000]
-        left = _codes([words[i] for i in rows])
+        left = _codes([f"{END}{words[i]}{END}" for i in rows])
         out[rows] = _raw_kernel(left, right) / norm
-    lengths = np.array([len(w) for w in words])
     # A word's own norm is that of its length when all its letters differ;
     # this depends on nothing else, and inserted letters cost little by it.
     typical = np.array([_typical_norm(n) for n in lengths.tolist()], np.float32)
@@ -132,14 +132,21 @@ def _among(landmarks: list[str]) -> np.ndarray:
 
 
 def _fit_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
-    """Linear support vector machine with squared hinge loss, by Newton steps; the last weight is the offset."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    w = np.zeros(x.shape[1])
-    ridge = penalty * np.eye(x.shape[1])
+    """Linear support vector machine with squared hinge loss, by Newton steps; the last weight is the offset.
+
+    Rows are taken some thousands at a time, so that little more than ``x`` is held.
+    """
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(30):
-        inside = y * (x @ w) < 1
-        a = x[inside] * weight[inside, None]
-        new = np.linalg.solve(ridge + a.T @ x[inside], a.T @ y[inside])
+        square, side = penalty * np.eye(len(w)), np.zeros(len(w))
+        for at in range(0, len(x), ROWS_AT_ONCE):
+            part = slice(at, at + ROWS_AT_ONCE)
+            inside = (weight[part] > 0) & (y[part] * (x[part] @ w[:-1] + w[-1]) < 1)
+            held = np.hstack([x[part][inside], np.ones((inside.sum(), 1))])
+            weighted = held * weight[part][inside, None]
+            square += weighted.T @ held
+            side += weighted.T @ y[part][inside]
+        new = np.linalg.solve(square, side)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -186,15 +193,10 @@ def _plain(words: pa.Array) -> list[str]:
     return pc.replace_substring_regex(pc.utf8_lower(words), MARKS, "").to_numpy(zero_copy_only=False).tolist()
 
 
-def _sentences(texts: list[str]) -> list[list[list[str]]]:
-    """The words of every sentence of every text."""
-    return [[words for s in SENTENCE.split(INNER_MARKS.sub("", t.lower())) if (words := s.split())] for t in texts]
-
-
-def _pick_landmarks(ranked: list[str], alike: float, most: int | None = None) -> list[str]:
+def _pick_landmarks(ranked: list[str], alike: float) -> list[str]:
     """The first stems and words of a ranking, leaving out those close to an earlier one."""
     picked: list[str] = []
-    while ranked and len(picked) != most:
+    while ranked:
         picked.append(ranked[0])
         near = similarities([w.removesuffix(END) for w in ranked], picked[-1:])[:, 0]
         ranked = [w for w, value in zip(ranked[1:], near[1:]) if value < alike]
@@ -204,107 +206,171 @@ def _pick_landmarks(ranked: list[str], alike: float, most: int | None = None) ->
 def fit(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic", sample_docs: int = SAMPLE_DOCS) -> Model:
     """Fit a model on about ``sample_docs`` documents of each class, drawn by the hash of their text.
 
-    Rows with a null text or label are ignored. Without toxic rows, or
-    without clean ones, the model calls nothing toxic.
+    Each document is reduced to its distinct words before it is gathered. Rows
+    with a null text or label are ignored. Without toxic rows, or without
+    clean ones, the model calls nothing toxic.
     """
     rows = labelled.select(F.col(text_col).alias("text"), (F.col(toxic_col) > 0).alias("toxic")).where("text IS NOT NULL AND toxic IS NOT NULL")
     counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return Model([], np.zeros(0), -1.0)
     n = F.when(F.col("toxic"), counts[True]).otherwise(counts[False])
-    sample = rows.where(F.pmod(F.xxhash64("text"), n) < sample_docs).distinct().toPandas().sort_values("text")
-    return fit_texts(sample.text[sample.toxic].tolist(), sample.text[~sample.toxic].tolist())
+    drawn = rows.where(F.pmod(F.xxhash64("text"), n) < sample_docs).distinct()
+    sample = drawn.select("toxic", F.sha2("text", 256).alias("order"), F.array_distinct(F.split("text", r"[\x20\x09-\x0D]+")).alias("words")).toArrow()
+    sample = sample.sort_by("order").drop_columns("order").combine_chunks()
+    return fit_bags(Bags.of(sample["words"].combine_chunks()), sample["toxic"].to_numpy())
 
 
-def _stems(word: str) -> list[str]:
-    """How a word begins, from ``STEM`` letters on; last the whole word with its end."""
-    return [*(word[:n] for n in range(STEM, len(word) + 1)), word + END]
+def fit_texts(toxic_texts: list[str], clean_texts: list[str]) -> Model:
+    """Fit a model on texts of both classes."""
+    words = pc.ascii_split_whitespace(pa.array([*toxic_texts, *clean_texts], pa.string()))
+    return fit_bags(Bags.of(words), np.repeat([True, False], [len(toxic_texts), len(clean_texts)]))
+
+
+@dataclass
+class Bags:
+    """The distinct words of many documents, as numbers: document ``i`` has ``codes[ends[i]:ends[i + 1]]``."""
+
+    words: list[str]
+    codes: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, lists: pa.ListArray) -> Bags:
+        """Number the plain words of documents given as lists of words."""
+        raw = lists.flatten().dictionary_encode()
+        kinds, words = pd.factorize(np.array(_plain(raw.dictionary), object), sort=True)
+        owner = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        cells = np.unique(owner * max(1, len(words)) + kinds[raw.indices.to_numpy()])
+        owner, codes = np.divmod(cells, max(1, len(words)))
+        real = np.array([w != "" for w in words], bool)[codes] if len(words) else np.zeros(0, bool)
+        return cls(words.tolist(), codes[real].astype(np.int32), np.searchsorted(owner[real], np.arange(len(lists) + 1)))
+
+    def __len__(self) -> int:
+        return len(self.ends) - 1
 
+    def __getitem__(self, at: int) -> np.ndarray:
+        return self.codes[self.ends[at] : self.ends[at + 1]]
 
-def _without_copies(docs: list[set[str]]) -> list[set[str]]:
-    """Documents, as sets of words, without those that share half their words with an earlier one.
+    def documents(self, chosen: np.ndarray) -> np.ndarray:
+        """In how many of the chosen documents each word stands."""
+        return np.bincount(self.codes[np.repeat(chosen, np.diff(self.ends))], minlength=len(self.words))
+
+    def most(self, value: np.ndarray, least: float) -> np.ndarray:
+        """The greatest value of a word in each document, ``least`` for those without words."""
+        out, filled = np.full(len(self), least), np.diff(self.ends) > 0
+        out[filled] = np.maximum.reduceat(value[self.codes], self.ends[:-1][filled])
+        return out
+
+
+def _first_copies(bags: Bags, chosen: np.ndarray) -> np.ndarray:
+    """The chosen documents that don't share half their words with an earlier one.
 
     Each word of a text copied often would otherwise seem to tell its class.
     """
     factors = np.random.default_rng(1).integers(1, 1 << 62, 12, dtype=np.uint64) | np.uint64(1)
-    kept, seen = [], {}
-    for words in filter(None, docs):
-        codes = np.array([zlib.crc32(w.encode("utf-8", "replace")) for w in words], np.uint64)
-        least = ((codes[:, None] + np.uint64(1)) * factors >> np.uint64(20)).min(axis=0).reshape(4, 3).tolist()
+    hashes = np.array([zlib.crc32(w.encode("utf-8", "replace")) + 1 for w in bags.words], np.uint64)
+    kept, seen = np.zeros(len(bags), bool), {}
+    for at in np.flatnonzero(chosen & (np.diff(bags.ends) > 0)):
+        words = bags[at]
+        least = (hashes[words][:, None] * factors >> np.uint64(20)).min(axis=0).reshape(4, 3).tolist()
         marks = [(k, *part) for k, part in enumerate(least)]
-        if any(2 * len(words & other) >= len(words | other) for mark in marks for other in seen.get(mark, ())):
+        near = {other for mark in marks for other in seen.get(mark, ())}
+        both = ((other, len(np.intersect1d(words, bags[other], assume_unique=True))) for other in near)
+        if any(2 * n >= len(words) + len(bags[other]) - n for other, n in both):
             continue
-        kept.append(words)
+        kept[at] = True
         for mark in marks:
-            seen.setdefault(mark, []).append(words)
+            seen.setdefault(mark, []).append(at)
     return kept
 
 
-def _telling(toxic_docs: Counter, clean_docs: Counter, common: float) -> list[str]:
+def _stems(word: str) -> list[str]:
+    """How a word begins, from ``STEM`` letters on; last the whole word with its end."""
+    return [*(word[:n] for n in range(STEM, len(word) + 1)), word + END]
+
+
+def _count_stems(bags: Bags, toxic: np.ndarray, clean: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The stems of toxic documents, with the toxic and the clean documents that have each."""
+    number: dict[str, int] = {}
+    for at in np.flatnonzero(bags.documents(toxic)).tolist():
+        for stem in _stems(bags.words[at]):
+            number.setdefault(stem, len(number))
+    # Stems of word i are found[ends[i]:ends[i + 1]].
+    found, ends = array("i"), array("q", [0])
+    for word in bags.words:
+        found.extend(number[stem] for stem in _stems(word) if stem in number)
+        ends.append(len(found))
+    found = np.frombuffer(found, np.int32) if found else np.zeros(0, np.int32)
+    counts = []
+    for chosen in (toxic, clean):
+        total = np.zeros(len(number), np.int64)
+        for at in np.flatnonzero(chosen):
+            parts = [found[ends[w] : ends[w + 1]] for w in bags[at]]
+            total[np.unique(np.concatenate(parts))] += 1
+        counts.append(total)
+    return list(number), *counts
+
+
+def _telling(stems: list[str], toxic: np.ndarray, clean: np.ndarray, common: float) -> list[str]:
     """Stems and words that stand in toxic documents more often than chance explains, most frequent there first.
 
     ``common`` is the share of toxic documents. Inflected forms of an insult
     may each be too rare to tell; together, by their stem, they do. A stem that
     tells little beyond a surer word or stem that begins with it is left out.
     """
-    def gain(toxic: int, clean: int) -> float:
-        share = toxic / max(1, toxic + clean)
-        if share <= common:
-            return 0.0
-        return toxic * np.log(share / common) + (clean * np.log((1 - share) / (1 - common)) if clean else 0.0)
-
+    share = toxic / np.maximum(1, toxic + clean)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = toxic * np.log(share / common) + np.where(clean > 0, clean * np.log((1 - share) / (1 - common)), 0)
     # Only stems that stand in several documents can tell at all, so only they count as tries.
-    least = np.log(max(1, sum(n > 4 for n in toxic_docs.values()))) + 2
-    sure = {stem: g for stem, n in toxic_docs.items() if (g := gain(n, clean_docs[stem])) > least}
+    least = np.log(max(1, (toxic > 4).sum())) + 2
+    sure = np.flatnonzero((share > common) & (gain > least)).tolist()
     told, telling = Counter(), []
-    for stem in sorted(sure, key=lambda w: (-sure[w], -len(w), w)):
-        if told[stem] >= TOLD * toxic_docs[stem]:
+    for at in sorted(sure, key=lambda k: (-gain[k], -len(stems[k]), stems[k])):
+        stem, docs = stems[at], int(toxic[at])
+        if told[stem] >= TOLD * docs:
             continue
-        telling.append(stem)
+        telling.append((-docs, len(telling), stem))
         for n in range(STEM, len(stem)):
-            told[stem[:n]] = max(told[stem[:n]], toxic_docs[stem])
-    return sorted(telling, key=lambda w: -toxic_docs[w])
+            told[stem[:n]] = max(told[stem[:n]], docs)
+    return [stem for *_, stem in sorted(telling)]
 
 
-def fit_texts(toxic_texts: list[str], clean_texts: list[str]) -> Model:
-    """Fit a model on texts of both classes."""
-    toxic_bags, clean_bags = map(_sentences, (toxic_texts, clean_texts))
-    toxic_sets, clean_sets = ([{w for s in doc for w in s} for doc in bags] for bags in (toxic_bags, clean_bags))
-    toxic_docs, clean_docs = (Counter(w for words in sets for w in words) for sets in (toxic_sets, clean_sets))
-    own = [_without_copies(sets) for sets in (toxic_sets, clean_sets)]
-    toxic_stems, clean_stems = (Counter(stem for words in sets for stem in {t for w in words for t in _stems(w)}) for sets in own)
-    telling = _telling(toxic_stems, clean_stems, len(own[0]) / max(1, len(own[0]) + len(own[1])))
-    suspects = _pick_landmarks(telling, COVERED)
-    if not suspects:
+def fit_bags(bags: Bags, toxic: np.ndarray) -> Model:
+    """Fit a model on the distinct words of labelled documents."""
+    toxic_docs, clean_docs = bags.documents(toxic), bags.documents(~toxic)
+    own = [_first_copies(bags, chosen) for chosen in (toxic, ~toxic)]
+    telling = _telling(*_count_stems(bags, *own), own[0].sum() / max(1, own[0].sum() + own[1].sum()))
+    landmarks = _pick_landmarks(telling, COVERED)
+    if not landmarks:
         return Model([], np.zeros(0), -1.0)
-    clean = [w for w, _ in clean_docs.most_common(CLEAN_WORDS)]
+    tells = set(telling)
+    # Each word is compared with each landmark once; ``known`` has a column for each.
+    known = similarities(bags.words, landmarks)
+    clean = clean_docs > 0
     # Clean words close to the suspects tell the machine where to stop.
-    nearest = similarities(clean, suspects).max(axis=1)
-    close = [clean[i] + END for i in np.argsort(-nearest, kind="stable")[:2000]]
-    landmarks = suspects + _pick_landmarks([w for w in close if w not in suspects], ALIKE, CLEAN_LANDMARKS)
+    close = np.where(clean & [w + END not in tells for w in bags.words], known.max(axis=1), -1)
+    for _ in range(CLEAN_LANDMARKS):
+        if close.max(initial=-1) < 0:
+            break
+        landmarks.append(bags.words[int(close.argmax())] + END)
+        near = similarities(bags.words, landmarks[-1:])
+        known, close = np.hstack([known, near]), np.where(near[:, 0] < ALIKE, close, -1)
+        close[bags.words.index(landmarks[-1][:-1])] = -1
     # Nyström's map: kernel values, scaled by the inverse root of the landmarks' own.
     value, vector = np.linalg.eigh(_among(landmarks))
     scale = (vector / np.sqrt(np.maximum(value, 1e-2))) @ vector.T
-    clean_x = similarities(clean, landmarks) @ scale
-    tells = set(telling)
-    evidence = {w for w in toxic_docs if clean_docs[w] < 0.02 * toxic_docs[w] and not tells.isdisjoint(_stems(w))}
-    words = sorted(w for w in toxic_docs if w not in clean_docs)
-    words_x = similarities(words, landmarks)
+    x = (known @ scale.astype(np.float32)).astype(np.float32)
+    evidence = np.array([n > 0 and c < 0.02 * n and not tells.isdisjoint(_stems(w)) for w, n, c in zip(bags.words, toxic_docs.tolist(), clean_docs.tolist())])
     for _ in range(3):
-        positives = sorted(evidence)
-        x = np.vstack([similarities(positives, landmarks) @ scale, clean_x])
-        y = np.repeat([1.0, -1.0], [len(positives), len(clean)])
-        w = _fit_machine(x, y, np.where(y > 0, POSITIVE_WEIGHT, 1.0))
-        model = Model(landmarks, scale @ w[:-1], float(w[-1]))
-        # The worst sentence of each toxic document gives its worst word, if
-        # the machine agrees; clean documents never hold it.
-        margin = dict(zip(words, (words_x @ model.weights + model.offset).tolist()))
-        worst = {max((w for s in doc for w in s), key=lambda w: margin.get(w, -9.0), default="") for doc in toxic_bags}
-        evidence |= {w for w in worst if margin.get(w, -9.0) > 0}
-    margin |= dict(zip(known := sorted(clean_docs), model.margins(known).tolist()))
-    worst = np.array([max((margin[w] for s in doc for w in s), default=-1.0) for doc in toxic_bags + clean_bags])
-    slope, shift = _fit_logistic(worst, np.repeat([1.0, 0.0], [len(toxic_bags), len(clean_bags)]))
-    return Model(landmarks, model.weights, model.offset, slope, shift)
+        w = _fit_machine(x, np.where(evidence, 1.0, -1.0), np.where(evidence, POSITIVE_WEIGHT, clean * 1.0))
+        margin = x @ w[:-1] + w[-1]
+        # The worst word of each toxic document is evidence too, if the
+        # machine agrees; clean documents never hold it.
+        worst = bags.most(np.where(clean, -9.0, margin), -9.0)[toxic]
+        evidence |= np.isin(margin, worst[worst > 0]) & ~clean
+    slope, shift = _fit_logistic(bags.most(margin, -1.0), toxic.astype(float))
+    return Model(landmarks, scale @ w[:-1], float(w[-1]), slope, shift)
 
 
 def _spelled_out(codes: np.ndarray, owner: np.ndarray, single: np.ndarray, letters: list[str]) -> list[tuple[int, str]]:
