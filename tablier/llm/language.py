@@ -27,6 +27,9 @@ SAMPLE_CHARS = 180_000
 # Text bytes compressed at once, so that a dictionary counts in every part of a long text.
 PART_BYTES = 8192
 
+# Marks and digits between words say nothing of a language; each run of them counts as a space.
+NO_LETTERS = r"[^\p{L}\p{M}]+"
+
 LEVEL = 5
 UNKNOWN = "und"
 
@@ -46,7 +49,7 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
     # Texts are drawn where they are; only those drawn are moved.
     drawn = rows.join(small(counts), "lang").where(F.pmod(F.xxhash64("text"), F.col("n")) < SAMPLE_DOCS)
     samples = defaultdict(set)
-    for row in drawn.select("lang", F.lower("text").alias("text")).distinct().toLocalIterator():
+    for row in drawn.select("lang", F.regexp_replace(F.lower("text"), NO_LETTERS, " ").alias("text")).distinct().toLocalIterator():
         samples[row["lang"]].add(row["text"])
     return {lang: _joined(texts) for lang, texts in sorted(samples.items())}
 
@@ -79,7 +82,7 @@ def _classify(batches: Iterable[pa.RecordBatch], samples: tuple[tuple[str, bytes
     for batch in slices(batches):
         found, margins = [], []
         letters = pc.match_substring_regex(batch.column("text"), r"\pL").to_pylist()
-        for text, worded in zip(pc.utf8_lower(batch.column("text")).to_pylist(), letters):
+        for text, worded in zip(pc.replace_substring_regex(pc.utf8_lower(batch.column("text")), NO_LETTERS, " ").to_pylist(), letters):
             if not worded or not languages:
                 found.append(UNKNOWN)
                 margins.append(0.0)

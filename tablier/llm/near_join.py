@@ -21,12 +21,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablier.llm.components import components
-from tablier.llm.storage import stored
+from tablier.llm.storage import remove, small, stored
 from tablier.llm.words import slices, words_of
+from tablier.session import scratch_dir
 
 # One number per order; each mixes the shingles' hashes in its own way.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -37,8 +38,15 @@ STEPS = [1]
 while STEPS[-1] < 1 << 40:
     STEPS.append(max(STEPS[-1] + 1, STEPS[-1] * 3 // 2))
 
-# Texts compared with each other in one task.
-BLOCK_TEXTS = 1000
+# Texts compared with each other in one task, and shingles of small groups that share a task.
+BLOCK_TEXTS = 1500
+TASK_SHINGLES = 1_000_000
+
+# A mark of more than this share of all texts is handled in parts.
+HOT_SHARE = 0.001
+
+# Sizes of compared sets in steps of so many times the greatest ratio of similar sets; wider steps move fewer sets twice.
+WIDE = 2
 
 
 def _mixed(values: np.ndarray, factor: int) -> np.ndarray:
@@ -86,7 +94,8 @@ def _marks(shingles: np.ndarray, factor: int, percent: int) -> np.ndarray:
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mixed(place, SUMMED))))
     step, first = bisect_right(STEPS, n), False
     marks = []
-    for frame in (step, step + 1) if 100 * n >= percent * STEPS[step] else (step,):
+    # Similar sets of greater size may lie some steps on.
+    for frame in range(step, bisect_right(STEPS, 100 * n // percent) + 1):
         differ = (100 - percent) * 2 * (STEPS[frame] - 1) // (100 + percent)
         spare = min(differ, 2) + differ // 16
         stretches = differ + 1 + spare
@@ -113,6 +122,17 @@ def _sign(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterat
         yield pa.record_batch(columns)
 
 
+def _frequent(signed: DataFrame, order: int) -> DataFrame:
+    """Marks of many texts, by a sample: ``mark, parts``; at most ``1 / HOT_SHARE`` times a text's marks.
+
+    It only decides how work is dealt out, never which texts are linked.
+    """
+    sample = signed.where(F.pmod(F.xxhash64("id"), F.lit(50)) == 0)
+    counts = sample.select(F.explode(f"marks_{order}").alias("mark")).groupBy("mark").agg(F.count(F.lit(1)).alias("n"))
+    least = max(5, sample.count() * HOT_SHARE)
+    return stored(counts.where(F.col("n") >= least).select("mark", F.ceil(F.col("n") / least * 2).alias("parts")), "frequent-marks")
+
+
 def _divided(signed: DataFrame, groups: DataFrame | None, order: int) -> DataFrame:
     """Groups of texts that share marks under one more order: ``id, part``.
 
@@ -121,9 +141,13 @@ def _divided(signed: DataFrame, groups: DataFrame | None, order: int) -> DataFra
     """
     rows = signed.select("id", f"marks_{order}") if groups is None else groups.join(signed.select("id", f"marks_{order}"), "id")
     keys = ["mark"] if groups is None else ["part", "mark"]
-    postings = rows.select("id", *keys[:-1], F.explode(f"marks_{order}").alias("mark"))
-    heads = postings.groupBy(*keys).agg(F.min("id").alias("head"), F.max("id").alias("other")).where("head <> other").drop("other")
-    links = postings.join(heads, keys).where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
+    postings = rows.select("id", *keys[:-1], F.explode(f"marks_{order}").alias("mark")).join(small(_frequent(signed, order)), "mark", "left")
+    postings = postings.withColumn("of", F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)))
+    # Every text is linked to the first one with its mark, and for frequent marks the first ones of all parts to each other.
+    first = lambda *by: F.min("id").over(Window.partitionBy(*by)).alias("b")
+    links = postings.select(F.col("id").alias("a"), first(*keys, "of"))
+    heads = postings.where("parts > 1").groupBy(*keys, "of").agg(F.min("id").alias("id")).select(F.col("id").alias("a"), first(*keys))
+    links = links.where("a <> b").unionByName(heads.where("a <> b")).distinct()
     return stored(components(links).withColumnsRenamed({"node": "id", "component": "part"}), "candidate-groups")
 
 
@@ -155,11 +179,11 @@ def _compare(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []})
 
 
-def _similar(texts: DataFrame, members: DataFrame, words: int, percent: int, kind: str) -> DataFrame:
+def _similar(texts: DataFrame, members: DataFrame, words: int, percent: int, kind: str, tasks: int) -> DataFrame:
     """Links among the texts of each group: ``a, b``, enough to connect all that are similar.
 
     A group of many texts is divided into blocks, and each two blocks are
-    compared in a task of their own.
+    compared in a task of their own. Small groups share ``tasks`` tasks.
     """
     sizes = members.groupBy("part").agg(F.count(F.lit(1)).alias("texts"))
     sizes = sizes.withColumn("blocks", F.ceil(F.col("texts") / BLOCK_TEXTS))
@@ -174,8 +198,7 @@ def _similar(texts: DataFrame, members: DataFrame, words: int, percent: int, kin
     sets = chosen.mapInArrow(to_sets, f"id {kind}, part bigint, blocks bigint, block bigint, shingles array<bigint>")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = sets.withColumn("other", other).select("id", "part", "shingles", "blocks", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
-    # Small groups share tasks, about a thousand to each call.
-    few = F.pmod(F.xxhash64("part"), F.lit(256))
+    few = F.pmod(F.xxhash64("part"), F.lit(tasks))
     keyed = pairs.withColumn("task", F.when(F.col("blocks") > 1, F.xxhash64("part", "x", "y")).otherwise(few)).drop("blocks", "x", "y")
     return keyed.groupBy("task").applyInPandas(lambda rows: _compare(rows, percent), f"a {kind}, b {kind}")
 
@@ -193,19 +216,26 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     marks = ", ".join(f"marks_{k} array<bigint>" for k in range(len(ORDERS)))
-    signed = stored(texts.mapInArrow(lambda b: _sign(b, words, percent), f"id {kind}, n_shingles bigint, set_id binary, {marks}"), "signed-texts")
+    folder = scratch_dir(docs.sparkSession, "signed-texts")
+    texts.mapInArrow(lambda b: _sign(b, words, percent), f"id {kind}, n_shingles bigint, set_id binary, {marks}").write.parquet(folder)
+    marked = docs.sparkSession.read.parquet(folder)
+    signed = stored(marked.select("id", "n_shingles", "set_id"), "set-sizes")
+    groups = None
+    for order in range(len(ORDERS)):
+        groups = _divided(marked.where("id IS NOT NULL AND n_shingles > 0"), groups, order)
+    # Marks take as much room as the texts, and no later step reads them.
+    remove(docs.sparkSession, folder)
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
     # Of equal sets only the first is compared with others.
     heads = stored(linkable.groupBy("set_id").agg(F.min("id").alias("head"), F.max("id").alias("last")), "equal-sets")
     copies = linkable.join(heads.where("head <> last"), "set_id").where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b"))
-    groups = None
-    for order in range(len(ORDERS)):
-        groups = _divided(linkable, groups, order)
-    # Similar sets are similar in size, so each set meets only those of its own step of size or the next.
-    step = F.floor(F.log("n_shingles") / (1.0001 * math.log(100 / percent))) if percent < 100 else F.col("n_shingles")
-    sized = linkable.join(heads.select("set_id", F.col("head").alias("id")), ["id", "set_id"], "left_semi").select("id", F.explode(F.array(step, step + 1)).alias("step")).distinct()
-    groups = groups.join(sized, "id").select("id", F.xxhash64("part", "step").alias("part"))
-    links = _similar(texts, groups, words, percent, kind).unionByName(copies)
+    # Similar sets are similar in size, so each set meets only those of its own range of sizes and the next, if near.
+    ratio = WIDE * 1.0001 * math.log(100 / percent)
+    steps = [F.floor(F.log(F.col("n_shingles") * size) / ratio) for size in (1, 100.01 / percent)] if percent < 100 else [F.col("n_shingles")]
+    sized = linkable.join(heads.select("set_id", F.col("head").alias("id")), ["id", "set_id"], "left_semi").select("id", "n_shingles", F.explode(F.array_distinct(F.array(*steps))).alias("step")).distinct()
+    groups = stored(groups.join(sized, "id").select("id", F.xxhash64("part", "step").alias("part"), "n_shingles"), "compared-groups")
+    tasks = max(1, (groups.agg(F.sum("n_shingles")).first()[0] or 0) // TASK_SHINGLES)
+    links = _similar(texts, groups.select("id", "part"), words, percent, kind, tasks).unionByName(copies)
     found = components(links).withColumnRenamed("node", "id")
     rows = signed.select("id", "n_shingles").join(found, "id", "left")
     return rows.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))

@@ -21,6 +21,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has written and needs no more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def small(table: DataFrame, most_rows: int = 100_000) -> DataFrame:
     """``table``, to be sent to every executor if it has at most ``most_rows`` short rows.
 

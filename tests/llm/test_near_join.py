@@ -46,6 +46,15 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert got == expected(rows, words, percent)
 
 
+def test_no_link_is_lost_at_low_similarity(spark):
+    """Sets of very different size, the smaller inside the larger, and texts that share half of their words."""
+    whole = [prose(90, seed, 10**6) for seed in range(40)]
+    rows = [" ".join(text.split()[: 90 * k // 10]) for text in whole for k in (10, 7, 5)] + [edited(text, k % 12, k) for k, text in enumerate(whole)]
+    for percent in (50, 60):
+        got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_groups(table(spark, rows), 1, percent).collect()}
+        assert got == expected(rows, 1, percent)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(500, 501), (502, 501), (9, 9)], "a bigint, b bigint")
     got = {r["node"]: r["component"] for r in components(links).collect()}
