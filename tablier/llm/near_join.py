@@ -16,6 +16,7 @@ import hashlib
 import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -110,38 +111,38 @@ def _marks(shingles: np.ndarray, factor: int, percent: int) -> np.ndarray:
     return np.concatenate(marks)
 
 
-def _sign(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterable[pa.RecordBatch], words: int, percent: int, factor: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = _sets(batch.column("text"), words)
-        marks = [[_marks(shingles, factor, percent).view(np.int64) for shingles in sets] for factor in ORDERS]
-        columns = {"id": batch.column("id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64())}
-        columns["set_id"] = pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary())
-        for order, lists in enumerate(marks):
-            ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-            columns[f"marks_{order}"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *lists])))
-        yield pa.record_batch(columns)
+        marks = [_marks(shingles, factor, percent).view(np.int64) for shingles in sets]
+        ends = np.cumsum([0, *map(len, marks)], dtype=np.int32)
+        yield pa.record_batch({
+            "id": batch.column("id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+            "set_id": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+            "marks": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *marks]))),
+        })
 
 
-def _frequent(signed: DataFrame, order: int) -> DataFrame:
+def _frequent(signed: DataFrame) -> DataFrame:
     """Marks of many texts, by a sample: ``mark, parts``; at most ``1 / HOT_SHARE`` times a text's marks.
 
     It only decides how work is dealt out, never which texts are linked.
     """
     sample = signed.where(F.pmod(F.xxhash64("id"), F.lit(50)) == 0)
-    counts = sample.select(F.explode(f"marks_{order}").alias("mark")).groupBy("mark").agg(F.count(F.lit(1)).alias("n"))
+    counts = sample.select(F.explode("marks").alias("mark")).groupBy("mark").agg(F.count(F.lit(1)).alias("n"))
     least = max(5, sample.count() * HOT_SHARE)
     return stored(counts.where(F.col("n") >= least).select("mark", F.ceil(F.col("n") / least * 2).alias("parts")), "frequent-marks")
 
 
-def _divided(signed: DataFrame, groups: DataFrame | None, order: int) -> DataFrame:
+def _divided(signed: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Groups of texts that share marks under one more order: ``id, part``.
 
     With ``groups``, only texts of one group can stay together. Texts left
     alone are dropped.
     """
-    rows = signed.select("id", f"marks_{order}") if groups is None else groups.join(signed.select("id", f"marks_{order}"), "id")
+    rows = signed.select("id", "marks") if groups is None else groups.join(signed.select("id", "marks"), "id")
     keys = ["mark"] if groups is None else ["part", "mark"]
-    postings = rows.select("id", *keys[:-1], F.explode(f"marks_{order}").alias("mark")).join(small(_frequent(signed, order)), "mark", "left")
+    postings = rows.select("id", *keys[:-1], F.explode("marks").alias("mark")).join(small(_frequent(signed)), "mark", "left")
     postings = postings.withColumn("of", F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)))
     # Every text is linked to the first one with its mark, and for frequent marks the first ones of all parts to each other.
     first = lambda *by: F.min("id").over(Window.partitionBy(*by)).alias("b")
@@ -215,16 +216,16 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    marks = ", ".join(f"marks_{k} array<bigint>" for k in range(len(ORDERS)))
-    folder = scratch_dir(docs.sparkSession, "signed-texts")
-    texts.mapInArrow(lambda b: _sign(b, words, percent), f"id {kind}, n_shingles bigint, set_id binary, {marks}").write.parquet(folder)
-    marked = docs.sparkSession.read.parquet(folder)
-    signed = stored(marked.select("id", "n_shingles", "set_id"), "set-sizes")
-    groups = None
-    for order in range(len(ORDERS)):
-        groups = _divided(marked.where("id IS NOT NULL AND n_shingles > 0"), groups, order)
-    # Marks take as much room as the texts, and no later step reads them.
-    remove(docs.sparkSession, folder)
+    spark, groups, signed = docs.sparkSession, None, None
+    for factor in ORDERS:
+        # Marks take as much room as the texts, so those of one order are removed before the next one's are written.
+        folder = scratch_dir(spark, "signed-texts")
+        sign = partial(_sign, words=words, percent=percent, factor=factor)
+        texts.mapInArrow(lambda b, sign=sign: sign(b), f"id {kind}, n_shingles bigint, set_id binary, marks array<bigint>").write.parquet(folder)
+        marked = spark.read.parquet(folder)
+        signed = stored(marked.drop("marks"), "set-sizes") if signed is None else signed
+        groups = _divided(marked.where("id IS NOT NULL AND n_shingles > 0"), groups)
+        remove(spark, folder)
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
     # Of equal sets only the first is compared with others.
     heads = stored(linkable.groupBy("set_id").agg(F.min("id").alias("head"), F.max("id").alias("last")), "equal-sets")

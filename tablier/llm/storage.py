@@ -22,9 +22,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this run has written and needs no more."""
+    """Remove a folder that this run has written and needs no more.
+
+    The shuffle files of the steps that read it go too: Spark removes them
+    once the driver has collected its garbage.
+    """
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    spark.sparkContext._jvm.System.gc()
 
 
 def small(table: DataFrame, most_rows: int = 100_000) -> DataFrame:
