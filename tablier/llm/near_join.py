@@ -40,8 +40,8 @@ while STEPS[-1] < 1 << 40:
     STEPS.append(max(STEPS[-1] + 1, STEPS[-1] * 3 // 2))
 
 # Texts compared with each other in one task, and shingles of small groups that share a task.
-BLOCK_TEXTS = 1500
-TASK_SHINGLES = 1_000_000
+BLOCK_TEXTS = 1000
+TASK_SHINGLES = 250_000
 
 # A mark of more than this share of all texts is handled in parts.
 HOT_SHARE = 0.001
@@ -170,10 +170,13 @@ def _compare(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
             held = np.zeros((len(sets), 4096), np.float32)
             held[row[a:b], column[a:b] - at] = 1
             both += held @ held.T
-        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-        np.fill_diagonal(linked, True)
-        label = np.arange(len(sets))
-        while (lower := np.where(linked, label[None, :], len(sets)).min(axis=1)).tolist() != label.tolist():
+        linked = np.eye(len(sets), dtype=bool)
+        for at in range(0, len(sets), 256):
+            rows_at = slice(at, at + 256)
+            linked[rows_at] |= 100 * both[rows_at] >= percent * (sizes[rows_at, None] + sizes[None, :] - both[rows_at])
+        del both
+        label = np.arange(len(sets), dtype=np.int32)
+        while (lower := np.where(linked, label[None, :], np.int32(len(sets))).min(axis=1)).tolist() != label.tolist():
             label = lower
         moved = label != np.arange(len(sets))
         out.append(pd.DataFrame({"a": ids[moved], "b": ids[label[moved]]}))
