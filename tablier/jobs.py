@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablier.functions import predicates
-from tablier.operators import lifecycle, merge, reconcile, reports
+from tablier.operators import lifecycle, merge, reconcile, reports, usage
 from tablier.schemas import CRM_KEY, DELIVERY_FIELDS, DELIVERY_FIRST_ONLY, DELIVERY_KEY, MARGIN_KEY
-from tablier.plans import backfill, customers, delivery, forecast, lateness, payroll, reorder, responses, sales, stock
+from tablier.plans import backfill, customers, delivery, forecast, lateness, management, payroll, reorder, replenishment, responses, sales, stock
 from tablier.session import scratch_dir
 from tablier.sinks import tables
 from tablier.sources.reports import parsed
@@ -144,6 +144,21 @@ def weekday_hour_profile(spark: SparkSession, base: str) -> DataFrame:
     return sales.weekday_hour_profile(_t(spark, base, "pos_lines"))
 
 
+def sales_lines_curated(spark: SparkSession, base: str, table_dir: str | None = None, aside_dir: str | None = None) -> DataFrame:
+    """The clean sales line table; lines without a restaurant or day are written to a table of their own."""
+    lines, folder = _t(spark, base, "pos_lines"), table_dir or scratch_dir(spark, "sales-lines")
+    tables.write_version(sales.unplaced_lines(lines), aside_dir or scratch_dir(spark, "unplaced-lines"))
+    tables.rebuild(spark, folder, lambda: sales.curated_lines(lines))
+    return tables.read_latest(spark, folder)
+
+
+def restaurant_month_report(spark: SparkSession, base: str) -> DataFrame:
+    """Sales, customers, deliveries, count errors and labour share per restaurant and month, and for the chain."""
+    return management.restaurant_month_report(
+        _t(spark, base, "pos_lines"), delivery_lateness_daily(spark, base), discrepancy_summary(spark, base), margin_with_payroll(spark, base)
+    )
+
+
 # ---------------------------------------------------------------- delivery
 def _deliveries(spark: SparkSession, base: str) -> DataFrame:
     return delivery.delivery_timeline(_t(spark, base, "pos_lines"))
@@ -298,6 +313,16 @@ def anchor_discrepancies(spark: SparkSession, base: str, table_dir: str | None =
     return _rebuilt_discrepancies(spark, base, table_dir).drop("created_at", "updated_at")
 
 
+def batch_usage_trace(spark: SparkSession, base: str) -> DataFrame:
+    """The production batches that each stock issue was taken from."""
+    return usage.batch_usage(_t(spark, base, "stock_moves"))
+
+
+def replenishment_plan(spark: SparkSession, base: str) -> DataFrame:
+    """What each restaurant must order or prepare for the four weeks from December 2025."""
+    return replenishment.replenishment_plan(_t(spark, base, "stock_moves"))
+
+
 def stock_nightly_run(spark: SparkSession, base: str) -> DataFrame:
     """The nightly stock job; returns the rebuilt discrepancy rows."""
     out = stock.run_nightly(
@@ -476,6 +501,11 @@ def customer_identity_groups(spark: SparkSession, base: str) -> DataFrame:
     return customers.identity_groups(spark, _t(spark, base, "pos_lines"))
 
 
+def customer_master(spark: SparkSession, base: str) -> DataFrame:
+    """One record per customer: name, address, phones, e-mails and order history."""
+    return customers.customer_master(_t(spark, base, "pos_lines"))
+
+
 # ---------------------------------------------------------------- forecasts and models
 def hourly_orders_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Orders per restaurant, day and hour forecast for December 2025."""

@@ -12,10 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablier.functions.cleaning import phone_digits, strip_ws
+from tablier.functions.cleaning import blank_to_null, phone_digits, strip_ws
 from tablier.functions.predicates import valid_sales_condition
 from tablier.plans.sales import counted_lines
 from tablier.schemas import MONEY
+from tablier.session import checkpoint_dir
 
 YEAR_START = dt.date(2025, 1, 1)
 YEAR_END = dt.date(2026, 1, 1)
@@ -85,16 +86,19 @@ def order_value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFram
     return q.select("department", "orders", F.col("__q")[0].cast("double").alias("p50"), F.col("__q")[1].cast("double").alias("p90"))
 
 
+def _contact_lines(lines: DataFrame) -> DataFrame:
+    """Valid lines that carry a phone or an e-mail."""
+    known = F.coalesce("delivery_phone", "delivery_customer_phone", "delivery_email").isNotNull()
+    return lines.where(valid_sales_condition() & known)
+
+
 def identifiers(lines: DataFrame, max_names: int = 20) -> DataFrame:
     """Phone and e-mail identifiers per order of valid delivery lines, placeholders removed.
 
     A placeholder is an identifier seen on lines with more than ``max_names``
     distinct customer names.
     """
-    delivery = valid_sales_condition() & (
-        F.col("delivery_phone").isNotNull() | F.col("delivery_customer_phone").isNotNull() | F.col("delivery_email").isNotNull()
-    )
-    d = lines.where(delivery)
+    d = _contact_lines(lines)
     email = F.lower(strip_ws("delivery_email"))
     ids = F.array(
         F.struct(phone_digits("delivery_phone").alias("identifier"), F.lit("phone").alias("kind")),
@@ -121,10 +125,12 @@ def identity_groups(spark: SparkSession, lines: DataFrame, max_names: int = 20)
     checkpoint folder, which keeps the plan short and survives lost executors.
     ``group_id`` is the least identifier of the component.
     """
-    from tablier.session import checkpoint_dir
-
     checkpoint_dir(spark)
-    ids = identifiers(lines, max_names).checkpoint()
+    return _linked(identifiers(lines, max_names).checkpoint())
+
+
+def _linked(ids: DataFrame) -> DataFrame:
+    """Groups of the identifiers that ``identifiers`` gave, stored beforehand."""
     hub = ids.groupBy("order_id").agg(F.min("identifier").alias("hub"))
     links = ids.join(hub, "order_id").where(F.col("identifier") != F.col("hub")).select(
         F.col("identifier").alias("a"), F.col("hub").alias("b")
@@ -153,3 +159,37 @@ def identity_groups(spark: SparkSession, lines: DataFrame, max_names: int = 20)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     out = vertices.join(labels, vertices.identifier == labels.v).join(sizes, "label")
     return out.select("identifier", "kind", F.col("label").alias("group_id"), "group_size")
+
+
+def customer_master(lines: DataFrame, max_names: int = 20) -> DataFrame:
+    """One record per customer, that is per group of linked phones and e-mails.
+
+    An order belongs to the customer of its identifiers, with all its valid
+    lines that carry a contact. Name and address are the latest that aren't
+    blank, each on its own. Orders with only placeholder contacts belong to
+    no one. Lines are reduced to orders before they meet their customer.
+    """
+    checkpoint_dir(lines.sparkSession)
+    ids = identifiers(lines, max_names).checkpoint()
+    # Written once: both the contacts and the orders need the groups.
+    groups = _linked(ids).checkpoint()
+    owner = ids.groupBy("order_id").agg(F.min("identifier").alias("identifier")).join(groups, "identifier").select("order_id", "group_id")
+    latest = lambda c: F.when(blank_to_null(c).isNotNull(), F.struct("open_time", "line_id", blank_to_null(c).alias("text")))
+    d = _contact_lines(lines).select(
+        "order_id", "line_id", "open_date", "dish_sum_int", latest("delivery_customer_name").alias("name"), latest("delivery_address").alias("address")
+    ).repartition("order_id")
+    single = d.groupBy("order_id", "line_id").agg(*[F.any_value(c).alias(c) for c in ("open_date", "dish_sum_int", "name", "address")])
+    orders = single.groupBy("order_id").agg(
+        F.sum(F.coalesce("dish_sum_int", F.lit(0))).alias("revenue"), F.min("open_date").alias("first_day"), F.max("open_date").alias("last_day"),
+        F.max("name").alias("name"), F.max("address").alias("address"),
+    )
+    history = orders.join(owner, "order_id").groupBy("group_id").agg(
+        F.max("name").alias("name"), F.max("address").alias("address"), F.count(F.lit(1)).alias("orders"),
+        F.sum("revenue").cast(MONEY).alias("revenue"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
+    )
+    of_kind = lambda kind: F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.col("identifier"))))
+    contacts = groups.groupBy("group_id").agg(of_kind("phone").alias("phones"), of_kind("email").alias("emails"))
+    return contacts.join(history, "group_id").select(
+        F.col("group_id").alias("customer_id"), F.col("name.text").alias("name"), F.col("address.text").alias("address"),
+        "phones", "emails", "orders", "revenue", "first_day", "last_day",
+    )

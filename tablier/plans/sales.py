@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablier.functions.cleaning import discount_label, hour_label
+from tablier.functions.cleaning import discount_label, hour_label, phone_digits
 from tablier.functions.predicates import include, period_condition, valid_sales_condition
 from tablier.operators.dedupe import last_per_key
 from tablier.operators.merge import merge_by_key
@@ -334,3 +334,37 @@ def margin_store_drift(lines: DataFrame, store: DataFrame, start=YEAR_START, end
         status.alias("status"),
     )
     return out.where(F.col("status").isNotNull())
+
+
+def _restored(lines: DataFrame) -> DataFrame:
+    """Lines with a missing restaurant or day taken from their order, where it has one."""
+    named = lines.withColumn("department", F.nullif("department", F.lit("")))
+    holes = F.col("department").isNull() | F.col("open_date").isNull()
+    # Few orders have a line to mend, so only their values are joined.
+    orders = named.groupBy("order_id").agg(
+        F.min("department").alias("order_department"), F.min("open_date").alias("order_date"), F.bool_or(holes).alias("holes")
+    ).where("holes").drop("holes")
+    joined = named.join(orders, "order_id", "left").withColumn("repaired", holes)
+    return joined.withColumns({
+        "department": F.coalesce("department", "order_department"), "open_date": F.coalesce("open_date", "order_date"),
+    }).drop("order_department", "order_date")
+
+
+def curated_lines(lines: DataFrame) -> DataFrame:
+    """Every sales line once, with cleaned fields beside the original ones.
+
+    A missing restaurant or day is the least value that other lines of the
+    order have. Lines that still lack either are left to ``unplaced_lines``.
+    """
+    usable = _restored(lines).where("department IS NOT NULL AND open_date IS NOT NULL").dropDuplicates(["line_id"])
+    return usable.select(
+        *lines.columns, hour_label("hour_open").alias("hour"), discount_label("order_discount_type").alias("discount_type"),
+        phone_digits("delivery_phone").alias("phone"), F.coalesce(valid_sales_condition(), F.lit(False)).alias("valid"), "repaired",
+    )
+
+
+def unplaced_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose restaurant or day can't be restored, each once with what is missing."""
+    rows = _restored(lines.select("line_id", "order_id", "department", "open_date"))
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in ("department", "open_date")]))
+    return rows.select("line_id", missing.alias("missing")).where(F.size("missing") > 0).distinct()
