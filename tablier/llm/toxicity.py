@@ -64,7 +64,7 @@ ROWS_AT_ONCE = 20_000
 MARKS = r"[^\pL\pN]+"
 
 # Words whose score a worker remembers; beyond this it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 
 
 def _codes(words: list[str]) -> np.ndarray:
