@@ -78,3 +78,15 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     """
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(lambda b: _decode(b, ranks), f"{schema}, decoded binary")
+
+
+def round_trip(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``encode``, then ``decode``: ``id_col, ids, decoded``.
+
+    Each task does both in one Python worker; one after the other, they would
+    hold two workers with the ranks in each.
+    """
+    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = narrow.schema["id"].dataType.simpleString()
+    both = narrow.mapInArrow(lambda b: _decode(_encode(b, ranks), ranks), f"id {kind}, ids array<int>, decoded binary")
+    return both.withColumnRenamed("id", id_col)

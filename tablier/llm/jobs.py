@@ -128,8 +128,7 @@ def token_file_round_trip(spark: SparkSession, base: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Every document's token count, and digests of its token ids and of the text decoded from them."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = encoding.decode(encoding.encode(_t(spark, base, "documents"), ranks), ranks)
+    decoded = encoding.round_trip(_t(spark, base, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return decoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -32,6 +32,7 @@ def test_counts_equal_the_library(spark):
 def test_encoding_round_trip(spark):
     ranks = path("byte_bpe_50k.tiktoken")
     rows = encoding.decode(encoding.encode(table(spark, TEXTS), ranks), ranks).collect()
+    assert sorted(encoding.round_trip(table(spark, TEXTS), ranks).collect()) == sorted(rows)
     library = encoding._encoding(ranks)
     assert len(rows) == len(TEXTS)
     for row in rows:
