@@ -80,8 +80,7 @@ def _append(done: Column, piece: Column) -> Column:
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = encoding.decode(encoding.encode(docs, ranks), ranks)
+    decoded = encoding.round_trip(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", F.decode("decoded", "UTF-8").alias("text"))
 
 
