@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from tablier.operators.merge import merge_by_key
 from tablier.schemas import (
     DELIVERY_COLUMNS, DELIVERY_FIELDS, DELIVERY_FIRST_ONLY, DELIVERY_KEY, PICKUP_COURIER,
 )
+from tablier.sinks.tables import exists
 from tablier.sources.chunks import chunk_number, chunk_plan
 
 YEAR_START = dt.date(2025, 1, 1)
@@ -123,49 +126,51 @@ def run_chunked_backfill(
     departments=None,
     max_chunks: int | None = None,
     parallel_commits: int = 4,
+    staged_chunks: int = 13,
 ) -> list[int]:
     """Load ``[start, end]`` chunk by chunk into ``table_dir``; each chunk commits alone.
 
-    One pass over the lines resolves every chunk still to load into a staging
-    folder of this run, partitioned by chunk. Each chunk is then committed by
+    Chunks are resolved ``staged_chunks`` at a time, in one pass over their
+    days, into a staging folder of this run, partitioned by chunk. Each chunk is then committed by
     its own Spark job writing a new folder ``chunk_no=<k>/run=<id>``; the
     output committer publishes the files and the ``_SUCCESS`` marker only
-    when that job succeeds, so a stop never leaves half a chunk in the table.
+    when that job succeeds, so a stop never leaves half a chunk in the table,
+    and a period that can't be read keeps the chunks committed before it.
     A rerun skips committed chunks and writes the others afresh; nothing
     already written is deleted or overwritten. ``max_chunks`` bounds how many
     chunks this run commits; ``parallel_commits`` how many chunk jobs run at
-    once. Returns the chunks committed by this run.
+    once. Returns the chunks committed by this run; a reversed range has none.
     """
     base = table_dir.rstrip("/")
+    records = delivery_records(lines, start, end, departments)
+    empty = spark.createDataFrame([], records.select(*DELIVERY_COLUMNS).schema)
+    if not exists(spark, f"{base}/schema/_SUCCESS"):
+        empty.write.mode("overwrite").parquet(f"{base}/schema")
     done = set(committed_chunks(spark, base))
     todo = [c for c in chunk_plan(start, end, chunk_days) if c[0] not in done]
     if max_chunks is not None:
         todo = todo[:max_chunks]
-    if not todo:
-        return []
-    first, last = todo[0][1], todo[-1][2]
-    records = delivery_records(lines, first, last, departments).withColumn("chunk_no", chunk_number("open_date", start, chunk_days))
-    records = records.where(F.col("chunk_no").isin([k for k, _, _ in todo]))
-    staged = last_per_key(records, ["chunk_no", *DELIVERY_KEY], list(DELIVERY_FIELDS))
     run = uuid.uuid4().hex[:12]
-    staging = f"{base}/_staging/run={run}"
-    staged.write.mode("errorifexists").partitionBy("chunk_no").parquet(staging)
-    def commit(k: int) -> int:
-        try:
-            chunk = spark.read.parquet(f"{staging}/chunk_no={k}")
-        except Exception as exc:  # a chunk without records stages no folder
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            chunk = spark.createDataFrame([], staged.drop("chunk_no").schema)
+
+    def commit(staging: str, k: int) -> int:
+        folder = f"{staging}/chunk_no={k}"
+        # A chunk without records stages no folder.
+        chunk = spark.read.parquet(folder) if exists(spark, folder) else empty
         chunk.select(*DELIVERY_COLUMNS).write.mode("errorifexists").parquet(f"{base}/chunk_no={k}/run={run}")
         return k
 
+    committed = []
     # Chunks are independent folders and the table resolves them by chunk
     # number, so a few commit side by side; each is still its own job.
-    from concurrent.futures import ThreadPoolExecutor
-
     with ThreadPoolExecutor(max_workers=max(1, parallel_commits)) as pool:
-        return list(pool.map(commit, [k for k, _, _ in todo]))
+        for at in range(0, len(todo), staged_chunks):
+            group = todo[at:at + staged_chunks]
+            numbers, staging = [k for k, _, _ in group], f"{base}/_staging/run={run}/from={group[0][0]}"
+            rows = delivery_records(lines, group[0][1], group[-1][2], departments)
+            rows = rows.withColumn("chunk_no", chunk_number("open_date", start, chunk_days)).where(F.col("chunk_no").isin(numbers))
+            last_per_key(rows, ["chunk_no", *DELIVERY_KEY], list(DELIVERY_FIELDS)).write.partitionBy("chunk_no").parquet(staging)
+            committed += pool.map(partial(commit, staging), numbers)
+    return committed
 
 
 def _fs(spark: SparkSession, path: str):
@@ -199,10 +204,10 @@ def committed_chunks(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def read_backfill(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The backfilled table: committed chunks resolved per key, later chunks winning."""
+    """The backfilled table: committed chunks resolved per key, later chunks winning; empty without any."""
     runs = _committed_runs(spark, table_dir)
     if not runs:
-        raise ValueError("no chunk has been committed")
+        return spark.read.parquet(f"{table_dir.rstrip('/')}/schema")
     parts = spark.read.option("basePath", table_dir).parquet(*[runs[k] for k in sorted(runs)]).drop("run")
     return last_per_key(parts, DELIVERY_KEY, ["chunk_no", *DELIVERY_FIELDS]).select(*DELIVERY_COLUMNS)
 

@@ -1,11 +1,11 @@
 """Streaming versions of the hourly, margin, delivery and stock loads.
 
-The hourly, margin and stock streams store every line or posting that
-arrives, then recompute the days or products it touches from all stored rows
-with the same operators as the batch jobs. Nothing is dropped for lateness,
-however late it comes or however files divide it, and copies and replayed
-batches change nothing. The delivery stream keeps each record in Spark's
-state store. All append the rows they computed to a change log.
+Each micro-batch is stored first. The days or products that it touches are then
+computed anew from all their stored rows, by the same operators as in the batch
+jobs, and merged into a table cut into slices (``tablier.sinks.tables``), which
+is therefore current after every batch. Nothing is dropped for lateness, and
+copies or a batch that is replayed after a stop change nothing. Read the table
+with ``tables.read_latest``.
 """
 
 from __future__ import annotations
@@ -13,118 +13,109 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablier.functions.predicates import period_condition, valid_sales_condition
+from tablier.functions.predicates import period_condition
+from tablier.operators.merge import merge_by_key
+from tablier.plans.delivery import delivery_records, resolve_deliveries
 from tablier.plans.sales import load_hourly, margin_report, merge_margin
-from tablier.plans.stock import merge_stock, rollup
-from tablier.schemas import (
-    DELIVERY_COLUMNS, DELIVERY_FIELDS, DELIVERY_FIRST_ONLY, DELIVERY_KEY, MARGIN_KEY, PICKUP_COURIER,
-)
-from tablier.streaming.changelog import append_batch, current
+from tablier.plans.stock import merge_stock, product_slice, rollup
+from tablier.schemas import DELIVERY_KEY
+from tablier.sinks import tables
 
 YEAR_START = dt.date(2025, 1, 1)
 YEAR_END = dt.date(2026, 1, 1)
+YEAR_LAST = dt.date(2025, 12, 31)
 HOURLY_KEY = ["department", "oper_day", "hour"]
 
-# Folders that stored postings are spread over by product.
-STOCK_FOLDERS = 16
-
-STOCK_ROUTE = ["department", "product_num", "document", "transaction_type", "__day_key"]
-
-
-def _start(rows: DataFrame, on_batch, checkpoint: str, trigger: dict | None):
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def _recomputing(table_dir: str, part: Column, touched: Sequence[str], report: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function that stores a batch and reports anew on all it touches.
-
-    ``part`` is an integer that spreads stored rows over folders and depends on
-    the ``touched`` columns alone, so only the folders concerned are read.
+# What a posting's stored row is made from: all postings that agree in these.
+STOCK_DOCUMENT = ["department", "product_num", "transaction_type", "document"]
+
+
+def _start(
+    rows: DataFrame,
+    table_dir: str,
+    checkpoint: str,
+    trigger: dict | None,
+    *,
+    part: Column,
+    report: Callable[[DataFrame], DataFrame],
+    slice_by: Column,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    touched: Sequence[str] = (),
+):
+    """Start a stream that stores ``rows``, reports on the parts they touch and merges the report into a table.
+
+    Rows are stored by ``part``, and only the parts of a batch are read again.
+    With ``touched``, the report is made only from rows that agree with one of
+    the batch in these columns, an empty text being the same as none.
     """
-    append = append_batch(f"{table_dir}/changes")
+    arrived = f"{table_dir.rstrip('/')}/arrived"
+    same = F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in touched]).alias("_touched") if touched else None
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("__part", part.cast("int"))
-        rows.write.mode("append").partitionBy("__part").parquet(f"{table_dir}/arrived")
-        stored = batch.sparkSession.read.schema(rows.schema).parquet(f"{table_dir}/arrived")
-        keys = rows.select("__part", *touched).distinct()
-        append(report(stored.join(keys, ["__part", *touched], "left_semi").drop("__part")), batch_id)
-
-    return on_batch
-
-
-def _lines_on_batch(table_dir: str, report: Callable[[DataFrame], DataFrame]):
-    month = F.year("open_date") * 12 + F.month("open_date")
-    return _recomputing(table_dir, month, ["open_date"], report)
+        spark, named = batch.sparkSession, batch.withColumn("_part", part.cast("string"))
+        parts = [r["_part"] for r in named.select("_part").distinct().collect()]
+        if not parts:
+            return
+        # Rebalanced, so that a part gets one file from a small batch rather than one from each task.
+        named.hint("rebalance", F.col("_part")).write.mode("append").partitionBy("_part").parquet(arrived)
+        stored = spark.read.schema(batch.schema).parquet(*[f"{arrived}/_part={p}" for p in parts])
+        if touched:
+            stored = stored.select("*", same).join(batch.select(same).distinct(), "_touched", "left_semi").drop("_touched")
+        rows = report(stored)
+        if not tables.is_sliced(spark, table_dir):
+            tables.create(spark, table_dir, rows.limit(0), slice_by)
+        tables.update(spark, table_dir, rows, slice_by, merge)
+
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def hourly_stream(lines: DataFrame, table_dir: str, checkpoint: str, start=YEAR_START, end=YEAR_END, trigger=None):
-    """Start the hourly orders, revenue and discount load over a stream of sales lines."""
-    kept = lines.where(period_condition("open_date", start, end))
-    return _start(kept, _lines_on_batch(table_dir, lambda rows: load_hourly(rows, start, end)), checkpoint, trigger)
-
-
-def hourly_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The hourly table the stream keeps."""
-    return current(spark, f"{table_dir}/changes", HOURLY_KEY)
-
+    """Keep the hourly orders, revenue and discount table current over a stream of sales lines."""
+    return _start(
+        lines.where(period_condition("open_date", start, end)), table_dir, checkpoint, trigger,
+        part=F.trunc("open_date", "week"), touched=["open_date"], report=lambda rows: load_hourly(rows, start, end),
+        slice_by=tables.month("oper_day"), merge=lambda stored, new: merge_by_key(stored, new, HOURLY_KEY),
+    )
 
-def margin_stream(lines: DataFrame, table_dir: str, checkpoint: str, start=YEAR_START, end=YEAR_END, trigger=None):
-    """Start the daily margin load (total, courier, pickup) over a stream of sales lines."""
-    kept = lines.where(period_condition("open_date", start, end))
-    return _start(kept, _lines_on_batch(table_dir, lambda rows: margin_report(rows, start, end)), checkpoint, trigger)
 
+def margin_stream(lines: DataFrame, table_dir: str, checkpoint: str, start=YEAR_START, end=YEAR_END, run_ts=None, trigger=None):
+    """Keep the stored margin table (total, courier, pickup) current over a stream of sales lines.
 
-def margin_table(spark: SparkSession, table_dir: str, store: DataFrame, run_ts=None) -> DataFrame:
-    """The stored margin table with the streamed report merged in."""
-    return merge_margin(store, current(spark, f"{table_dir}/changes", MARGIN_KEY), run_ts)
+    The table under ``table_dir`` must exist, sliced by the months of its days.
+    """
+    return _start(
+        lines.where(period_condition("open_date", start, end)), table_dir, checkpoint, trigger,
+        part=F.trunc("open_date", "week"), touched=["open_date"], report=lambda rows: margin_report(rows, start, end),
+        slice_by=tables.month("oper_day"), merge=lambda stored, new: merge_margin(stored, new, run_ts),
+    )
 
 
-def delivery_stream(lines: DataFrame, table_dir: str, checkpoint: str, start=YEAR_START, end=dt.date(2025, 12, 31), trigger=None):
-    """Start the courier delivery load over a stream of sales lines.
+def delivery_stream(lines: DataFrame, table_dir: str, checkpoint: str, start=YEAR_START, end=YEAR_LAST, trigger=None):
+    """Keep the courier delivery table current over a stream of sales lines.
 
     Per key, the first record in the 17-column order fixes opening time,
     opening day and region and the last gives the rest, whatever the arrival order.
     """
-    cond = (
-        valid_sales_condition() & period_condition("open_date", start, end, True, True)
-        & F.col("delivery_cooking_finish_time").isNotNull() & F.col("delivery_courier").isNotNull()
-        & (F.col("delivery_courier") != PICKUP_COURIER)
-    )
-    rec = lines.where(cond).select(*DELIVERY_FIELDS)
-    order = F.struct(*DELIVERY_FIELDS)
-    rest = [c for c in DELIVERY_COLUMNS if c not in DELIVERY_KEY and c not in DELIVERY_FIRST_ONLY]
-    agg = rec.groupBy(*DELIVERY_KEY).agg(
-        F.min_by(F.struct(*DELIVERY_FIRST_ONLY), order).alias("__first"), F.max_by(F.struct(*rest), order).alias("__last")
+    return _start(
+        delivery_records(lines, start, end), table_dir, checkpoint, trigger,
+        part=F.trunc("delivery_cooking_finish_time", "week"), touched=DELIVERY_KEY, report=resolve_deliveries,
+        slice_by=tables.month("delivery_cooking_finish_time"), merge=lambda stored, new: merge_by_key(stored, new, DELIVERY_KEY),
     )
-    flat = agg.select(*DELIVERY_KEY, *[F.col(f"__first.{c}").alias(c) for c in DELIVERY_FIRST_ONLY], *[F.col(f"__last.{c}").alias(c) for c in rest])
-    return _start(flat.select(*DELIVERY_COLUMNS), append_batch(f"{table_dir}/changes"), checkpoint, trigger)
 
 
-def delivery_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The delivery table the stream keeps."""
-    return current(spark, f"{table_dir}/changes", DELIVERY_KEY).select(*DELIVERY_COLUMNS)
-
-
-def stock_stream(postings: DataFrame, table_dir: str, checkpoint: str, start=YEAR_START, end=YEAR_END, trigger=None):
-    """Start the stock rollup over a stream of postings.
+def stock_stream(postings: DataFrame, table_dir: str, checkpoint: str, start=YEAR_START, end=YEAR_END, run_ts=None, trigger=None):
+    """Keep the stored stock table current over a stream of postings.
 
     A document's row always carries the sum of all its postings so far and
-    its latest day, never the partial sum of the newest batch.
+    its latest day, never the partial sum of the newest batch. The table under
+    ``table_dir`` must exist, sliced by ``product_slice``.
     """
-    def report(rows: DataFrame) -> DataFrame:
-        return rollup(rows, start, end).withColumn("__day_key", F.when(F.col("document").isNull(), F.col("oper_day")))
-
-    kept = postings.where(period_condition("filter_day", start, end))
-    bucket = F.crc32("product_num") % STOCK_FOLDERS
-    return _start(kept, _recomputing(table_dir, bucket, ["product_num"], report), checkpoint, trigger)
-
-
-def stock_table(spark: SparkSession, table_dir: str, store: DataFrame, run_ts=None) -> DataFrame:
-    """The stored stock table with the streamed rollup merged in."""
-    rows = current(spark, f"{table_dir}/changes", STOCK_ROUTE).drop("__day_key")
-    return merge_stock(store, rows, run_ts)
+    return _start(
+        postings.where(period_condition("filter_day", start, end)), table_dir, checkpoint, trigger,
+        part=product_slice(), report=lambda rows: rollup(rows, start, end), touched=STOCK_DOCUMENT,
+        slice_by=product_slice(), merge=lambda stored, new: merge_stock(stored, new, run_ts),
+    )

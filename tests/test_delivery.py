@@ -63,3 +63,33 @@ def test_backfill_ignores_a_half_written_chunk(spark, sf0001, tmp_path):
     want = delivery.delivery_backfill(lines, start, end, 7)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_backfill_keeps_chunks_before_a_failed_period(spark, sf0001, tmp_path):
+    import datetime as dt
+    import os
+
+    from tablier.plans import delivery
+
+    lines = spark.read.parquet(os.path.join(sf0001, "pos_lines.parquet"))
+    day = F.when(F.col("open_date") >= "2025-02-20", F.raise_error(F.lit("unreadable"))).otherwise(F.col("delivery_comment"))
+    table, start, end = str(tmp_path / "deliveries"), dt.date(2025, 1, 1), dt.date(2025, 3, 31)
+    with pytest.raises(Exception, match="unreadable"):
+        delivery.run_chunked_backfill(spark, lines.withColumn("delivery_comment", day), table, start, end, staged_chunks=3)
+    kept = delivery.committed_chunks(spark, table)
+    assert kept == list(range(6))
+    assert delivery.run_chunked_backfill(spark, lines, table, start, end) == list(range(6, 13))
+    got, want = delivery.read_backfill(spark, table), delivery.delivery_backfill(lines, start, end, 7)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_backfill_of_a_reversed_range_is_empty(spark, sf0001, tmp_path):
+    import datetime as dt
+    import os
+
+    from tablier.plans import delivery
+
+    lines = spark.read.parquet(os.path.join(sf0001, "pos_lines.parquet"))
+    assert delivery.run_chunked_backfill(spark, lines, str(tmp_path), dt.date(2025, 3, 1), dt.date(2025, 1, 1)) == []
+    got = delivery.read_backfill(spark, str(tmp_path))
+    assert got.count() == 0 and "delivery_courier" in got.columns
