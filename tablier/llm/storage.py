@@ -7,10 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablier.session import scratch_dir
-
-# Size of the batches in which texts go to Python workers.
-BATCH = "4m"
+from tablier.session import scratch_dir, small_batches
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -47,10 +44,9 @@ def importable(spark: SparkSession) -> None:
     """Let Python workers import this package wherever the program was started.
 
     On a cluster the package has to be installed on the workers as usual.
-    Batches sent to workers are held to ``BATCH`` of data in this session, since
-    Spark's usual 10,000 texts may take hundreds of megabytes.
+    Texts are sent to workers in small batches from then on.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)
+    small_batches(spark)
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     paths = [p for p in spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep) if p]
     if root not in paths:

@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Size of the batches in which long texts go to Python workers.
+BATCH = "4m"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tablier") -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
@@ -29,6 +32,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return builder.getOrCreate()
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hold batches sent to Python workers to ``BATCH`` of data in this session.
+
+    Spark's usual 10,000 rows may take hundreds of megabytes if they hold long texts.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 

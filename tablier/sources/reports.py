@@ -15,18 +15,24 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark import cloudpickle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablier.session import small_batches
+
 REASON_STATUS = "status"
 REASON_UNREADABLE = "unreadable"
 REASON_NO_DATA = "no_data"
 
 _META = ["response_id", "report_kind", "fetched_at"]
 
+# Rows that a task gathers before it hands them on; a body may hold many thousands of records.
+ROWS_AT_ONCE = 2000
+
 # The parsers below run inside Python workers. Shipping this module by value
 # means executors need nothing installed beyond PySpark itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -98,6 +104,27 @@ PARSED_SCHEMA = (
 )
 
 
+def _rows(frames):
+    """Rows of ``PARSED_SCHEMA`` for the responses in ``frames``."""
+    for pdf in frames:
+        for r_id, kind, at, status, body in pdf.itertuples(index=False):
+            reason, data = parse_body(body) if status == 200 else (REASON_STATUS, None)
+            yield r_id, kind, at, status, reason, None if data is None else len(data), None, None
+            for i, item in enumerate(data or ()):
+                if isinstance(item, dict):
+                    yield r_id, kind, at, status, None, None, i, {k: value_text(v) for k, v in item.items()}
+
+
+def parse_frames(frames):
+    """The rows of the responses in ``frames``, a limited number at a time."""
+    import pandas as pd
+
+    rows = _rows(frames)
+    while some := list(islice(rows, ROWS_AT_ONCE)):
+        out = pd.DataFrame(some, columns=[*_META, "http_status", "reason", "records", "record_no", "fields"])
+        yield out.astype({"fetched_at": "datetime64[us]", "records": "Int32", "record_no": "Int32"})
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """All that later steps need of the responses, each body parsed once.
 
@@ -105,21 +132,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``classify_responses`` gives them, and one more row for each record that is
     an object: its place in the list (from 0) and its fields as text.
     """
-    def run(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            rows = []
-            for r_id, kind, at, status, body in pdf.itertuples(index=False):
-                reason, data = parse_body(body) if status == 200 else (REASON_STATUS, None)
-                rows.append((r_id, kind, at, status, reason, None if data is None else len(data), None, None))
-                for i, item in enumerate(data or ()):
-                    if isinstance(item, dict):
-                        rows.append((r_id, kind, at, status, None, None, i, {k: value_text(v) for k, v in item.items()}))
-            out = pd.DataFrame(rows, columns=[*_META, "http_status", "reason", "records", "record_no", "fields"])
-            yield out.astype({"fetched_at": "datetime64[us]", "records": "Int32", "record_no": "Int32"})
-
-    return responses.select(*_META, "http_status", "body").mapInPandas(run, PARSED_SCHEMA)
+    small_batches(responses.sparkSession)
+    return responses.select(*_META, "http_status", "body").mapInPandas(parse_frames, PARSED_SCHEMA)
 
 
 def parsed(responses: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:

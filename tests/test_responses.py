@@ -2,11 +2,15 @@
 
 from decimal import Decimal
 
+import json
 import os
 
+import pandas as pd
 import pytest
 
 from tablier import jobs
+from tablier.plans import responses
+from tablier.sources import reports
 from tests import replay as R
 from tests.conftest import data_root
 from tests.oracle import normalize
@@ -185,3 +189,22 @@ def test_crm_replay(spark, sf001):
         row = tuple((conv(rec[f]) if rec.get(f) is not None else None) for _, f, conv in fields)
         table[(row[0], row[1], row[2], row[3])] = row
     assert rows(jobs.responses_to_crm_orders(spark, sf001)) == normalize(list(table.values()))
+
+
+def test_records_of_long_bodies_are_handed_on_in_pieces():
+    # Made-up responses.
+    body = json.dumps({"data": [{"Department": "A", "DishSumInt": i} for i in range(5000)]})
+    landed = pd.DataFrame([(k, "margin_total", pd.Timestamp(2025, 1, 1), 200, body) for k in range(3)])
+    pieces = list(reports.parse_frames([landed]))
+    assert max(map(len, pieces)) <= reports.ROWS_AT_ONCE
+    parsed = pd.concat(pieces)
+    assert parsed["record_no"].notna().sum() == 15000 and parsed["records"].dropna().tolist() == [5000] * 3
+
+
+@pytest.mark.parametrize("read", [responses.measures])
+def test_long_bodies_go_to_workers_in_small_batches(spark, sf001, read):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    read(spark.read.parquet(f"{sf001}/olap_responses.parquet"))
+    bodies = spark.range(0, 40, 1, 1).selectExpr("repeat('x', 1000000) AS body")
+    sizes = bodies.mapInPandas(lambda frames: (pd.DataFrame({"n": [int(f["body"].str.len().sum())]}) for f in frames), "n bigint")
+    assert max(r["n"] for r in sizes.collect()) <= 8_000_000
