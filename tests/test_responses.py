@@ -201,7 +201,7 @@ def test_records_of_long_bodies_are_handed_on_in_pieces():
     assert parsed["record_no"].notna().sum() == 15000 and parsed["records"].dropna().tolist() == [5000] * 3
 
 
-@pytest.mark.parametrize("read", [responses.measures])
+@pytest.mark.parametrize("read", [responses.measures, responses.refetch_list])
 def test_long_bodies_go_to_workers_in_small_batches(spark, sf001, read):
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     read(spark.read.parquet(f"{sf001}/olap_responses.parquet"))
