@@ -26,6 +26,9 @@ from tablier.schemas import (
 YEAR_START = dt.date(2025, 1, 1)
 YEAR_END = dt.date(2026, 1, 1)
 
+# Sales lines that one task groups by order; their many text fields are held in memory.
+LINES_PER_TASK = 200_000
+
 
 def counted_lines(
     lines: DataFrame,
@@ -165,11 +168,14 @@ def crm_report_rows(lines: DataFrame, start=YEAR_START, end=dt.date(2025, 12, 31
     Sums stay NULL when every line's measure is NULL. The rows are
     hash-partitioned on the four-column store key, which is a subset of the
     fourteen fields, so the grouping here and the last-wins step after it
-    share one shuffle.
+    share one shuffle. More lines than the cores can take at once are dealt to
+    more tasks, not to larger ones.
     """
     counted = counted_lines(lines, start, end, include_high=True, departments=departments, department=None)
     dims = list(CRM_DIMENSIONS)
-    p = counted.select(*dims, "line_id", "dish_sum_int", "discount_sum", "product_cost").repartition(*CRM_KEY)
+    tasks = lines.count() // LINES_PER_TASK + 1
+    number = [tasks] if tasks > lines.sparkSession.sparkContext.defaultParallelism else []
+    p = counted.select(*dims, "line_id", "dish_sum_int", "discount_sum", "product_cost").repartition(*number, *CRM_KEY)
     p = p.groupBy(*dims, "line_id").agg(
         *[F.any_value(m).alias(m) for m in ("dish_sum_int", "discount_sum", "product_cost")]
     )

@@ -1,7 +1,7 @@
 import pytest
 
 from tablier import jobs
-from tablier.plans import oracles
+from tablier.plans import oracles, sales
 from tests.oracle import compare
 
 SALES_JOBS = [
@@ -14,3 +14,10 @@ SALES_JOBS = [
 @pytest.mark.parametrize("name", SALES_JOBS)
 def test_sales_job_matches_reference_sql(spark, sf001, name):
     compare(getattr(jobs, name)(spark, sf001), oracles.sql(name), sf001)
+
+
+def test_more_lines_are_grouped_in_more_tasks(spark, sf001, monkeypatch):
+    lines = spark.read.parquet(f"{sf001}/pos_lines.parquet")
+    monkeypatch.setattr(sales, "LINES_PER_TASK", lines.count() // 40)
+    assert sales.crm_report_rows(lines).rdd.getNumPartitions() >= 40
+    compare(sales.crm_orders(lines), oracles.sql("crm_orders"), sf001)
