@@ -3,8 +3,9 @@
 If two sets are similar enough, then under any order of all shingles the
 first few of one hold a shingle that is among the first few of the other. More
 than that: if the order is cut into a few more stretches than the sets can
-differ on, both agree entirely on one of them. Such marks tell texts apart
-better than single shingles do. They are what texts are grouped by, first under one order, then each group again
+differ on, both agree entirely on one of their fullest. Such marks tell texts
+apart better than single shingles do, even those that share a passage. They
+are what texts are grouped by, first under one order, then each group again
 under the next: only texts that stay together under every order are compared.
 Grouping works on links from each mark to one text, never on pairs of texts,
 and loses no similar pair.
@@ -82,11 +83,14 @@ def _sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def _marks(shingles: np.ndarray, factor: int, percent: int) -> np.ndarray:
-    """What a set is grouped by under one order: a sum of the shingles on each stretch.
-
-    Similar sets of about this size differ on at most so many stretches; there
-    are a few more, so they also agree on one that isn't empty. Sets with
-    more empty stretches than that are marked by their first shingles too.
+    """What a set is grouped by under one order: a sum of the shingles on some stretches.
+
+    There are a few more stretches than similar sets of about this size can
+    differ on. If all sets mark their fullest ones, as many as they can differ
+    on and one more, similar sets still have a mark in common. A passage
+    that many texts share easily fills a stretch of one or two shingles, but
+    hardly one of many, so such texts seldom meet. Sets with too few filled
+    stretches are marked by their first shingles too.
     """
     n = len(shingles)
     if not n:
@@ -97,15 +101,18 @@ def _marks(shingles: np.ndarray, factor: int, percent: int) -> np.ndarray:
     marks = []
     # Similar sets of greater size may lie some steps on.
     for frame in range(step, bisect_right(STEPS, 100 * n // percent) + 1):
-        differ = (100 - percent) * 2 * (STEPS[frame] - 1) // (100 + percent)
-        spare = min(differ, 2) + differ // 16
-        stretches = differ + 1 + spare
+        most = STEPS[frame] - 1
+        differ = (100 - percent) * 2 * most // (100 + percent)
+        needed = (100 - percent) * (n + min(most, 100 * n // percent)) // (100 + percent) + 1
+        stretches = differ + 1 + min(differ, 2) + differ // 16
         of = ((place >> np.uint64(32)) * np.uint64(stretches)) >> np.uint64(32)
         ends = np.searchsorted(of, np.arange(stretches + 1, dtype=np.uint64))
-        filled = ends[1:] > ends[:-1]
+        held = np.diff(ends)
         name = np.arange(stretches, dtype=np.uint64) + np.uint64(frame << 40)
-        marks.append(_mixed(sums[ends[1:]] - sums[ends[:-1]] + _mixed(name, factor), factor)[filled])
-        first |= stretches - filled.sum() > spare
+        sums_of = _mixed(sums[ends[1:]] - sums[ends[:-1]] + _mixed(name, factor), factor)
+        fullest = np.lexsort((sums_of, -held))[:needed]
+        marks.append(sums_of[fullest[held[fullest] > 0]])
+        first |= len(marks[-1]) < needed
     if first:
         marks.append(place[: n - (percent * n + 99) // 100 + 1])
     return np.concatenate(marks)

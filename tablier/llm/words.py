@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text bytes handled at once; a longer single text is handled alone.
-SLICE_BYTES = 8 * 1024 * 1024
+# Text bytes handled at once; a longer single text is handled alone. Arrays over
+# all words of a slice take some twenty times its size.
+SLICE_BYTES = 1024 * 1024
 
 
 def slices(batches: Iterable[pa.RecordBatch], text_col: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,11 @@
 
 import random
 import re
+from collections import Counter
 
+import pyarrow as pa
+
+from tablier.llm import near_join
 from tablier.llm.components import components
 from tablier.llm.near_join import near_groups
 from tests.llm.rows import ODD_TEXTS, prose, table
@@ -55,6 +59,14 @@ def test_no_link_is_lost_at_low_similarity(spark):
         assert got == expected(rows, 1, percent)
 
 
+def test_a_common_passage_does_not_group_texts():
+    line = prose(14, 1, 10**6)
+    rows = [f"{prose(150 + k, k, 10**6)} {line} {prose(150, 1000 + k, 10**6)}" for k in range(2, 302)]
+    for factor in near_join.ORDERS:
+        marks = Counter(m for s in near_join._sets(pa.array(rows), 5) for m in near_join._marks(s, factor, 80).tolist())
+        assert max(marks.values()) < len(rows) / 20
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(500, 501), (502, 501), (9, 9)], "a bigint, b bigint")
     got = {r["node"]: r["component"] for r in components(links).collect()}
