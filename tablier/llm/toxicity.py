@@ -76,22 +76,32 @@ def _codes(words: list[str]) -> np.ndarray:
 def _raw_kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Discounted common subsequences of each word of ``left`` with each of ``right``."""
     decay, width = np.float32(DECAY), right.shape[1]
-    shape = (len(left), len(right))
+    # Longest first: the words that reach a place are then the first so many of all.
+    order = np.argsort(-np.count_nonzero(right, axis=1), kind="stable")
+    other = right[order]
+    reach = np.count_nonzero(other, axis=0).tolist()
+    shape = (len(right), len(left))
     # partial[i][j]: common subsequences of i letters in the letters so far and
-    # the first j letters of the other word, discounted up to both ends.
-    partial = [[np.ones(shape, np.float32)] * (width + 1)] + [[np.zeros(shape, np.float32) for _ in range(width + 1)] for _ in range(SUBSEQUENCE - 1)]
+    # the first j letters of the other word, discounted up to both ends. It is
+    # 0 for j < i and only kept for words with a letter at j.
+    partial = [[np.ones(shape, np.float32)] * width] + [[np.zeros((n, len(left)), np.float32) for n in reach] for _ in range(SUBSEQUENCE - 1)]
     total = np.zeros(shape, np.float32)
-    other = np.where(right == 0, -1, right)
-    for at in range(left.shape[1]):
-        same = [(left[:, at, None] == other[None, :, j]) * (decay * decay) for j in range(width)]
-        for j in range(width):
-            total += same[j] * partial[-1][j]
+    for letters in np.ascontiguousarray(left.T):
+        same = [(other[:n, j, None] == letters) * (decay * decay) for j, n in enumerate(reach)]
+        for j in range(SUBSEQUENCE - 1, width):
+            total[: reach[j]] += same[j] * partial[-1][j]
         for i in range(SUBSEQUENCE - 1, 0, -1):
             run = np.zeros(shape, np.float32)
-            for j in range(width):
-                run = decay * run + same[j] * partial[i - 1][j]
-                partial[i][j + 1] = decay * partial[i][j + 1] + run
-    return total
+            for j in range(i - 1, width - 1):
+                n = reach[j + 1]
+                run = run[:n]
+                run *= decay
+                run += same[j][:n] * partial[i - 1][j][:n]
+                partial[i][j + 1] *= decay
+                partial[i][j + 1] += run
+    out = np.empty(shape[::-1], np.float32)
+    out[:, order] = total.T
+    return out
 
 
 def _self_kernel(words: np.ndarray) -> np.ndarray:
@@ -104,20 +114,29 @@ def _typical_norm(length: int) -> float:
     return float(np.sqrt(max(_self_kernel(np.arange(1, length + 1, dtype=np.int32)[None])[0], 1e-9)))
 
 
+@cache
+def _norm(landmark: str) -> np.float32:
+    """The norm of a landmark; every slice of texts is compared with the same ones."""
+    return np.sqrt(np.maximum(_self_kernel(_codes([END + landmark])), 1e-9))[0]
+
+
 def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
     """Kernel values of words with landmarks, about 1 for equal ones.
 
     A landmark that is a whole word ends with ``END``, a stem doesn't.
     """
     right = _codes([f"{END}{w}" for w in landmarks])
-    norm = np.sqrt(np.maximum(_self_kernel(right), 1e-9))
+    norm, letters = np.array([_norm(w) for w in landmarks], np.float32), np.unique(right[right != 0])
     out = np.zeros((len(words), len(landmarks)), np.float32)
     lengths = np.fromiter(map(len, words), np.int32, len(words)) + 2
     order = np.argsort(lengths, kind="stable")
     for at in range(0, len(words), 2000):
         rows = order[at : at + 2000]
         left = _codes([f"{END}{words[i]}{END}" for i in rows])
-        out[rows] = _raw_kernel(left, right) / norm
+        # Words with fewer letters of any landmark have no subsequence in common with one.
+        able = np.isin(left, letters).sum(axis=1) >= SUBSEQUENCE
+        if able.any():
+            out[rows[able]] = _raw_kernel(left[able], right) / norm
     # A word's own norm is that of its length when all its letters differ;
     # this depends on nothing else, and inserted letters cost little by it.
     typical = np.array([_typical_norm(n) for n in lengths.tolist()], np.float32)
@@ -127,7 +146,7 @@ def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
 def _among(landmarks: list[str]) -> np.ndarray:
     """Kernel values of landmarks with each other."""
     codes = _codes([f"{END}{w}" for w in landmarks])
-    norm = np.sqrt(np.maximum(_self_kernel(codes), 1e-9))
+    norm = np.array([_norm(w) for w in landmarks], np.float32)
     return (_raw_kernel(codes, codes) / norm / norm[:, None]).astype(float) ** POWER
 
 

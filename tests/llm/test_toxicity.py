@@ -52,3 +52,10 @@ def test_many_unlike_insults_and_rare_inflected_ones():
     fitted = toxicity.fit_texts([text(w) for w in said], [text() for _ in range(1000)])
     assert [w for w in [*insults, "drolqekova", "drolqekip"] if fitted.margins([w])[0] <= 0] == []
     assert (fitted.margins(usual) > 0).mean() < 0.01
+
+
+def test_norms_of_landmarks_are_computed_once(monkeypatch):
+    fitted, plain = model(), ["garden", "window"]
+    before, calls, own = fitted.margins(plain), [], toxicity._self_kernel
+    monkeypatch.setattr(toxicity, "_self_kernel", lambda words: calls.append(len(words)) or own(words))
+    assert fitted.margins(plain).tolist() == before.tolist() and not calls
