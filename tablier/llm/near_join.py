@@ -147,7 +147,9 @@ def _divided(signed: DataFrame, groups: DataFrame | None) -> DataFrame:
     With ``groups``, only texts of one group can stay together. Texts left
     alone are dropped.
     """
-    rows = signed.select("id", "marks") if groups is None else groups.join(signed.select("id", "marks"), "id")
+    rows = signed.select("id", "marks")
+    if groups is not None:
+        rows = rows.join(small(groups), "id")
     keys = ["mark"] if groups is None else ["part", "mark"]
     postings = rows.select("id", *keys[:-1], F.explode("marks").alias("mark")).join(small(_frequent(signed)), "mark", "left")
     postings = postings.withColumn("of", F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)))
@@ -205,7 +207,8 @@ def _similar(texts: DataFrame, members: DataFrame, words: int, percent: int, kin
             sets = [s.view(np.int64) for s in _sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([*batch.drop_columns(["text"]).columns, pa.array(sets, pa.list_(pa.int64()))], names=["id", "part", "blocks", "block", "shingles"])
 
-    chosen = texts.join(placed, "id").select("id", "part", "blocks", "block", "text")
+    # Unless very many texts have to be compared, the others needn't be moved to find them.
+    chosen = texts.join(small(stored(placed, "placed-texts")), "id").select("id", "part", "blocks", "block", "text")
     sets = chosen.mapInArrow(to_sets, f"id {kind}, part bigint, blocks bigint, block bigint, shingles array<bigint>")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = sets.withColumn("other", other).select("id", "part", "shingles", "blocks", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))

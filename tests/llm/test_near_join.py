@@ -77,3 +77,14 @@ def test_repeated_ids_null_ids_and_empty_tables(spark):
     rows = near_groups(table(spark, ["a b c d e f"] * 4, [1, 1, None, 2])).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in rows) == [(0, 0), (1, 1), (1, 1), (2, 1)]
     assert near_groups(table(spark, [])).count() == 0
+
+
+def test_texts_stay_in_place_when_few_are_compared(spark):
+    texts = table(spark, [prose(30, k) for k in range(20)]).selectExpr("doc_id AS id", "text")
+    members = spark.range(6).selectExpr("id", "id % 2 AS part")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = near_join._similar(texts, members, 3, 90, "bigint", 1)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
