@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablier.llm import encoding, exact_dedup, mixing, near_join, toxicity
 from tablier.llm.jobs import TOXIC_FROM, tokenizer_file, toxic_model
-from tablier.llm.storage import importable, stored
+from tablier.llm.storage import importable, small, stored
 from tablier.sources.tables import read_table, table_path
 
 
@@ -44,8 +44,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates; documents without an id stay."""
     groups = near_join.near_groups(docs)
-    gone = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "near-copies")
+    return docs.join(small(gone), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
